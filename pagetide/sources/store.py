@@ -136,10 +136,12 @@ def with_partition_columns(daily: DataFrame) -> DataFrame:
     })
 
 
-def _stage_days(spark: SparkSession, daily: DataFrame, root: str) -> str:
-    """Writes daily totals partitioned by day, one file per day, into a staging folder."""
+def stage_days(spark: SparkSession, daily: DataFrame, root: str,
+               columns: tuple[str, ...] = SILVER_COLUMNS) -> str:
+    """Writes rows partitioned by day, one file per day, into a new staging folder
+    below ``root`` and returns it."""
     staging = f"{root}/_staging/{uuid.uuid4().hex[:12]}"
-    (with_partition_columns(daily.select(*SILVER_COLUMNS))
+    (with_partition_columns(daily.select(*columns))
      .repartition("year", "month", "day")
      .write.mode("errorifexists").partitionBy("year", "month", "day").parquet(staging))
     return staging
@@ -150,14 +152,19 @@ def replace_month(spark: SparkSession, daily: DataFrame, root: str, year: int, m
 
     Days of the month missing from ``daily`` disappear; other months are untouched.
     """
-    staging = _stage_days(spark, daily, root)
+    staging = stage_days(spark, daily, root)
     rel = f"year={year:04d}/month={month:02d}"
     swap_in(spark, f"{staging}/{rel}", f"{root}/{rel}")
 
 
-def replace_day(spark: SparkSession, daily: DataFrame, root: str, year: int, month: int, day: int) -> None:
-    """Replace one day of the silver store; every other day is untouched."""
-    staging = _stage_days(spark, daily, root)
+def day_dir(year: int, month: int, day: int) -> str:
+    return f"year={year:04d}/month={month:02d}/day={day:02d}"
+
+
+def replace_day(spark: SparkSession, daily: DataFrame, root: str, year: int, month: int, day: int,
+                columns: tuple[str, ...] = SILVER_COLUMNS) -> None:
+    """Replace one day of a day-partitioned store; every other day is untouched."""
+    staging = stage_days(spark, daily, root, columns)
     rel = f"year={year:04d}/month={month:02d}/day={day:02d}"
     swap_in(spark, f"{staging}/{rel}", f"{root}/{rel}")
 
