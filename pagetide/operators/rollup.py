@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pagetide import settings
 from pagetide.functions.parsing import file_hour
-from pagetide.operators.selection import english_articles, is_kept, with_line_fields
+from pagetide.operators.selection import LINES_SQL, english_articles, is_kept, with_line_fields
 
 
 def daily_totals(lines: DataFrame, domains: Sequence[str] = settings.ENGLISH_DOMAINS,
@@ -63,3 +63,12 @@ def stage_counts(lines: DataFrame, domains: Sequence[str] = settings.ENGLISH_DOM
         F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("raw_lines"),
         F.coalesce(F.sum(F.when(F.col("kept"), F.col("n"))), F.lit(0)).cast("long").alias("kept_lines"),
         F.count_if(F.col("kept")).cast("long").alias("silver_rows"))
+
+
+# Reference SQL (DuckDB): daily totals of every kept landed line.
+DAILY_TOTALS_SQL = f"""
+SELECT date, page_title, CAST(sum(views) AS BIGINT) AS daily_views
+FROM ({LINES_SQL}) AS lines
+WHERE kept
+GROUP BY date, page_title
+"""

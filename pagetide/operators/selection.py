@@ -84,3 +84,27 @@ def day_lines(lines: DataFrame, year: int, month: int, day: int, path_prefix: st
     if path_prefix is not None:
         cond = F.col("file_path").startswith(day_prefix(year, month, day, path_prefix)) & cond
     return lines.where(cond)
+
+
+# Reference SQL (DuckDB) for landed lines with their parsed fields and the kept flag.
+LINES_SQL = r"""
+SELECT file_path, domain_code, page_title, count_views, response_size, landed_at,
+       TRY_CAST(regexp_extract(file_path, '(?:^|/)year=([0-9]+)(?:/|$)', 1) AS INTEGER) AS year,
+       TRY_CAST(regexp_extract(file_path, '(?:^|/)month=([0-9]+)(?:/|$)', 1) AS INTEGER) AS month,
+       TRY_CAST(regexp_extract(file_path, '(?:^|/)day=([0-9]+)(?:/|$)', 1) AS INTEGER) AS day,
+       TRY_CAST(printf('%04d-%02d-%02d',
+                TRY_CAST(regexp_extract(file_path, '(?:^|/)year=([0-9]+)(?:/|$)', 1) AS INTEGER),
+                TRY_CAST(regexp_extract(file_path, '(?:^|/)month=([0-9]+)(?:/|$)', 1) AS INTEGER),
+                TRY_CAST(regexp_extract(file_path, '(?:^|/)day=([0-9]+)(?:/|$)', 1) AS INTEGER)) AS DATE) AS date,
+       TRY_CAST(regexp_extract(count_views, '^\s*([+-]?[0-9]+)\s*$', 1) AS BIGINT) AS views,
+       CAST(strptime(regexp_extract(file_path, 'pageviews-([0-9]{8}-[0-9]{2})[0-9]{4}\.gz', 1), '%Y%m%d-%H')
+            AS TIMESTAMP) AS hour,
+       coalesce(domain_code IN ('en', 'en.m') AND page_title IS NOT NULL AND page_title <> ''
+                AND NOT (starts_with(page_title, 'Special:') OR starts_with(page_title, 'File:')
+                         OR starts_with(page_title, 'Category:') OR starts_with(page_title, 'User:')
+                         OR starts_with(page_title, 'Talk:') OR starts_with(page_title, 'Wikipedia:')
+                         OR starts_with(page_title, 'Help:') OR starts_with(page_title, '-')
+                         OR starts_with(page_title, 'Portal:') OR starts_with(page_title, 'Draft:')
+                         OR starts_with(page_title, 'Main_Page')), false) AS kept
+FROM dump_lines
+"""

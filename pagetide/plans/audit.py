@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.operators import audit
-from pagetide.operators.rollup import daily_totals, merge_repeated_days
+from pagetide.operators.rollup import DAILY_TOTALS_SQL, daily_totals, merge_repeated_days
+from pagetide.operators.selection import LINES_SQL
 from pagetide.sources import store, tables
 
 log = logging.getLogger(__name__)
@@ -84,3 +85,81 @@ def hourly_article_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly English article views per title."""
     from pagetide.operators.rollup import hourly_totals
     return hourly_totals(tables.dump_lines(spark, data_dir))
+
+
+# Reference SQL (DuckDB) for the audits above, with their default parameters.
+_LINES = f"({LINES_SQL}) AS lines"
+
+BAD_LINES_SQL = f"""
+SELECT file_path, domain_code, page_title, count_views, landed_at, reason FROM (
+  SELECT *, CASE WHEN page_title IS NULL OR page_title = '' THEN 'no_title'
+                 WHEN count_views IS NULL THEN 'no_count'
+                 WHEN views IS NULL THEN 'bad_count' END AS reason
+  FROM {_LINES}) AS r
+WHERE reason IS NOT NULL
+"""
+
+FILTER_BREAKDOWN_SQL = f"""
+SELECT date, reason, count(*) AS lines, CAST(sum(views) AS BIGINT) AS views FROM (
+  SELECT *, CASE WHEN domain_code IS NULL OR domain_code NOT IN ('en', 'en.m') THEN 'other_domain'
+                 WHEN page_title IS NULL OR page_title = '' THEN 'no_title'
+                 WHEN NOT kept THEN 'excluded_prefix' ELSE 'kept' END AS reason
+  FROM {_LINES}) AS r
+GROUP BY date, reason
+"""
+
+REPEATED_LINES_SQL = f"""
+SELECT file_path, domain_code, page_title, count(*) AS lines, count(DISTINCT landed_at) AS landings,
+       CAST(sum(views) AS BIGINT) AS views
+FROM {_LINES} GROUP BY file_path, domain_code, page_title HAVING count(*) > 1
+"""
+
+FILE_LINE_COUNTS_SQL = f"""
+SELECT file_path, landed_at, count(*) AS lines, count(*) FILTER (WHERE kept) AS kept_lines,
+       count(DISTINCT domain_code) AS projects
+FROM {_LINES} GROUP BY file_path, landed_at
+"""
+
+LATE_FILES_SQL = f"""
+SELECT file_path, file_hour, landed_at, delay_minutes, landing_no FROM (
+  SELECT file_path, hour AS file_hour, landed_at,
+         CAST(floor((epoch_us(landed_at) - epoch_us(hour) - 3600000000) / 60000000) AS BIGINT) AS delay_minutes,
+         CAST(row_number() OVER (PARTITION BY file_path ORDER BY landed_at) AS INTEGER) AS landing_no
+  FROM (SELECT DISTINCT file_path, landed_at, hour FROM {_LINES}) AS l) AS d
+WHERE delay_minutes > 60 * 24 OR landing_no > 1
+"""
+
+MISSING_HOURS_SQL = f"""
+WITH present AS (SELECT DISTINCT hour FROM {_LINES} WHERE hour IS NOT NULL),
+span AS (SELECT unnest(generate_series(min(hour), max(hour), INTERVAL 1 HOUR)) AS hour FROM present)
+SELECT hour, 'bronze/year=' || strftime(hour, '%Y') || '/month=' || strftime(hour, '%m') || '/day='
+             || strftime(hour, '%d') || '/pageviews-' || strftime(hour, '%Y%m%d-%H') || '0000.gz' AS expected_path
+FROM span WHERE hour NOT IN (SELECT hour FROM present)
+"""
+
+DRIFT_SQL = f"""
+WITH rec AS ({DAILY_TOTALS_SQL}),
+sto AS (SELECT date, page_title, CAST(sum(daily_views) AS BIGINT) AS daily_views
+        FROM (SELECT TRY_CAST(printf('%04d-%02d-%02d', year, month, day) AS DATE) AS date, page_title, daily_views
+              FROM silver_days) AS s GROUP BY date, page_title),
+common AS (SELECT DISTINCT date FROM rec INTERSECT SELECT DISTINCT date FROM sto),
+j AS (SELECT coalesce(s.date, r.date) AS date, coalesce(s.page_title, r.page_title) AS page_title,
+             s.daily_views AS stored_views, r.daily_views AS recomputed_views,
+             CASE WHEN s.page_title IS NULL THEN 'missing_stored' WHEN r.page_title IS NULL THEN 'missing_recomputed'
+                  ELSE 'changed' END AS status
+      FROM (SELECT * FROM sto WHERE date IN (SELECT date FROM common)) AS s
+      FULL OUTER JOIN (SELECT * FROM rec WHERE date IN (SELECT date FROM common)) AS r
+      ON s.date = r.date AND s.page_title = r.page_title)
+SELECT * FROM j WHERE stored_views IS DISTINCT FROM recomputed_views
+"""
+
+MONTHLY_SUMMARY_SQL = f"""
+SELECT CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
+       CAST(coalesce(sum(daily_views), 0) AS BIGINT) AS total_views, count(DISTINCT page_title) AS articles,
+       count(DISTINCT date) AS days
+FROM ({DAILY_TOTALS_SQL}) AS d GROUP BY ALL
+"""
+
+HOURLY_VIEWS_SQL = f"""
+SELECT hour, page_title, CAST(sum(views) AS BIGINT) AS views FROM {_LINES} WHERE kept GROUP BY hour, page_title
+"""

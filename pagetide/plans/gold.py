@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide import settings
-from pagetide.operators.rollup import daily_totals, merge_repeated_days, with_date_parts
+from pagetide.operators.rollup import DAILY_TOTALS_SQL, daily_totals, merge_repeated_days, with_date_parts
+from pagetide.operators.selection import LINES_SQL
 from pagetide.operators.trends import growth_gold, score_gold
 from pagetide.plans.silver import month_totals
 from pagetide.sources import store, tables
@@ -83,3 +84,66 @@ def gold_score_from_bronze(spark: SparkSession, data_dir: str, root: str | None
     store.write_days(spark, daily_totals(tables.dump_lines(spark, data_dir)), silver_root)
     daily = store.read_silver(spark, silver_root).select("date", "page_title", "daily_views")
     return store.publish(spark, score_gold(daily).select(*SCORE_FROM_BRONZE_COLUMNS), gold_path)
+
+
+# Reference SQL (DuckDB) for the jobs above with their defaults (March 2026, K = 500, T = 500).
+_STORED_MONTH = """
+SELECT date, page_title, CAST(sum(daily_views) AS BIGINT) AS daily_views
+FROM (SELECT TRY_CAST(printf('%04d-%02d-%02d', year, month, day) AS DATE) AS date, page_title, daily_views
+      FROM silver_days WHERE year = 2026 AND month = 3) AS s
+GROUP BY date, page_title
+"""
+_STORED_ALL = """
+SELECT date, page_title, CAST(sum(daily_views) AS BIGINT) AS daily_views
+FROM (SELECT TRY_CAST(printf('%04d-%02d-%02d', year, month, day) AS DATE) AS date, page_title, daily_views
+      FROM silver_days) AS s
+GROUP BY date, page_title
+"""
+
+
+def _growth_sql(daily: str) -> str:
+    return f"""
+WITH d AS ({daily}),
+l AS (SELECT *, lag(daily_views) OVER (PARTITION BY page_title ORDER BY date) AS prev_day_views FROM d),
+g AS (SELECT *, CASE WHEN prev_day_views >= 500 AND daily_views > 0
+                     THEN (daily_views - prev_day_views) / prev_day_views * 100 ELSE 0.0 END AS view_delta_pct
+      FROM l),
+r AS (SELECT *,
+        row_number() OVER (PARTITION BY date ORDER BY daily_views DESC NULLS LAST, page_title) AS rank_volume,
+        row_number() OVER (PARTITION BY date ORDER BY view_delta_pct DESC NULLS LAST, page_title) AS rank_trending
+      FROM g)
+SELECT CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
+       CAST(day(date) AS INTEGER) AS day, page_title, daily_views, date, prev_day_views,
+       CAST(view_delta_pct AS DOUBLE) AS view_delta_pct,
+       CAST(rank_volume AS INTEGER) AS rank_volume, CAST(rank_trending AS INTEGER) AS rank_trending
+FROM r WHERE rank_volume <= 500 OR rank_trending <= 500
+"""
+
+
+def _score_sql(daily: str, with_parts: bool) -> str:
+    parts = ("CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month, "
+             "CAST(day(date) AS INTEGER) AS day, page_title, daily_views, date,"
+             if with_parts else "date, page_title, daily_views,")
+    return f"""
+WITH d AS ({daily}),
+l AS (SELECT *, lag(daily_views) OVER (PARTITION BY page_title ORDER BY date) AS prev_day_views FROM d),
+s AS (SELECT *, daily_views - prev_day_views AS abs_change,
+             CASE WHEN prev_day_views IS NOT NULL AND daily_views + 1 > 0
+                  THEN (daily_views - prev_day_views) * ln(1 + daily_views) END AS trend_score
+      FROM l),
+r AS (SELECT *,
+        row_number() OVER (PARTITION BY date ORDER BY daily_views DESC NULLS LAST, page_title) AS rank_volume,
+        row_number() OVER (PARTITION BY date ORDER BY trend_score DESC NULLS LAST, page_title) AS rank_trending
+      FROM s)
+SELECT {parts} prev_day_views, abs_change, CAST(trend_score AS DOUBLE) AS trend_score,
+       CAST(rank_volume AS INTEGER) AS rank_volume, CAST(rank_trending AS INTEGER) AS rank_trending
+FROM r
+"""
+
+
+GROWTH_GOLD_SQL = _growth_sql(_STORED_MONTH)
+SCORE_GOLD_SQL = _score_sql(_STORED_ALL, with_parts=True)
+GROWTH_GOLD_FROM_LINES_SQL = _growth_sql(
+    f"SELECT date, page_title, CAST(sum(views) AS BIGINT) AS daily_views FROM ({LINES_SQL}) AS lines "
+    "WHERE kept AND year = 2026 AND month = 3 GROUP BY date, page_title")
+SCORE_GOLD_FROM_LINES_SQL = _score_sql(DAILY_TOTALS_SQL, with_parts=False)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pagetide import settings
 from pagetide.functions.parsing import date_from_path, parse_views, path_part
 from pagetide.operators.rollup import daily_totals, stage_counts as count_stages
-from pagetide.operators.selection import day_lines, is_kept, month_lines
+from pagetide.operators.selection import LINES_SQL, day_lines, is_kept, month_lines
 from pagetide.sources import store, tables
 
 log = logging.getLogger(__name__)
@@ -155,3 +155,57 @@ def silver_merge(spark: SparkSession, data_dir: str, year: int = settings.DEFAUL
     fresh = month_totals(tables.dump_lines(spark, data_dir), year, month)
     merged = merge_month(spark, stored, fresh, silver_root, year, month)
     return merged.select("year", "month", "day", "page_title", "daily_views")
+
+
+# Reference SQL (DuckDB) for the jobs above, with their default parameters
+# (March 2026; the day jobs use 1 March 2026).
+_LINES = f"({LINES_SQL}) AS lines"
+
+MONTH_DAILY_TOTALS_SQL = f"""
+SELECT date, page_title, CAST(sum(views) AS BIGINT) AS daily_views
+FROM {_LINES} WHERE kept AND year = 2026 AND month = 3
+GROUP BY date, page_title
+"""
+
+DAY_TOTALS_SQL = f"""
+SELECT 2026 AS year, 3 AS month, 1 AS day, DATE '2026-03-01' AS date, page_title,
+       CAST(sum(views) AS BIGINT) AS daily_views
+FROM {_LINES} WHERE kept AND year = 2026 AND month = 3 AND day = 1
+GROUP BY page_title
+"""
+
+STAGE_COUNTS_SQL = f"""
+SELECT 2026 AS year, 3 AS month, count(*) AS raw_lines, count(*) FILTER (WHERE kept) AS kept_lines,
+       count(DISTINCT (date, page_title)) FILTER (WHERE kept) AS silver_rows
+FROM {_LINES} WHERE year = 2026 AND month = 3
+"""
+
+TOP_DAILY_ROWS_SQL = f"""
+SELECT page_title, CAST(sum(views) AS BIGINT) AS daily_views
+FROM {_LINES} WHERE kept AND year = 2026 AND month = 3 AND day = 1
+GROUP BY page_title
+ORDER BY daily_views DESC NULLS LAST, page_title
+LIMIT 20
+"""
+
+BRONZE_MONTH_SQL = f"""
+SELECT year, month, day, date, domain_code, page_title, count_views, views
+FROM {_LINES} WHERE year = 2026 AND month = 3
+"""
+
+LATEST_LANDING_TOTALS_SQL = f"""
+SELECT date, page_title, CAST(sum(views) AS BIGINT) AS daily_views
+FROM (SELECT *, max(landed_at) OVER (PARTITION BY file_path) AS latest FROM {_LINES}) AS l
+WHERE kept AND year = 2026 AND month = 3 AND landed_at = latest
+GROUP BY date, page_title
+"""
+
+MERGED_SILVER_SQL = f"""
+SELECT year, month, day, page_title, daily_views FROM silver_days
+WHERE NOT (year = 2026 AND month = 3)
+UNION ALL
+SELECT CAST(year(date) AS INTEGER), CAST(month(date) AS INTEGER), CAST(day(date) AS INTEGER), page_title,
+       CAST(sum(views) AS BIGINT)
+FROM {_LINES} WHERE kept AND year = 2026 AND month = 3
+GROUP BY date, page_title
+"""
