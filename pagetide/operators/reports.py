@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetide import settings
+from pagetide.operators.trends import score_key
 from pagetide.functions.labels import compact_number, thousands, value_with_compact, whole_number_label
 
 
@@ -76,7 +77,7 @@ def latest_day(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("date") == rows.agg(F.max("date")).scalar())
 
 
-_TRENDING_ORDER = (F.col("trend_score").desc(), F.col("page_title").asc(), F.col("daily_views").desc())
+_TRENDING_ORDER = (score_key().desc(), F.col("page_title").asc(), F.col("daily_views").desc())
 
 
 def top_trending(rows: DataFrame, n: int = settings.REPORT_TOP_N) -> DataFrame:

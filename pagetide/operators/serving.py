@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from pagetide.functions.dates import to_date_column
 from pagetide.functions.parsing import date_from_parts
-from pagetide.operators.trends import abs_change, daily_rank, trend_score, with_previous_views
+from pagetide.operators.trends import abs_change, daily_rank, score_key, trend_score, with_previous_views
 
 SERVING_DERIVED = ("prev_day_views", "abs_change", "trend_score", "rank_volume", "rank_trending")
 
@@ -76,11 +76,18 @@ def normalize_serving(df: DataFrame, *, tie_columns: Sequence[str] | None = None
     else:
         out = with_previous_views(out, [F.col("date").asc(), F.col("daily_views").asc(), *ties])
     out = out.withColumns({"abs_change": abs_change(), "trend_score": trend_score()})
-    if "rank_volume" not in df.columns:
-        out = out.withColumn("rank_volume", daily_rank(F.col("daily_views").desc(), F.col("page_title").asc(),
-                                                       *ties))
+    # Verbatim repeats tie on every key but get different previous values; ranking
+    # those last, and deriving the volume rank after the trending rank, keeps both
+    # ranks deterministic and consistently paired.
+    last = F.col("prev_day_views").asc_nulls_first()
     if "rank_trending" not in df.columns:
-        out = out.withColumn("rank_trending", daily_rank(F.col("trend_score").desc_nulls_last(),
+        out = out.withColumn("rank_trending", daily_rank(score_key().desc_nulls_last(),
                                                          F.col("daily_views").desc(), F.col("page_title").asc(),
-                                                         *ties))
+                                                         *ties, last))
+    if "rank_volume" not in df.columns:
+        out = out.withColumn("rank_volume", daily_rank(F.col("daily_views").desc(), F.col("page_title").asc(),
+                                                       *ties, last, F.col("rank_trending").asc()))
+        order = [c for c in out.columns if c != "rank_volume"]
+        at = order.index("rank_trending")
+        out = out.select(*order[:at], "rank_volume", *order[at:])
     return out

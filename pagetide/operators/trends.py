@@ -43,7 +43,14 @@ def trend_score() -> Column:
     ``1 + daily_views`` is not positive."""
     views = F.col("daily_views")
     return F.when(F.col("prev_day_views").isNotNull() & (views + 1 > 0),
-                  (views - F.col("prev_day_views")) * F.log1p(views)).cast("double")
+                  (views - F.col("prev_day_views")) * F.ln(views + 1)).cast("double")
+
+
+def score_key() -> Column:
+    """``trend_score`` as an ordering key: rounded to 6 decimals so that scores equal
+    in exact arithmetic (-16 ln 9 and -32 ln 3) tie, whatever the last bit of the
+    logarithm, and fall through to the next key."""
+    return F.round(F.col("trend_score"), 6)
 
 
 def daily_rank(*order: Column) -> Column:
@@ -76,5 +83,5 @@ def score_gold(daily: DataFrame) -> DataFrame:
             .withColumn("trend_score", trend_score())
             .withColumn("rank_volume", daily_rank(F.col("daily_views").desc_nulls_last(),
                                                   F.col("page_title").asc()))
-            .withColumn("rank_trending", daily_rank(F.col("trend_score").desc_nulls_last(),
+            .withColumn("rank_trending", daily_rank(score_key().desc_nulls_last(),
                                                     F.col("page_title").asc())))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pagetide import settings
 from pagetide.operators import series, sketches
-from pagetide.operators.rollup import daily_totals
+from pagetide.operators.rollup import DAILY_TOTALS_SQL, daily_totals
 from pagetide.operators.selection import english_articles, month_lines
 from pagetide.sources import tables
 
@@ -50,3 +50,25 @@ def spike_outliers(spark: SparkSession, data_dir: str, window: int = 7, threshol
 def title_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Articles grouped by the shape of their daily traffic."""
     return series.traffic_shapes(all_daily_totals(spark, data_dir))
+
+
+# Reference SQL (DuckDB) for the exact analytics above.
+FORECAST_SQL = f"""
+WITH d AS (SELECT page_title, date, CAST(daily_views AS DOUBLE) AS y,
+                  CAST(date_diff('day', DATE '2026-01-01', date) AS DOUBLE) AS x
+           FROM ({DAILY_TOTALS_SQL}) AS t WHERE daily_views IS NOT NULL),
+f AS (SELECT page_title, CAST(count(*) AS INTEGER) AS n_days, max(date) AS last_date,
+             regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept FROM d GROUP BY page_title)
+SELECT page_title, n_days, last_date, slope,
+       intercept + slope * (date_diff('day', DATE '2026-01-01', last_date) + 1) AS forecast
+FROM f WHERE n_days >= 7
+"""
+
+SPIKES_SQL = f"""
+WITH d AS (SELECT * FROM ({DAILY_TOTALS_SQL}) AS t WHERE daily_views IS NOT NULL),
+w AS (SELECT *, count(daily_views) OVER p AS n_prev, avg(daily_views) OVER p AS mean7,
+             stddev_samp(daily_views) OVER p AS std7
+      FROM d WINDOW p AS (PARTITION BY page_title ORDER BY date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING))
+SELECT date, page_title, daily_views, mean7, std7, (daily_views - mean7) / std7 AS z
+FROM w WHERE n_prev >= 7 AND std7 > 0 AND (daily_views - mean7) / std7 >= 3
+"""

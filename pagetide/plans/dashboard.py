@@ -181,3 +181,139 @@ def range_report(spark: SparkSession, data_dir: str, start: DateLike = None, end
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB) for the dashboard jobs with their defaults (whole range, N = 20).
+_FEED_ROWS = r"""
+WITH f AS (
+  SELECT feed, page_title,
+         CASE WHEN regexp_matches(date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?$')
+              THEN TRY_CAST(substr(date, 1, 10) AS DATE) END AS date,
+         CASE WHEN daily_views IS NULL OR isnan(daily_views) THEN 0.0 ELSE daily_views END AS daily_views,
+         note
+  FROM report_feed),
+k AS (SELECT * FROM f WHERE date IS NOT NULL AND page_title IS NOT NULL),
+l AS (SELECT *, lag(daily_views) OVER (PARTITION BY page_title
+                                       ORDER BY date, daily_views, feed NULLS LAST, note NULLS LAST) AS prev_day_views
+      FROM k),
+s AS (SELECT *, daily_views - prev_day_views AS abs_change,
+             CASE WHEN prev_day_views IS NOT NULL AND 1 + daily_views > 0
+                  THEN (daily_views - prev_day_views) * ln(1 + daily_views) END AS trend_score
+      FROM l)
+SELECT feed, page_title, date, daily_views, note, prev_day_views, abs_change, trend_score,
+       CAST(row_number() OVER (PARTITION BY date ORDER BY daily_views DESC, page_title, feed NULLS LAST,
+                               note NULLS LAST, prev_day_views NULLS FIRST, rank_trending) AS INTEGER) AS rank_volume,
+       rank_trending
+FROM (SELECT *, CAST(row_number() OVER (PARTITION BY date ORDER BY round(trend_score, 6) DESC NULLS LAST, daily_views DESC,
+                                        page_title, feed NULLS LAST, note NULLS LAST, prev_day_views NULLS FIRST)
+                     AS INTEGER) AS rank_trending FROM s) AS t
+"""
+_ROWS = f"({_FEED_ROWS}) AS rows"
+
+FEED_ROWS_SQL = _FEED_ROWS
+
+SERVED_SILVER_SQL = """
+WITH k AS (SELECT year, month, day, page_title, coalesce(daily_views, 0) AS daily_views,
+                  TRY_CAST(printf('%04d-%02d-%02d', year, month, day) AS DATE) AS date
+           FROM silver_days),
+l AS (SELECT *, lag(daily_views) OVER (PARTITION BY page_title ORDER BY date, daily_views) AS prev_day_views
+      FROM k WHERE date IS NOT NULL AND page_title IS NOT NULL),
+s AS (SELECT *, daily_views - prev_day_views AS abs_change,
+             CASE WHEN prev_day_views IS NOT NULL AND 1 + daily_views > 0
+                  THEN (daily_views - prev_day_views) * ln(1 + daily_views) END AS trend_score
+      FROM l)
+SELECT year, month, day, page_title, daily_views, date, prev_day_views, abs_change, trend_score,
+       CAST(row_number() OVER (PARTITION BY date ORDER BY daily_views DESC, page_title, prev_day_views NULLS FIRST,
+                               rank_trending) AS INTEGER) AS rank_volume,
+       rank_trending
+FROM (SELECT *, CAST(row_number() OVER (PARTITION BY date ORDER BY round(trend_score, 6) DESC NULLS LAST, daily_views DESC,
+                                        page_title, prev_day_views NULLS FIRST) AS INTEGER) AS rank_trending
+      FROM s) AS t
+"""
+
+TOP_ARTICLES_SQL = f"""
+SELECT page_title, sum(daily_views) AS daily_views FROM {_ROWS}
+GROUP BY page_title ORDER BY daily_views DESC, page_title LIMIT 20
+"""
+
+TOP_ARTICLE_SQL = f"""
+SELECT page_title, sum(daily_views) AS daily_views FROM {_ROWS}
+GROUP BY page_title ORDER BY daily_views DESC, page_title LIMIT 1
+"""
+
+DAILY_TRAFFIC_SQL = f"""
+SELECT date, sum(daily_views) AS total_views FROM {_ROWS} GROUP BY date ORDER BY date
+"""
+
+PEAK_DAY_SQL = f"""
+SELECT date, sum(daily_views) AS total_views FROM {_ROWS} GROUP BY date ORDER BY total_views DESC, date LIMIT 1
+"""
+
+TOTAL_VIEWS_SQL = f"SELECT coalesce(sum(daily_views), 0.0) AS total_views FROM {_ROWS}"
+
+UNIQUE_ARTICLES_SQL = f"SELECT count(DISTINCT page_title) AS unique_articles FROM {_ROWS}"
+
+DATE_BOUNDS_SQL = f"SELECT min(date) AS first_date, max(date) AS last_date FROM {_ROWS}"
+
+DETAIL_ROWS_SQL = f"SELECT * FROM {_ROWS} ORDER BY date DESC, daily_views DESC, page_title"
+
+TOP_TRENDING_SQL = f"""
+SELECT page_title, date, daily_views, prev_day_views, abs_change, trend_score FROM {_ROWS}
+WHERE date = (SELECT max(date) FROM {_ROWS}) AND trend_score IS NOT NULL
+ORDER BY round(trend_score, 6) DESC, page_title, daily_views DESC LIMIT 20
+"""
+
+DAILY_TOP_TRENDING_SQL = f"""
+SELECT date, position, page_title, daily_views, trend_score FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY date ORDER BY round(trend_score, 6) DESC, page_title, daily_views DESC)
+                 AS INTEGER) AS position
+  FROM {_ROWS} WHERE trend_score IS NOT NULL) AS r
+WHERE position <= 20
+"""
+
+PARETO_SQL = f"""
+WITH t AS (SELECT page_title, sum(daily_views) AS daily_views FROM {_ROWS}
+           GROUP BY page_title ORDER BY daily_views DESC, page_title LIMIT 20),
+p AS (SELECT CAST(row_number() OVER (ORDER BY daily_views DESC, page_title) AS INTEGER) AS position,
+             page_title, daily_views,
+             sum(daily_views) OVER (ORDER BY daily_views DESC, page_title
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_views
+      FROM t),
+total AS (SELECT sum(daily_views) AS v FROM {_ROWS})
+SELECT position, page_title, daily_views, cumulative_views,
+       CASE WHEN total.v > 0 THEN cumulative_views / total.v ELSE 0.0 END AS cumulative_share
+FROM p, total
+"""
+
+SCORE_LABELS_SQL = f"""
+SELECT page_title, date, trend_score, CAST(CAST(round_even(trend_score, 0) AS BIGINT) AS VARCHAR) AS label
+FROM ({TOP_TRENDING_SQL}) AS t
+"""
+
+FEED_QUALITY_SQL = r"""
+SELECT feed, count(*) AS rows,
+       count(*) FILTER (WHERE page_title IS NULL) AS null_title,
+       count(*) FILTER (WHERE bad_date) AS bad_date,
+       count(*) FILTER (WHERE page_title IS NULL OR bad_date) AS dropped,
+       count(*) FILTER (WHERE daily_views IS NULL OR isnan(daily_views)) AS zero_filled,
+       count(*) FILTER (WHERE NOT isnan(daily_views) AND isfinite(daily_views)
+                        AND daily_views <> round(daily_views)) AS fractional,
+       count(*) FILTER (WHERE daily_views < 0) AS negative
+FROM (SELECT *, NOT coalesce(regexp_matches(date,
+        '^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?$')
+        AND TRY_CAST(substr(date, 1, 10) AS DATE) IS NOT NULL, false) AS bad_date
+      FROM report_feed) AS f
+GROUP BY feed
+"""
+
+FEED_DUPLICATE_KEYS_SQL = f"""
+SELECT page_title, date, count(*) AS rows, min(daily_views) AS min_views, max(daily_views) AS max_views
+FROM {_ROWS} GROUP BY page_title, date HAVING count(*) > 1
+"""
+
+TITLE_HISTORY_SQL = f"""
+SELECT date, feed, daily_views, prev_day_views, abs_change, trend_score, rank_volume, rank_trending
+FROM {_ROWS}
+WHERE page_title = (SELECT page_title FROM {_ROWS} GROUP BY page_title
+                    ORDER BY sum(daily_views) DESC, page_title LIMIT 1)
+"""

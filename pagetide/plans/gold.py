@@ -133,7 +133,7 @@ s AS (SELECT *, daily_views - prev_day_views AS abs_change,
       FROM l),
 r AS (SELECT *,
         row_number() OVER (PARTITION BY date ORDER BY daily_views DESC NULLS LAST, page_title) AS rank_volume,
-        row_number() OVER (PARTITION BY date ORDER BY trend_score DESC NULLS LAST, page_title) AS rank_trending
+        row_number() OVER (PARTITION BY date ORDER BY round(trend_score, 6) DESC NULLS LAST, page_title) AS rank_trending
       FROM s)
 SELECT {parts} prev_day_views, abs_change, CAST(trend_score AS DOUBLE) AS trend_score,
        CAST(rank_volume AS INTEGER) AS rank_volume, CAST(rank_trending AS INTEGER) AS rank_trending

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pagetide.functions.parsing import date_from_path
 from pagetide.operators.rollup import daily_totals
-from pagetide.operators.trends import abs_change, daily_rank, trend_score
+from pagetide.operators.trends import abs_change, daily_rank, score_key, trend_score
 from pagetide.sources import store, tables
 
 log = logging.getLogger(__name__)
@@ -122,7 +122,7 @@ def _score_day(today: DataFrame, state: DataFrame | None) -> DataFrame:
                             "page_title", "left")
     return (joined.withColumns({"abs_change": abs_change(), "trend_score": trend_score()})
             .withColumn("rank_volume", daily_rank(F.col("daily_views").desc_nulls_last(), F.col("page_title").asc()))
-            .withColumn("rank_trending", daily_rank(F.col("trend_score").desc_nulls_last(),
+            .withColumn("rank_trending", daily_rank(score_key().desc_nulls_last(),
                                                     F.col("page_title").asc()))
             .select(*GOLD_COLUMNS))
 
