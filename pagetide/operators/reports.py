@@ -77,13 +77,14 @@ def latest_day(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("date") == rows.agg(F.max("date")).scalar())
 
 
-_TRENDING_ORDER = (score_key().desc(), F.col("page_title").asc(), F.col("daily_views").desc())
+def _trending_order():
+    return score_key().desc(), F.col("page_title").asc(), F.col("daily_views").desc()
 
 
 def top_trending(rows: DataFrame, n: int = settings.REPORT_TOP_N) -> DataFrame:
     """The ``n`` best scored rows of the latest date; empty when that date has no score."""
     return (latest_day(rows).where(F.col("trend_score").isNotNull())
-            .orderBy(*_TRENDING_ORDER).limit(n)
+            .orderBy(*_trending_order()).limit(n)
             .select("page_title", "date", "daily_views", "prev_day_views", "abs_change", "trend_score"))
 
 
@@ -93,7 +94,7 @@ def daily_top_trending(rows: DataFrame, n: int = settings.REPORT_TOP_N) -> DataF
     The ``position <= n`` filter over ``row_number`` becomes a per-partition
     group limit, so only ``n`` rows per date survive before the final sort.
     """
-    w = Window.partitionBy("date").orderBy(*_TRENDING_ORDER)
+    w = Window.partitionBy("date").orderBy(*_trending_order())
     return (rows.where(F.col("trend_score").isNotNull())
             .withColumn("position", F.row_number().over(w))
             .where(F.col("position") <= n)
