@@ -1,0 +1,74 @@
+"""Every job with reference SQL returns the same rows as DuckDB over the same tables,
+on the smallest scale and on the table copy with nulls, repeats and odd values."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+from pagetide.operators.rollup import DAILY_TOTALS_SQL
+from pagetide.plans import analytics, audit, dashboard, gold, silver
+
+from .compare import assert_same
+
+CASES = [
+    (silver.silver_month, silver.MONTH_DAILY_TOTALS_SQL),
+    (silver.silver_day, silver.DAY_TOTALS_SQL),
+    (silver.stage_counts, silver.STAGE_COUNTS_SQL),
+    (silver.top_daily_rows, silver.TOP_DAILY_ROWS_SQL),
+    (silver.scan_bronze_month, silver.BRONZE_MONTH_SQL),
+    (silver.silver_latest_landing, silver.LATEST_LANDING_TOTALS_SQL),
+    (silver.silver_merge, silver.MERGED_SILVER_SQL),
+    (gold.gold_growth, gold.GROWTH_GOLD_SQL),
+    (gold.gold_score, gold.SCORE_GOLD_SQL),
+    (gold.bronze_to_gold_month, gold.GROWTH_GOLD_FROM_LINES_SQL),
+    (gold.gold_score_from_bronze, gold.SCORE_GOLD_FROM_LINES_SQL),
+    (audit.quarantine_bad_lines, audit.BAD_LINES_SQL),
+    (audit.filter_breakdown, audit.FILTER_BREAKDOWN_SQL),
+    (audit.repeated_lines, audit.REPEATED_LINES_SQL),
+    (audit.file_line_counts, audit.FILE_LINE_COUNTS_SQL),
+    (audit.late_files, audit.LATE_FILES_SQL),
+    (audit.missing_hours, audit.MISSING_HOURS_SQL),
+    (audit.silver_drift_check, audit.DRIFT_SQL),
+    (audit.monthly_summary, audit.MONTHLY_SUMMARY_SQL),
+    (audit.hourly_article_views, audit.HOURLY_VIEWS_SQL),
+    (dashboard.normalize_feed, dashboard.FEED_ROWS_SQL),
+    (dashboard.serve_silver, dashboard.SERVED_SILVER_SQL),
+    (dashboard.top_articles, dashboard.TOP_ARTICLES_SQL),
+    (dashboard.top_article, dashboard.TOP_ARTICLE_SQL),
+    (dashboard.daily_traffic, dashboard.DAILY_TRAFFIC_SQL),
+    (dashboard.peak_day, dashboard.PEAK_DAY_SQL),
+    (dashboard.total_views, dashboard.TOTAL_VIEWS_SQL),
+    (dashboard.unique_articles, dashboard.UNIQUE_ARTICLES_SQL),
+    (dashboard.date_bounds, dashboard.DATE_BOUNDS_SQL),
+    (dashboard.top_trending, dashboard.TOP_TRENDING_SQL),
+    (dashboard.daily_top_trending, dashboard.DAILY_TOP_TRENDING_SQL),
+    (dashboard.pareto_report, dashboard.PARETO_SQL),
+    (dashboard.score_labels, dashboard.SCORE_LABELS_SQL),
+    (dashboard.feed_quality, dashboard.FEED_QUALITY_SQL),
+    (dashboard.feed_duplicate_keys, dashboard.FEED_DUPLICATE_KEYS_SQL),
+    (dashboard.title_history, dashboard.TITLE_HISTORY_SQL),
+    (analytics.forecast_next_day, analytics.FORECAST_SQL),
+    (analytics.spike_outliers, analytics.SPIKES_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_reference_sql(spark, data_root, folder, job, sql):
+    data_dir = os.path.join(data_root, folder)
+    assert_same(job(spark, data_dir), data_dir, sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_detail_rows_order(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    rows = dashboard.detail_rows(spark, data_dir).collect()
+    keys = [(-r.date.toordinal(), -r.daily_views, r.page_title) for r in rows]
+    assert keys == sorted(keys)
+    assert_same(dashboard.detail_rows(spark, data_dir), data_dir, dashboard.DETAIL_ROWS_SQL)
+
+
+def test_daily_totals_sql_is_the_shared_definition():
+    assert "GROUP BY date, page_title" in DAILY_TOTALS_SQL
