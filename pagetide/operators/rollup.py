@@ -37,12 +37,20 @@ def hourly_totals(lines: DataFrame, domains: Sequence[str] = settings.ENGLISH_DO
             .agg(F.sum("views").alias("views")))
 
 
-def merge_repeated_days(silver: DataFrame) -> DataFrame:
+def merge_repeated_days(silver: DataFrame, *, cluster_by_title: bool = False) -> DataFrame:
     """Stored daily totals with a date, repeated (date, page_title) rows summed
-    (NULL only when all are NULL)."""
+    (NULL only when all are NULL).
+
+    With ``cluster_by_title`` the rows are first hash-partitioned by title, so the
+    merge and a following per-title window share one shuffle.  Stored totals are
+    nearly unique per key, so nothing is lost by skipping the map-side combine,
+    and a title has at most a few rows per day, so no partition runs hot.
+    """
     from pagetide.functions.parsing import date_from_parts
-    return (silver.withColumn("date", date_from_parts(F.col("year"), F.col("month"), F.col("day")))
-            .groupBy("date", "page_title").agg(F.sum("daily_views").alias("daily_views")))
+    rows = silver.withColumn("date", date_from_parts(F.col("year"), F.col("month"), F.col("day")))
+    if cluster_by_title:
+        rows = rows.repartition("page_title")
+    return rows.groupBy("date", "page_title").agg(F.sum("daily_views").alias("daily_views"))
 
 
 def with_date_parts(daily: DataFrame) -> DataFrame:

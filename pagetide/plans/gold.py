@@ -31,7 +31,8 @@ def stored_month(silver: DataFrame, year: int, month: int) -> DataFrame:
     The month filter is on the partition columns, so a partitioned silver store
     is pruned to that month's directories.
     """
-    return merge_repeated_days(silver.where((F.col("year") == year) & (F.col("month") == month)))
+    return merge_repeated_days(silver.where((F.col("year") == year) & (F.col("month") == month)),
+                               cluster_by_title=True)
 
 
 def growth_table(daily: DataFrame, *, threshold: int = settings.GROWTH_THRESHOLD,
@@ -57,7 +58,7 @@ def gold_growth(spark: SparkSession, data_dir: str, year: int = settings.DEFAULT
 def gold_score(spark: SparkSession, data_dir: str, gold_path: str | None = None) -> DataFrame:
     """Previous views, signed change, trend score and both ranks for every stored row."""
     gold_path = gold_path or store.new_run_dir(spark, "gold_score") + "/gold"
-    daily = merge_repeated_days(tables.silver_days(spark, data_dir))
+    daily = merge_repeated_days(tables.silver_days(spark, data_dir), cluster_by_title=True)
     return store.publish(spark, score_table(daily), gold_path)
 
 
