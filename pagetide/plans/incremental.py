@@ -138,24 +138,31 @@ def _carry_state(today: DataFrame, state: DataFrame | None) -> DataFrame:
                     .alias("last_views")))
 
 
-def advance_gold_by_day(spark: SparkSession, silver: DataFrame, root: str, *,
+def advance_gold_by_day(spark: SparkSession, silver_root: str, root: str, *,
                         stop_after: int | None = None) -> DataFrame:
-    """Advance a trend-scored gold table one date at a time.
-
-    The state (title, last observed views) is written after each date as its own
-    version under ``root/state``; the date's gold rows go to ``root/gold``; a
-    marker under ``root/_progress`` completes the date.  A restart resumes from
-    the state of the last completed date.
+    """Advance a trend-scored gold table one date at a time over the silver store
+    at ``silver_root``.
+
+    Each step reads only its day's directory (a filter on the partition columns)
+    and the state left by the previous step.  The state (title, last observed
+    views) is written after each date as its own version under ``root/state``;
+    the date's gold rows go to ``root/gold``; a marker under ``root/_progress``
+    completes the date.  A restart resumes from the state of the last completed
+    date.
     """
     fs = store.FileSystem(spark)
     progress, gold_root = f"{root}/_progress", f"{root}/gold"
     done = sorted(_completed(fs, progress))
     state = spark.read.parquet(f"{root}/state/{done[-1]}") if done else None
-    pending = [d for d in _dates(silver) if not done or d.isoformat() > done[-1]]
+    silver = store.read_silver(spark, silver_root)
+    days = [dt.date(r.year, r.month, r.day)
+            for r in silver.select("year", "month", "day").distinct().collect()]
+    pending = [d for d in sorted(days) if not done or d.isoformat() > done[-1]]
     for n, d in enumerate(pending):
         if stop_after is not None and n >= stop_after:
             raise StopRequested(f"stopped after {n} days")
-        today = silver.where(F.col("date") == F.lit(d)).select("date", "page_title", "daily_views")
+        today = (silver.where((F.col("year") == d.year) & (F.col("month") == d.month) & (F.col("day") == d.day))
+                 .select("date", "page_title", "daily_views"))
         store.replace_day(spark, _score_day(today, state), gold_root, d.year, d.month, d.day, GOLD_COLUMNS)
         state = store.publish(spark, _carry_state(today, state), f"{root}/state/{d.isoformat()}")
         fs.write_text(f"{progress}/{d.isoformat()}", "complete")
@@ -170,5 +177,5 @@ def gold_incremental_days(spark: SparkSession, data_dir: str, root: str | None =
     """Daily totals of all landed lines, then gold advanced one date at a time
     with each title's last observed views carried forward as state."""
     root = root or store.new_run_dir(spark, "gold_incremental_days")
-    silver = build_days_resumable(spark, tables.dump_lines(spark, data_dir), f"{root}/silver")
-    return advance_gold_by_day(spark, silver, root, stop_after=stop_after)
+    build_days_resumable(spark, tables.dump_lines(spark, data_dir), f"{root}/silver")
+    return advance_gold_by_day(spark, f"{root}/silver", root, stop_after=stop_after)

@@ -61,10 +61,10 @@ GOLD = ["date", "page_title", "daily_views", "prev_day_views", "abs_change", "ra
 def test_gold_by_day_with_stops_equals_gold_score(spark, small_dir, tmp_path):
     lines = tables.dump_lines(spark, small_dir)
     root = str(tmp_path / "g")
-    silver = incremental.build_days_resumable(spark, lines, root + "/silver")
+    incremental.build_days_resumable(spark, lines, root + "/silver")
     with pytest.raises(incremental.StopRequested):
-        incremental.advance_gold_by_day(spark, silver, root, stop_after=4)
-    got = incremental.advance_gold_by_day(spark, silver, root)
+        incremental.advance_gold_by_day(spark, root + "/silver", root, stop_after=4)
+    got = incremental.advance_gold_by_day(spark, root + "/silver", root)
     expected = score_gold(daily_totals(lines))
     assert _rows(got, GOLD) == _rows(expected, GOLD)
     scores = {(r.date, r.page_title): r.trend_score for r in got.collect()}
