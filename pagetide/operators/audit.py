@@ -75,3 +75,25 @@ def missing_hours(lines: DataFrame, prefix: str = "bronze/") -> DataFrame:
         F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour"))
     return (calendar.join(present, "hour", "left_anti")
             .select("hour", hour_path(F.col("hour"), prefix).alias("expected_path")))
+
+
+def project_traffic(lines: DataFrame) -> DataFrame:
+    """Per date and project code (compared exactly): lines, distinct titles and
+    summed non-NULL views (NULL when none)."""
+    return (lines.withColumns({"date": date_from_path("file_path"), "views": parse_views("count_views")})
+            .groupBy("date", "domain_code")
+            .agg(F.count(F.lit(1)).alias("lines"), F.count_distinct("page_title").alias("titles"),
+                 F.sum("views").alias("views")))
+
+
+def mobile_share(lines: DataFrame) -> DataFrame:
+    """Per date, English article views from mobile (``en.m``) and desktop (``en``)
+    and the mobile share of their sum (NULL when the sum is not positive)."""
+    from pagetide.operators.selection import english_articles
+    kept = english_articles(lines)
+    mobile = F.sum(F.when(F.col("domain_code") == "en.m", F.col("views")))
+    desktop = F.sum(F.when(F.col("domain_code") == "en", F.col("views")))
+    out = kept.groupBy("date").agg(F.coalesce(mobile, F.lit(0)).alias("mobile_views"),
+                                   F.coalesce(desktop, F.lit(0)).alias("desktop_views"))
+    total = F.col("mobile_views") + F.col("desktop_views")
+    return out.withColumn("mobile_share", F.when(total > 0, F.col("mobile_views") / total))

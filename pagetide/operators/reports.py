@@ -101,6 +101,11 @@ def daily_top_trending(rows: DataFrame, n: int = settings.REPORT_TOP_N) -> DataF
             .select("date", "position", "page_title", "daily_views", "trend_score"))
 
 
+def serving_order(rows: DataFrame) -> DataFrame:
+    """Serving rows date ascending, then busiest first; apply only at output."""
+    return rows.orderBy(F.col("date").asc(), F.col("daily_views").desc(), F.col("page_title").asc())
+
+
 def detail_rows(rows: DataFrame) -> DataFrame:
     """Every row, newest and busiest first."""
     return rows.orderBy(F.col("date").desc(), F.col("daily_views").desc(), F.col("page_title").asc())

@@ -163,3 +163,31 @@ FROM ({DAILY_TOTALS_SQL}) AS d GROUP BY ALL
 HOURLY_VIEWS_SQL = f"""
 SELECT hour, page_title, CAST(sum(views) AS BIGINT) AS views FROM {_LINES} WHERE kept GROUP BY hour, page_title
 """
+
+
+def project_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily lines, titles and views per project code, every project."""
+    return audit.project_traffic(tables.dump_lines(spark, data_dir))
+
+
+def mobile_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily English article views split into mobile and desktop, with the mobile share."""
+    return audit.mobile_share(tables.dump_lines(spark, data_dir))
+
+
+PROJECT_TRAFFIC_SQL = f"""
+SELECT date, domain_code, count(*) AS lines, count(DISTINCT page_title) AS titles,
+       CAST(sum(views) AS BIGINT) AS views
+FROM {_LINES} GROUP BY date, domain_code
+"""
+
+MOBILE_SHARE_SQL = f"""
+SELECT date, CAST(coalesce(sum(views) FILTER (WHERE domain_code = 'en.m'), 0) AS BIGINT) AS mobile_views,
+       CAST(coalesce(sum(views) FILTER (WHERE domain_code = 'en'), 0) AS BIGINT) AS desktop_views,
+       CASE WHEN coalesce(sum(views) FILTER (WHERE domain_code = 'en.m'), 0)
+                 + coalesce(sum(views) FILTER (WHERE domain_code = 'en'), 0) > 0
+            THEN coalesce(sum(views) FILTER (WHERE domain_code = 'en.m'), 0)
+                 / (coalesce(sum(views) FILTER (WHERE domain_code = 'en.m'), 0)
+                    + coalesce(sum(views) FILTER (WHERE domain_code = 'en'), 0)) END AS mobile_share
+FROM {_LINES} WHERE kept GROUP BY date
+"""

@@ -33,6 +33,8 @@ CASES = [
     (audit.silver_drift_check, audit.DRIFT_SQL),
     (audit.monthly_summary, audit.MONTHLY_SUMMARY_SQL),
     (audit.hourly_article_views, audit.HOURLY_VIEWS_SQL),
+    (audit.project_traffic, audit.PROJECT_TRAFFIC_SQL),
+    (audit.mobile_share, audit.MOBILE_SHARE_SQL),
     (dashboard.normalize_feed, dashboard.FEED_ROWS_SQL),
     (dashboard.serve_silver, dashboard.SERVED_SILVER_SQL),
     (dashboard.top_articles, dashboard.TOP_ARTICLES_SQL),
