@@ -97,3 +97,26 @@ def test_silver_month_rewrite_removes_missing_days_and_keeps_other_months(spark,
     assert march_days == {1, 2}
     assert read_silver_month(spark, root, 2026, 2).count() == 1
     assert sorted(p.name for p in (tmp_path / "silver" / "year=2026" / "month=03").iterdir()) == ["day=01", "day=02"]
+
+
+def test_bronze_reader_keeps_quotes_and_short_lines(spark, tmp_path):
+    # Made-up dump lines with quotes, a short line, junk and a count beyond 32 bits.
+    files = {"day=05/pageviews-20260305-000000.gz": ['en "Q" 2 0', 'en "Open 4 0', "en Short", "en B nope 0",
+                                                     "en Big 3000000000 0", "en  7 0"]}
+    lines = read_bronze(spark, write_bronze(str(tmp_path), files), year=2026, month=3, day=5)
+    totals = {r.page_title: r.daily_views for r in daily_totals(lines).collect()}
+    assert totals['"Q"'] == 2 and totals['"Open'] == 4
+    assert totals["Short"] is None and totals["B"] is None
+    assert totals["Big"] == 3_000_000_000
+    assert "" not in totals and None not in totals
+
+
+def test_bronze_stream_reads_landed_gzip_files(spark, tmp_path):
+    from pagetide.streaming import jobs
+    from pagetide.streaming.sources import bronze_stream
+    bronze = write_bronze(str(tmp_path), GOLDEN_FILES)
+    out = str(tmp_path / "out")
+    jobs.start_daily_totals(spark, bronze_stream(spark, bronze, files_per_trigger=2), out).awaitTermination()
+    got = sorted((str(r.date), r.page_title, r.daily_views) for r in jobs.read_daily_totals(spark, out).collect())
+    want = sorted((date, title, views) for date, title, views, *_ in GOLDEN_GOLD)
+    assert got == want
