@@ -17,6 +17,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -77,8 +78,19 @@ def _publish_batch(spark: SparkSession, df: DataFrame, root: str, batch_id: int,
     store.swap_in(spark, staging, target)
 
 
+def _cached(process):
+    """Run ``process`` on a cached copy of the batch, which it reads several times."""
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            process(batch, batch_id)
+        finally:
+            batch.unpersist()
+    return run
+
+
 def _run(stream: DataFrame, process, checkpoint: str, trigger_once: bool) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(_cached(process)).option("checkpointLocation", checkpoint)
     if trigger_once:
         writer = writer.trigger(availableNow=True)
     return writer.start()
