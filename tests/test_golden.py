@@ -120,3 +120,19 @@ def test_bronze_stream_reads_landed_gzip_files(spark, tmp_path):
     got = sorted((str(r.date), r.page_title, r.daily_views) for r in jobs.read_daily_totals(spark, out).collect())
     want = sorted((date, title, views) for date, title, views, *_ in GOLDEN_GOLD)
     assert got == want
+
+
+def test_silver_month_writes_one_file_per_day_and_gold_one_file(spark, tmp_path, small_dir):
+    from pagetide.plans import gold, silver
+    root = str(tmp_path / "silver")
+    silver.silver_month(spark, small_dir, 2026, 3, silver_root=root)
+    month = tmp_path / "silver" / "year=2026" / "month=03"
+    days = sorted(p for p in month.iterdir() if p.name.startswith("day="))
+    assert days and all(len([f for f in d.iterdir() if f.name.endswith(".parquet")]) == 1 for d in days)
+    assert all(len(d.name) == len("day=01") for d in days)
+    first = gold.gold_growth(spark, small_dir, gold_path=str(tmp_path / "gold")).count()
+    assert len([f for f in (tmp_path / "gold").iterdir() if f.name.endswith(".parquet")]) == 1
+    # A rerun replaces the earlier output instead of adding to it.
+    again = gold.gold_growth(spark, small_dir, gold_path=str(tmp_path / "gold"))
+    assert again.count() == first
+    assert len([f for f in (tmp_path / "gold").iterdir() if f.name.endswith(".parquet")]) == 1
