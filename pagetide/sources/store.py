@@ -169,16 +169,26 @@ def replace_day(spark: SparkSession, daily: DataFrame, root: str, year: int, mon
     swap_in(spark, f"{staging}/{rel}", f"{root}/{rel}")
 
 
-def write_days(spark: SparkSession, daily: DataFrame, root: str) -> None:
+def write_days(spark: SparkSession, daily: DataFrame, root: str,
+               columns: tuple[str, ...] = SILVER_COLUMNS) -> None:
     """Write (or replace) every day present in ``daily``; other days stay.
 
-    Uses dynamic partition overwrite, so only the partitions present in the
-    output are rewritten.
+    All days are written in one job into a staging folder, then each day's
+    directory is swapped into place by rename; a replaced day is moved into
+    ``_replaced`` rather than deleted.  The number of days is bounded by the
+    calendar, so listing them on the driver is cheap.
     """
-    (with_partition_columns(daily.select(*SILVER_COLUMNS))
-     .repartition("year", "month", "day")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("year", "month", "day").parquet(root))
+    staging = stage_days(spark, daily, root, columns)
+    fs = FileSystem(spark)
+    for y in fs.list_names(staging):
+        if not y.startswith("year="):
+            continue
+        for m in fs.list_names(f"{staging}/{y}"):
+            if not m.startswith("month="):
+                continue
+            for d in fs.list_names(f"{staging}/{y}/{m}"):
+                if d.startswith("day="):
+                    swap_in(spark, f"{staging}/{y}/{m}/{d}", f"{root}/{y}/{m}/{d}")
 
 
 def read_silver(spark: SparkSession, root: str) -> DataFrame:
