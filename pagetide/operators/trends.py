@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetide import settings
+from pagetide.operators.ranking import split_row_number
 
 
 def with_previous_views(daily: DataFrame, order: list[Column] | None = None,
@@ -58,30 +59,45 @@ def daily_rank(*order: Column) -> Column:
     return F.row_number().over(Window.partitionBy("date").orderBy(*order))
 
 
+def with_daily_ranks(df: DataFrame, ranks: dict[str, list[Column]], *, split_days: bool = False) -> DataFrame:
+    """Adds one row-number column per entry of ``ranks`` (name -> order) within each date.
+
+    ``split_days`` numbers rows with range partitioning instead of one window
+    partition per date, so a date holding a large share of the rows is spread
+    over many tasks (see ``operators.ranking``).
+    """
+    for name, order in ranks.items():
+        if split_days:
+            df = split_row_number(df, "date", order, name)
+        else:
+            df = df.withColumn(name, daily_rank(*order))
+    return df
+
+
 def growth_gold(daily: DataFrame, *, threshold: int = settings.GROWTH_THRESHOLD,
-                top_k: int | None = settings.GOLD_TOP_K) -> DataFrame:
+                top_k: int | None = settings.GOLD_TOP_K, split_days: bool = False) -> DataFrame:
     """Previous views, percent growth and both daily ranks; keeps rows ranked
     within ``top_k`` by volume or by growth (all rows when ``top_k`` is None).
 
     Kept rows carry both exact ranks, so the cut is applied after both windows.
     """
-    ranked = (with_previous_views(daily)
-              .withColumn("view_delta_pct", view_delta_pct(threshold))
-              .withColumn("rank_volume", daily_rank(F.col("daily_views").desc_nulls_last(),
-                                                    F.col("page_title").asc()))
-              .withColumn("rank_trending", daily_rank(F.col("view_delta_pct").desc_nulls_last(),
-                                                      F.col("page_title").asc())))
+    ranked = with_daily_ranks(
+        with_previous_views(daily).withColumn("view_delta_pct", view_delta_pct(threshold)),
+        {"rank_volume": [F.col("daily_views").desc_nulls_last(), F.col("page_title").asc()],
+         "rank_trending": [F.col("view_delta_pct").desc_nulls_last(), F.col("page_title").asc()]},
+        split_days=split_days)
     if top_k is None:
         return ranked
     return ranked.where((F.col("rank_volume") <= top_k) | (F.col("rank_trending") <= top_k))
 
 
-def score_gold(daily: DataFrame) -> DataFrame:
+def score_gold(daily: DataFrame, *, split_days: bool = False) -> DataFrame:
     """Previous views, signed change, trend score and both daily ranks for every row."""
-    return (with_previous_views(daily)
-            .withColumn("abs_change", abs_change())
-            .withColumn("trend_score", trend_score())
-            .withColumn("rank_volume", daily_rank(F.col("daily_views").desc_nulls_last(),
-                                                  F.col("page_title").asc()))
-            .withColumn("rank_trending", daily_rank(score_key().desc_nulls_last(),
-                                                    F.col("page_title").asc())))
+    scored = (with_previous_views(daily)
+              .withColumn("abs_change", abs_change())
+              .withColumn("trend_score", trend_score()))
+    return with_daily_ranks(
+        scored,
+        {"rank_volume": [F.col("daily_views").desc_nulls_last(), F.col("page_title").asc()],
+         "rank_trending": [score_key().desc_nulls_last(), F.col("page_title").asc()]},
+        split_days=split_days)

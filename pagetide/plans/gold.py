@@ -36,12 +36,16 @@ def stored_month(silver: DataFrame, year: int, month: int) -> DataFrame:
 
 
 def growth_table(daily: DataFrame, *, threshold: int = settings.GROWTH_THRESHOLD,
-                 top_k: int = settings.GOLD_TOP_K) -> DataFrame:
-    return with_date_parts(growth_gold(daily, threshold=threshold, top_k=top_k)).select(*GROWTH_COLUMNS)
+                 top_k: int = settings.GOLD_TOP_K, split_days: bool = True) -> DataFrame:
+    """Growth gold with date parts.  Ranks are split-safe by default: a month has at
+    most 31 dates, so one window task per date would cap the parallelism and make
+    a busy day a straggler."""
+    gold = growth_gold(daily, threshold=threshold, top_k=top_k, split_days=split_days)
+    return with_date_parts(gold).select(*GROWTH_COLUMNS)
 
 
-def score_table(daily: DataFrame) -> DataFrame:
-    return with_date_parts(score_gold(daily)).select(*SCORE_COLUMNS)
+def score_table(daily: DataFrame, *, split_days: bool = True) -> DataFrame:
+    return with_date_parts(score_gold(daily, split_days=split_days)).select(*SCORE_COLUMNS)
 
 
 def gold_growth(spark: SparkSession, data_dir: str, year: int = settings.DEFAULT_YEAR,
@@ -84,7 +88,7 @@ def gold_score_from_bronze(spark: SparkSession, data_dir: str, root: str | None
     silver_root, gold_path = f"{root}/silver", f"{root}/gold"
     store.write_days(spark, daily_totals(tables.dump_lines(spark, data_dir)), silver_root)
     daily = store.read_silver(spark, silver_root).select("date", "page_title", "daily_views")
-    return store.publish(spark, score_gold(daily).select(*SCORE_FROM_BRONZE_COLUMNS), gold_path)
+    return store.publish(spark, score_gold(daily, split_days=True).select(*SCORE_FROM_BRONZE_COLUMNS), gold_path)
 
 
 # Reference SQL (DuckDB) for the jobs above with their defaults (March 2026, K = 500, T = 500).

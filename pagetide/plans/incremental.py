@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pagetide.functions.parsing import date_from_path
 from pagetide.operators.rollup import daily_totals
-from pagetide.operators.trends import abs_change, daily_rank, score_key, trend_score
+from pagetide.operators.trends import abs_change, score_key, trend_score, with_daily_ranks
 from pagetide.sources import store, tables
 
 log = logging.getLogger(__name__)
@@ -120,11 +120,12 @@ def _score_day(today: DataFrame, state: DataFrame | None) -> DataFrame:
     else:
         joined = today.join(state.select("page_title", F.col("last_views").alias("prev_day_views")),
                             "page_title", "left")
-    return (joined.withColumns({"abs_change": abs_change(), "trend_score": trend_score()})
-            .withColumn("rank_volume", daily_rank(F.col("daily_views").desc_nulls_last(), F.col("page_title").asc()))
-            .withColumn("rank_trending", daily_rank(score_key().desc_nulls_last(),
-                                                    F.col("page_title").asc()))
-            .select(*GOLD_COLUMNS))
+    # One date per step: split-safe ranks spread the day over many tasks.
+    scored = joined.withColumns({"abs_change": abs_change(), "trend_score": trend_score()})
+    return with_daily_ranks(
+        scored, {"rank_volume": [F.col("daily_views").desc_nulls_last(), F.col("page_title").asc()],
+                 "rank_trending": [score_key().desc_nulls_last(), F.col("page_title").asc()]},
+        split_days=True).select(*GOLD_COLUMNS)
 
 
 def _carry_state(today: DataFrame, state: DataFrame | None) -> DataFrame:
