@@ -12,6 +12,7 @@ earlier partitions, and is broadcast back.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,8 +38,11 @@ def split_row_number(df: DataFrame, group: str, order: list[Column], name: str,
     keys = [F.col(group).asc(), *order]
     numbered = (df.repartitionByRange(int(n), *keys).sortWithinPartitions(*keys)
                 .withColumn(_ID, F.monotonically_increasing_id())
-                .withColumn(_PID, F.shiftright(F.col(_ID), 33))
-                .checkpoint(eager=True))
+                .withColumn(_PID, F.shiftright(F.col(_ID), 33)))
+    # Cache while checkpointing, so the checkpoint write does not recompute the sort.
+    cached = numbered.persist(StorageLevel.MEMORY_AND_DISK)
+    numbered = cached.checkpoint(eager=True)
+    cached.unpersist()
     pieces = numbered.groupBy(_PID, group).agg(F.min(_ID).alias(_FIRST), F.count(F.lit(1)).alias("__n"))
     earlier = Window.partitionBy(group).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = pieces.select(F.col(_PID).alias("__o_part"), F.col(group).alias("__o_group"), _FIRST,
