@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from pagetide.functions.dates import to_date_column
 from pagetide.functions.parsing import date_from_parts
-from pagetide.operators.trends import abs_change, daily_rank, score_key, trend_score, with_previous_views
+from pagetide.operators.trends import abs_change, score_key, trend_score, with_daily_ranks, with_previous_views
 
 SERVING_DERIVED = ("prev_day_views", "abs_change", "trend_score", "rank_volume", "rank_trending")
 
@@ -55,12 +55,15 @@ def _date_column(df: DataFrame) -> Column:
     return date_from_parts(*(F.col(c).try_cast("int") for c in ("year", "month", "day")))
 
 
-def normalize_serving(df: DataFrame, *, tie_columns: Sequence[str] | None = None) -> DataFrame:
+def normalize_serving(df: DataFrame, *, tie_columns: Sequence[str] | None = None,
+                      split_days: bool = False) -> DataFrame:
     """Coerce ``df`` into the serving form.
 
     ``prev_day_views`` is derived as the previous row of the same title ordered by
     date, then views ascending, then ``tie_columns`` (default: ``feed`` and ``note``
     when present).  Rows without a date or title are dropped; repeated rows stay.
+    ``split_days`` computes the daily ranks without one task per date (for large
+    inputs such as all stored totals; see ``operators.ranking``).
     """
     validate_serving_input(df)
     if tie_columns is None:
@@ -81,12 +84,13 @@ def normalize_serving(df: DataFrame, *, tie_columns: Sequence[str] | None = None
     # ranks deterministic and consistently paired.
     last = F.col("prev_day_views").asc_nulls_first()
     if "rank_trending" not in df.columns:
-        out = out.withColumn("rank_trending", daily_rank(score_key().desc_nulls_last(),
-                                                         F.col("daily_views").desc(), F.col("page_title").asc(),
-                                                         *ties, last))
+        out = with_daily_ranks(out, {"rank_trending": [score_key().desc_nulls_last(), F.col("daily_views").desc(),
+                                                       F.col("page_title").asc(), *ties, last]},
+                               split_days=split_days)
     if "rank_volume" not in df.columns:
-        out = out.withColumn("rank_volume", daily_rank(F.col("daily_views").desc(), F.col("page_title").asc(),
-                                                       *ties, last, F.col("rank_trending").asc()))
+        out = with_daily_ranks(out, {"rank_volume": [F.col("daily_views").desc(), F.col("page_title").asc(),
+                                                     *ties, last, F.col("rank_trending").asc()]},
+                               split_days=split_days)
         order = [c for c in out.columns if c != "rank_volume"]
         at = order.index("rank_trending")
         out = out.select(*order[:at], "rank_volume", *order[at:])

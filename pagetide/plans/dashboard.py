@@ -41,7 +41,7 @@ def normalize_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def serve_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored daily totals in the serving form, so reports show true totals rather
     than a top-K cut.  Repeated (date, title) rows are not merged."""
-    return normalize_serving(tables.silver_days(spark, data_dir), tie_columns=[])
+    return normalize_serving(tables.silver_days(spark, data_dir), tie_columns=[], split_days=True)
 
 
 def top_articles(spark: SparkSession, data_dir: str, start: DateLike = None, end: DateLike = None,
