@@ -73,7 +73,7 @@ def stage_counts(lines: DataFrame, domains: Sequence[str] = settings.ENGLISH_DOM
         F.count_if(F.col("kept")).cast("long").alias("silver_rows"))
 
 
-# Reference SQL (DuckDB): daily totals of every kept landed line.
+# Equivalent DuckDB SQL: daily totals of every kept landed line.
 DAILY_TOTALS_SQL = f"""
 SELECT date, page_title, CAST(sum(views) AS BIGINT) AS daily_views
 FROM ({LINES_SQL}) AS lines

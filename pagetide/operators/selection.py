@@ -86,7 +86,7 @@ def day_lines(lines: DataFrame, year: int, month: int, day: int, path_prefix: st
     return lines.where(cond)
 
 
-# Reference SQL (DuckDB) for landed lines with their parsed fields and the kept flag.
+# Equivalent DuckDB SQL for landed lines with their parsed fields and the kept flag.
 LINES_SQL = r"""
 SELECT file_path, domain_code, page_title, count_views, response_size, landed_at,
        TRY_CAST(regexp_extract(file_path, '(?:^|/)year=([0-9]+)(?:/|$)', 1) AS INTEGER) AS year,

@@ -52,7 +52,7 @@ def title_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.traffic_shapes(all_daily_totals(spark, data_dir))
 
 
-# Reference SQL (DuckDB) for the exact analytics above.
+# Equivalent DuckDB SQL for the exact analytics above.
 FORECAST_SQL = f"""
 WITH d AS (SELECT page_title, date, CAST(daily_views AS DOUBLE) AS y,
                   CAST(date_diff('day', DATE '2026-01-01', date) AS DOUBLE) AS x

@@ -87,7 +87,7 @@ def hourly_article_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_totals(tables.dump_lines(spark, data_dir))
 
 
-# Reference SQL (DuckDB) for the audits above, with their default parameters.
+# Equivalent DuckDB SQL for the audits above, with their default parameters.
 _LINES = f"({LINES_SQL}) AS lines"
 
 BAD_LINES_SQL = f"""

@@ -183,7 +183,7 @@ def range_report(spark: SparkSession, data_dir: str, start: DateLike = None, end
     return out
 
 
-# Reference SQL (DuckDB) for the dashboard jobs with their defaults (whole range, N = 20).
+# Equivalent DuckDB SQL for the dashboard jobs with their defaults (whole range, N = 20).
 _FEED_ROWS = r"""
 WITH f AS (
   SELECT feed, page_title,

@@ -91,7 +91,7 @@ def gold_score_from_bronze(spark: SparkSession, data_dir: str, root: str | None
     return store.publish(spark, score_gold(daily, split_days=True).select(*SCORE_FROM_BRONZE_COLUMNS), gold_path)
 
 
-# Reference SQL (DuckDB) for the jobs above with their defaults (March 2026, K = 500, T = 500).
+# Equivalent DuckDB SQL for the jobs above with their defaults (March 2026, K = 500, T = 500).
 _STORED_MONTH = """
 SELECT date, page_title, CAST(sum(daily_views) AS BIGINT) AS daily_views
 FROM (SELECT TRY_CAST(printf('%04d-%02d-%02d', year, month, day) AS DATE) AS date, page_title, daily_views

@@ -157,7 +157,7 @@ def silver_merge(spark: SparkSession, data_dir: str, year: int = settings.DEFAUL
     return merged.select("year", "month", "day", "page_title", "daily_views")
 
 
-# Reference SQL (DuckDB) for the jobs above, with their default parameters
+# Equivalent DuckDB SQL for the jobs above, with their default parameters
 # (March 2026; the day jobs use 1 March 2026).
 _LINES = f"({LINES_SQL}) AS lines"
 

@@ -1,4 +1,4 @@
-"""The serving contract and reports on edge cases."""
+"""The serving form and reports on edge cases."""
 
 from __future__ import annotations
 
