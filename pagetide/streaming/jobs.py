@@ -35,6 +35,10 @@ class _BatchState:
         self.fs, self.root = store.FileSystem(spark), root
 
     def before(self, batch_id: int) -> dict:
+        # Usually the previous batch left its state; list the folder only when it did not.
+        previous = self.fs.read_text(f"{self.root}/{batch_id - 1}.json") if batch_id > 0 else None
+        if previous:
+            return json.loads(previous)
         ids = [int(n[:-5]) for n in self.fs.list_names(self.root) if n.endswith(".json") and n[:-5].isdigit()]
         earlier = [i for i in ids if i < batch_id]
         if not earlier:
