@@ -317,3 +317,31 @@ FROM {_ROWS}
 WHERE page_title = (SELECT page_title FROM {_ROWS} GROUP BY page_title
                     ORDER BY sum(daily_views) DESC, page_title LIMIT 1)
 """
+
+
+def _compact_sql(x: str) -> str:
+    return (f"CASE WHEN {x} IS NULL THEN 'N/A' WHEN abs({x}) >= 1000000 THEN format('{{:.1f}}', {x} / 1000000) || 'M' "
+            f"WHEN abs({x}) >= 1000 THEN format('{{:.1f}}', {x} / 1000) || 'K' ELSE format('{{:,.0f}}', {x}) END")
+
+
+COMPACT_LABELS_SQL = f"""
+SELECT page_title, daily_views, {_compact_sql("daily_views")} AS label FROM ({TOP_ARTICLES_SQL}) AS t
+"""
+
+KPI_SUMMARY_SQL = f"""
+WITH r AS ({_FEED_ROWS}),
+d AS (SELECT date, sum(daily_views) AS t FROM r GROUP BY date),
+a AS (SELECT page_title, sum(daily_views) AS t FROM r GROUP BY page_title),
+k AS (SELECT (SELECT coalesce(sum(daily_views), 0.0) FROM r) AS total_views,
+             (SELECT count(DISTINCT page_title) FROM r) AS unique_articles,
+             (SELECT date FROM d ORDER BY t DESC, date LIMIT 1) AS peak_date,
+             (SELECT t FROM d ORDER BY t DESC, date LIMIT 1) AS peak_views,
+             (SELECT page_title FROM a ORDER BY t DESC, page_title LIMIT 1) AS top_article,
+             (SELECT t FROM a ORDER BY t DESC, page_title LIMIT 1) AS top_views)
+SELECT *, {_compact_sql("total_views")} AS total_label, format('{{:,}}', unique_articles) AS unique_label,
+       CASE WHEN peak_date IS NULL OR peak_views IS NULL THEN 'N/A'
+            ELSE strftime(peak_date, '%Y-%m-%d') || ' (' || {_compact_sql("peak_views")} || ')' END AS peak_label,
+       CASE WHEN top_article IS NULL OR top_views IS NULL THEN 'N/A'
+            ELSE top_article || ' (' || {_compact_sql("top_views")} || ')' END AS top_label
+FROM k
+"""

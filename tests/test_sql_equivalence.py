@@ -8,7 +8,7 @@ import os
 import pytest
 
 from pagetide.operators.rollup import DAILY_TOTALS_SQL
-from pagetide.plans import analytics, audit, dashboard, gold, silver
+from pagetide.plans import analytics, audit, dashboard, gold, ingest, silver
 
 from .compare import assert_same
 
@@ -53,6 +53,16 @@ CASES = [
     (dashboard.title_history, dashboard.TITLE_HISTORY_SQL),
     (analytics.forecast_next_day, analytics.FORECAST_SQL),
     (analytics.spike_outliers, analytics.SPIKES_SQL),
+    (ingest.extract_links, ingest.PAGE_LINKS_SQL),
+    (ingest.dump_links, ingest.DUMP_LINKS_SQL),
+    (ingest.resolve_links, ingest.RESOLVED_LINKS_SQL),
+    (ingest.dump_manifest, ingest.MANIFEST_SQL),
+    (ingest.first_files, ingest.FIRST_FILES_SQL),
+    (ingest.listing_failures, ingest.LISTING_FAILURES_SQL),
+    (ingest.listing_urls, ingest.LISTING_URLS_SQL),
+    (ingest.manifest_vs_landed, ingest.MANIFEST_VS_LANDED_SQL),
+    (dashboard.compact_labels, dashboard.COMPACT_LABELS_SQL),
+    (dashboard.kpi_summary, dashboard.KPI_SUMMARY_SQL),
 ]
 
 
