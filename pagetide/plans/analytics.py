@@ -72,3 +72,18 @@ w AS (SELECT *, count(daily_views) OVER p AS n_prev, avg(daily_views) OVER p AS
 SELECT date, page_title, daily_views, mean7, std7, (daily_views - mean7) / std7 AS z
 FROM w WHERE n_prev >= 7 AND std7 > 0 AND (daily_views - mean7) / std7 >= 3
 """
+
+TITLE_SHAPES_SQL = f"""
+WITH d AS (SELECT page_title, date, CAST(daily_views AS DOUBLE) AS y, CAST(date_diff('day', DATE '1970-01-01', date)
+                  AS DOUBLE) AS x
+           FROM ({DAILY_TOTALS_SQL}) AS t WHERE daily_views IS NOT NULL),
+s AS (SELECT page_title, count(*) AS days, min(date) AS first_date, max(date) AS last_date, avg(y) AS mean_views,
+             max(y) AS max_views, regr_slope(y, x) AS slope
+      FROM d GROUP BY page_title),
+f AS (SELECT *, CASE WHEN mean_views > 0 THEN max_views / mean_views END AS peak_ratio,
+             CASE WHEN mean_views > 0 THEN slope / mean_views END AS trend FROM s)
+SELECT page_title, days, first_date, last_date, mean_views, max_views, peak_ratio, trend,
+       CASE WHEN days < 7 THEN 'sparse' WHEN peak_ratio >= 3.0 THEN 'spiking' WHEN trend >= 0.03 THEN 'rising'
+            WHEN trend <= -0.03 THEN 'decaying' ELSE 'steady' END AS shape
+FROM f
+"""

@@ -63,6 +63,7 @@ CASES = [
     (ingest.manifest_vs_landed, ingest.MANIFEST_VS_LANDED_SQL),
     (dashboard.compact_labels, dashboard.COMPACT_LABELS_SQL),
     (dashboard.kpi_summary, dashboard.KPI_SUMMARY_SQL),
+    (analytics.title_clusters, analytics.TITLE_SHAPES_SQL),
 ]
 
 
