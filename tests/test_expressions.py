@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import math
 import urllib.parse
 
-import pytest
 from hypothesis import given, settings as hsettings, strategies as st
 from pyspark.sql import functions as F
 
