@@ -80,3 +80,18 @@ FROM ({LINES_SQL}) AS lines
 WHERE kept
 GROUP BY date, page_title
 """
+
+
+def day_totals_for(lines: DataFrame, year: int, month: int, day: int,
+                   domains: Sequence[str] = settings.ENGLISH_DOMAINS,
+                   prefixes: Sequence[str] = settings.EXCLUDED_PREFIXES) -> DataFrame:
+    """(year, month, day, date, page_title, daily_views) for lines known to belong
+    to one day: the date parts are the arguments, not read from paths."""
+    import datetime as dt
+
+    from pagetide.functions.parsing import parse_views
+    from pagetide.operators.selection import is_kept
+    return (lines.where(is_kept(domains, prefixes)).withColumn("views", parse_views("count_views"))
+            .groupBy("page_title").agg(F.sum("views").alias("daily_views"))
+            .select(F.lit(year).alias("year"), F.lit(month).alias("month"), F.lit(day).alias("day"),
+                    F.lit(dt.date(year, month, day)).alias("date"), "page_title", "daily_views"))

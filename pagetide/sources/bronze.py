@@ -46,3 +46,14 @@ def read_bronze(spark: SparkSession, root: str, *, year: int | None = None, mont
     return lines.select(
         relative.alias("file_path"), "domain_code", "page_title", "count_views", "response_size",
         F.col("_metadata.file_modification_time").alias("landed_at"))
+
+
+def read_bronze_files(spark: SparkSession, paths: str | list[str], *, quote: str = "") -> DataFrame:
+    """Dump files from any paths or globs (for folders that do not encode the date,
+    such as ``dayDD/*.gz``).  ``file_path`` is the full file path, so callers give
+    the date themselves (see ``operators.rollup.day_totals_for``)."""
+    lines = (spark.read.schema(BRONZE_SCHEMA).option("sep", " ").option("quote", quote).option("escape", "")
+             .csv(paths))
+    return lines.select(F.col("_metadata.file_path").alias("file_path"), "domain_code", "page_title",
+                        "count_views", "response_size",
+                        F.col("_metadata.file_modification_time").alias("landed_at"))

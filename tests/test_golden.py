@@ -136,3 +136,17 @@ def test_silver_month_writes_one_file_per_day_and_gold_one_file(spark, tmp_path,
     again = gold.gold_growth(spark, small_dir, gold_path=str(tmp_path / "gold"))
     assert again.count() == first
     assert len([f for f in (tmp_path / "gold").iterdir() if f.name.endswith(".parquet")]) == 1
+
+
+def test_day_folder_without_date_directories(spark, tmp_path):
+    import gzip as gz
+    from pagetide.operators.rollup import day_totals_for
+    from pagetide.sources.bronze import read_bronze_files
+    folder = tmp_path / "local_bronze" / "day02"
+    folder.mkdir(parents=True)
+    with gz.open(folder / "pageviews-20260302-000000.gz", "wt") as fh:
+        fh.write("\n".join(GOLDEN_FILES["day=02/pageviews-20260302-000000.gz"]) + "\n")
+    rows = day_totals_for(read_bronze_files(spark, str(folder / "*.gz")), 2026, 3, 2).collect()
+    assert sorted((r.page_title, r.daily_views) for r in rows) == [("Alpha", 1000), ("Beta", 5000),
+                                                                    ("Gamma", 750), ("New", 1000)]
+    assert {(r.year, r.month, r.day, str(r.date)) for r in rows} == {(2026, 3, 2, "2026-03-02")}
