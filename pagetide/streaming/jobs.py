@@ -20,6 +20,7 @@ import json
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from pagetide.functions.parsing import date_from_path, file_hour
@@ -100,6 +101,64 @@ def _run(stream: DataFrame, process, checkpoint: str, trigger_once: bool) -> Str
     return writer.start()
 
 
+# -- partial sums and their compaction ------------------------------------------------------------
+
+def _batch_ids(spark: SparkSession, root: str) -> list[int]:
+    names = store.FileSystem(spark).list_names(root)
+    return sorted(int(n[6:]) for n in names if n.startswith("batch=") and n[6:].isdigit())
+
+
+def _read_batches(spark: SparkSession, root: str) -> DataFrame | None:
+    if not _batch_ids(spark, root):
+        return None
+    try:
+        return spark.read.option("basePath", root).parquet(root)
+    except AnalysisException:  # batch folders exist but hold no rows yet
+        return None
+
+
+def read_partials(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """Every partial sum written so far: the latest compacted generation plus the
+    batches after it (a filter on the ``batch`` partition column)."""
+    pointer = store.FileSystem(spark).read_text(f"{out_dir}/_compacted/CURRENT")
+    batches = _read_batches(spark, f"{out_dir}/partials")
+    if not pointer:
+        return batches.drop("batch") if batches is not None else None
+    state = json.loads(pointer)
+    base = spark.read.parquet(state["path"])
+    if batches is None:
+        return base
+    return base.unionByName(batches.where(F.col("batch") > state["through"]).drop("batch"))
+
+
+def compact_partials(spark: SparkSession, out_dir: str, keys: list[str], values: list[str]) -> None:
+    """Sum every partial up to the latest written batch into one generation and
+    point readers at it.
+
+    The pointer file is replaced atomically, so a reader sees either the old or
+    the new generation, never both; batches written later are read on top of it.
+    A batch replayed after a restart rewrites the same rows, which the pointer
+    already covers.  Superseded partial folders are left in place.
+    """
+    root = f"{out_dir}/partials"
+    ids = _batch_ids(spark, root)
+    fs = store.FileSystem(spark)
+    previous = fs.read_text(f"{out_dir}/_compacted/CURRENT")
+    state = json.loads(previous) if previous else None
+    done = state["through"] if state else -1
+    if not ids or ids[-1] <= done:
+        return
+    through = ids[-1]
+    batches = _read_batches(spark, root)
+    rows = batches.where((F.col("batch") > done) & (F.col("batch") <= through)).drop("batch")
+    if state:
+        rows = spark.read.parquet(state["path"]).unionByName(rows)
+    summed = rows.groupBy(*keys).agg(*(F.sum(v).alias(v) for v in values))
+    path = f"{out_dir}/_compacted/through={through}"
+    store.publish(spark, summed, path)
+    fs.write_text(f"{out_dir}/_compacted/CURRENT", json.dumps({"through": through, "path": path}))
+
+
 # -- daily totals -------------------------------------------------------------------------------
 
 def start_daily_totals(spark: SparkSession, lines: DataFrame, out_dir: str, *,
@@ -119,10 +178,14 @@ def start_daily_totals(spark: SparkSession, lines: DataFrame, out_dir: str, *,
 
 def read_daily_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     """(date, page_title, daily_views) as of the last completed batch."""
-    if not store.FileSystem(spark).exists(f"{out_dir}/partials"):
+    partials = read_partials(spark, out_dir)
+    if partials is None:
         return spark.createDataFrame([], "date date, page_title string, daily_views bigint")
-    return (spark.read.option("basePath", f"{out_dir}/partials").parquet(f"{out_dir}/partials")
-            .groupBy("date", "page_title").agg(F.sum("daily_views").alias("daily_views")))
+    return partials.groupBy("date", "page_title").agg(F.sum("daily_views").alias("daily_views"))
+
+
+def compact_daily_totals(spark: SparkSession, out_dir: str) -> None:
+    compact_partials(spark, out_dir, ["date", "page_title"], ["daily_views"])
 
 
 # -- hourly top articles with a lateness cut ------------------------------------------------------
@@ -151,12 +214,16 @@ def start_hourly_totals(spark: SparkSession, lines: DataFrame, out_dir: str, *,
     return _run(lines, process, f"{out_dir}/_checkpoint", trigger_once)
 
 
+def compact_hourly_totals(spark: SparkSession, out_dir: str) -> None:
+    compact_partials(spark, out_dir, ["hour", "page_title", "date"], ["views"])
+
+
 def read_hourly_top(spark: SparkSession, out_dir: str, n: int = 10) -> DataFrame:
     """(hour, position, page_title, views): the ``n`` busiest titles of each hour."""
-    if not store.FileSystem(spark).exists(f"{out_dir}/partials"):
+    partials = read_partials(spark, out_dir)
+    if partials is None:
         return spark.createDataFrame([], "hour timestamp, position int, page_title string, views bigint")
-    hourly = (spark.read.option("basePath", f"{out_dir}/partials").parquet(f"{out_dir}/partials")
-              .groupBy("hour", "page_title").agg(F.sum("views").alias("views")))
+    hourly = partials.groupBy("hour", "page_title").agg(F.sum("views").alias("views"))
     w = Window.partitionBy("hour").orderBy(F.col("views").desc_nulls_last(), F.col("page_title").asc())
     return (hourly.withColumn("position", F.row_number().over(w)).where(F.col("position") <= n)
             .select("hour", "position", "page_title", "views"))
@@ -211,10 +278,9 @@ def _close_dates(spark: SparkSession, out_dir: str, batch_id: int, after: str |
     title's last closed total, append the top ``k`` alerts and advance the state."""
     if through is None or (after is not None and through <= after):
         return
-    fs = store.FileSystem(spark)
-    if not fs.exists(f"{out_dir}/partials"):
+    partials = read_partials(spark, out_dir)
+    if partials is None:
         return
-    partials = spark.read.option("basePath", f"{out_dir}/partials").parquet(f"{out_dir}/partials")
     cond = F.col("date") <= F.lit(through).cast("date")
     if after is not None:
         cond = cond & (F.col("date") > F.lit(after).cast("date"))
@@ -256,14 +322,18 @@ def close_open_dates(spark: SparkSession, out_dir: str, *, k: int = 10, threshol
     """At the end of the stream, close every date still open."""
     state = _BatchState(spark, f"{out_dir}/_watermark")
     last = state.before(1 << 62)
-    if not store.FileSystem(spark).exists(f"{out_dir}/partials"):
+    partials = read_partials(spark, out_dir)
+    if partials is None:
         return
-    partials = spark.read.option("basePath", f"{out_dir}/partials").parquet(f"{out_dir}/partials")
     top = partials.agg(F.max("date")).collect()[0][0]
     if top is not None:
         _close_dates(spark, out_dir, _FINAL_BATCH, last.get("closed_through"), top.isoformat(), k, threshold)
 
 
+def compact_spike_partials(spark: SparkSession, out_dir: str) -> None:
+    compact_partials(spark, out_dir, ["date", "page_title"], ["daily_views"])
+
+
 def read_spike_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
     if not store.FileSystem(spark).exists(f"{out_dir}/alerts"):
         return spark.createDataFrame([], "date date, position int, page_title string, daily_views bigint, "

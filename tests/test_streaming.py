@@ -166,3 +166,27 @@ def test_daily_totals_stream_counts_every_line_once(spark, tmp_path):
                 want[key] = want.get(key, 0) + int(l[3])
     got = {(r.date, r.page_title): r.daily_views for r in jobs.read_daily_totals(spark, out).collect()}
     assert got == want
+
+
+def test_compaction_keeps_totals_across_later_batches(spark, tmp_path):
+    landings = _landings(seed=4)
+    half = len(landings) // 2
+    _write(str(tmp_path / "in"), landings[:half])
+    out = str(tmp_path / "out")
+
+    def run():
+        jobs.start_hourly_totals(spark, landed_lines_stream(spark, str(tmp_path / "in"), files_per_trigger=25),
+                                 out).awaitTermination()
+
+    run()
+    before = _rows(jobs.read_hourly_top(spark, out, n=10))
+    jobs.compact_hourly_totals(spark, out)
+    assert _rows(jobs.read_hourly_top(spark, out, n=10)) == before
+    more = str(tmp_path / "more")
+    _write(more, landings)
+    for name in sorted(os.listdir(more))[half:]:
+        os.rename(os.path.join(more, name), str(tmp_path / "in" / name))
+    run()
+    jobs.compact_hourly_totals(spark, out)
+    run()
+    assert _rows(jobs.read_hourly_top(spark, out, n=10)) == sorted(_expected_hourly(landings))
