@@ -114,18 +114,21 @@ def silver_late_files(spark: SparkSession, data_dir: str, t1: dt.datetime | None
     return store.read_silver(spark, silver_root).select(*TOTALS)
 
 
-def _score_day(today: DataFrame, state: DataFrame | None) -> DataFrame:
+# A day with more rows than this is ranked across many tasks instead of one.
+SPLIT_DAY_ROWS = 2_000_000
+
+
+def _score_day(today: DataFrame, state: DataFrame | None, split: bool) -> DataFrame:
     if state is None:
         joined = today.withColumn("prev_day_views", F.lit(None).cast("long"))
     else:
         joined = today.join(state.select("page_title", F.col("last_views").alias("prev_day_views")),
                             "page_title", "left")
-    # One date per step: split-safe ranks spread the day over many tasks.
     scored = joined.withColumns({"abs_change": abs_change(), "trend_score": trend_score()})
     return with_daily_ranks(
         scored, {"rank_volume": [F.col("daily_views").desc_nulls_last(), F.col("page_title").asc()],
                  "rank_trending": [score_key().desc_nulls_last(), F.col("page_title").asc()]},
-        split_days=True).select(*GOLD_COLUMNS)
+        split_days=split).select(*GOLD_COLUMNS)
 
 
 def _carry_state(today: DataFrame, state: DataFrame | None) -> DataFrame:
@@ -140,7 +143,7 @@ def _carry_state(today: DataFrame, state: DataFrame | None) -> DataFrame:
 
 
 def advance_gold_by_day(spark: SparkSession, silver_root: str, root: str, *,
-                        stop_after: int | None = None) -> DataFrame:
+                        stop_after: int | None = None, split_rows: int = SPLIT_DAY_ROWS) -> DataFrame:
     """Advance a trend-scored gold table one date at a time over the silver store
     at ``silver_root``.
 
@@ -164,7 +167,10 @@ def advance_gold_by_day(spark: SparkSession, silver_root: str, root: str, *,
             raise StopRequested(f"stopped after {n} days")
         today = (silver.where((F.col("year") == d.year) & (F.col("month") == d.month) & (F.col("day") == d.day))
                  .select("date", "page_title", "daily_views"))
-        store.replace_day(spark, _score_day(today, state), gold_root, d.year, d.month, d.day, GOLD_COLUMNS)
+        # One date per step: a large day is ranked across many tasks (the count
+        # reads Parquet footers of one day's directory).
+        split = today.count() > split_rows
+        store.replace_day(spark, _score_day(today, state, split), gold_root, d.year, d.month, d.day, GOLD_COLUMNS)
         state = store.publish(spark, _carry_state(today, state), f"{root}/state/{d.isoformat()}")
         fs.write_text(f"{progress}/{d.isoformat()}", "complete")
     if not fs.exists(gold_root):

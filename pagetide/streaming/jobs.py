@@ -205,7 +205,7 @@ def start_hourly_totals(spark: SparkSession, lines: DataFrame, out_dir: str, *,
                                  | (F.unix_micros("hour") >= F.col("bound_us") - lateness_us))
         partial = (english_articles(accepted.drop("bound_us")).groupBy("hour", "page_title")
                    .agg(F.sum("views").alias("views"))
-                   .withColumn("date", F.to_date(F.col("hour"))))
+                   .withColumn("date", F.date_from_unix_date(F.floor(F.unix_seconds("hour") / 86400).cast("int"))))
         batch_max = lines_h.agg(F.max(F.unix_micros("hour"))).collect()[0][0]
         _publish_batch(spark, partial, f"{out_dir}/partials", batch_id, "date")
         new_max = max(v for v in (prev_max, batch_max) if v is not None) if (prev_max or batch_max) else None

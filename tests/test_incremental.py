@@ -63,7 +63,7 @@ def test_gold_by_day_with_stops_equals_gold_score(spark, small_dir, tmp_path):
     root = str(tmp_path / "g")
     incremental.build_days_resumable(spark, lines, root + "/silver")
     with pytest.raises(incremental.StopRequested):
-        incremental.advance_gold_by_day(spark, root + "/silver", root, stop_after=4)
+        incremental.advance_gold_by_day(spark, root + "/silver", root, stop_after=4, split_rows=0)
     got = incremental.advance_gold_by_day(spark, root + "/silver", root)
     expected = score_gold(daily_totals(lines))
     assert _rows(got, GOLD) == _rows(expected, GOLD)
