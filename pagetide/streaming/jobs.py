@@ -50,14 +50,6 @@ class _BatchState:
         self.fs.write_text(f"{self.root}/{batch_id}.json", json.dumps(state))
 
 
-def _micros(ts) -> int | None:
-    if ts is None:
-        return None
-    if ts.tzinfo is None:
-        ts = ts.replace(tzinfo=dt.timezone.utc)
-    return int(ts.timestamp() * 1_000_000)
-
-
 def _with_arrival_bound(lines: DataFrame, prev_max_us: int | None, *, inclusive: bool) -> DataFrame:
     """Adds ``bound_us``: the largest file hour (epoch microseconds) among lines that
     arrived strictly earlier (``inclusive=False``) or up to and including the line's
