@@ -80,10 +80,13 @@ def heavy_hitters(weighted: DataFrame, share: float, counters: int = 10_000) ->
     positive = weighted.where(F.col("weight") > 0).select("page_title", "weight")
     ship_package_code()
     summaries = positive.mapInPandas(_misra_gries(counters), _SUMMARY_SCHEMA)
-    totals = weighted.agg(F.sum("weight").alias("total"),
-                          F.sum(F.when(F.col("weight") > 0, F.col("weight"))).alias("positive"))
-    total = totals.select("total").scalar()
-    slack = totals.select(F.col("positive") / (counters + 1)).scalar()
+    # Both figures come from one global aggregate: a single scan, one row back.
+    figures = weighted.agg(F.sum("weight").alias("total"),
+                           F.sum(F.when(F.col("weight") > 0, F.col("weight"))).alias("positive")).first()
+    if figures.total is None or figures.total <= 0:
+        return weighted.sparkSession.createDataFrame([], "page_title string, views bigint")
+    total = F.lit(figures.total)
+    slack = F.lit(figures.positive / (counters + 1))
     candidates = (summaries.groupBy("page_title").agg(F.sum("weight").alias("estimate"))
                   .where(F.col("estimate") >= total * share - slack).select("page_title"))
     exact = (weighted.join(F.broadcast(candidates), "page_title", "left_semi")
