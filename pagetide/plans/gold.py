@@ -14,7 +14,7 @@ from pagetide import settings
 from pagetide.operators.rollup import DAILY_TOTALS_SQL, daily_totals, merge_repeated_days, with_date_parts
 from pagetide.operators.selection import LINES_SQL
 from pagetide.operators.trends import growth_gold, score_gold
-from pagetide.plans.silver import month_totals
+from pagetide.plans.silver import month_totals, read_silver_month
 from pagetide.sources import store, tables
 
 GROWTH_COLUMNS = ("year", "month", "day", "page_title", "daily_views", "date", "prev_day_views",
@@ -75,8 +75,7 @@ def bronze_to_gold_month(spark: SparkSession, data_dir: str, year: int = setting
     silver_root, gold_path = f"{root}/silver", f"{root}/gold"
     store.replace_month(spark, month_totals(tables.dump_lines(spark, data_dir), year, month),
                         silver_root, year, month)
-    silver = store.read_silver(spark, silver_root).where((F.col("year") == year) & (F.col("month") == month))
-    daily = silver.select("date", "page_title", "daily_views")
+    daily = read_silver_month(spark, silver_root, year, month)
     return store.publish(spark, growth_table(daily, threshold=threshold, top_k=top_k), gold_path,
                          single_file=True)
 

@@ -158,14 +158,12 @@ def advance_gold_by_day(spark: SparkSession, silver_root: str, root: str, *,
     progress, gold_root = f"{root}/_progress", f"{root}/gold"
     done = sorted(_completed(fs, progress))
     state = spark.read.parquet(f"{root}/state/{done[-1]}") if done else None
-    silver = store.read_silver(spark, silver_root)
-    days = [dt.date(r.year, r.month, r.day)
-            for r in silver.select("year", "month", "day").distinct().collect()]
+    days = [dt.date(y, m, d) for y, m, d in store.list_days(spark, silver_root)]
     pending = [d for d in sorted(days) if not done or d.isoformat() > done[-1]]
     for n, d in enumerate(pending):
         if stop_after is not None and n >= stop_after:
             raise StopRequested(f"stopped after {n} days")
-        today = (silver.where((F.col("year") == d.year) & (F.col("month") == d.month) & (F.col("day") == d.day))
+        today = (store.read_silver(spark, silver_root, year=d.year, month=d.month, day=d.day)
                  .select("date", "page_title", "daily_views"))
         # One date per step: a large day is ranked across many tasks (the count
         # reads Parquet footers of one day's directory).

@@ -42,9 +42,7 @@ def read_silver_month(spark: SparkSession, silver_root: str, year: int, month: i
     fs = store.FileSystem(spark)
     if not fs.exists(f"{silver_root}/year={year:04d}/month={month:02d}"):
         return spark.createDataFrame([], "date date, page_title string, daily_views bigint")
-    return (store.read_silver(spark, silver_root)
-            .where((F.col("year") == year) & (F.col("month") == month))
-            .select(*SILVER_OUTPUT))
+    return store.read_silver(spark, silver_root, year=year, month=month).select(*SILVER_OUTPUT)
 
 
 def silver_month(spark: SparkSession, data_dir: str, year: int = settings.DEFAULT_YEAR,
@@ -84,8 +82,10 @@ def silver_day(spark: SparkSession, data_dir: str, year: int = settings.DEFAULT_
     store.FileSystem(spark).write_text(
         f"{silver_root}/_counts/{year:04d}-{month:02d}-{day:02d}.txt",
         "\n".join(f"{k}={v}" for k, v in counts.items()))
-    rows = store.read_silver(spark, silver_root).where(
-        (F.col("year") == year) & (F.col("month") == month) & (F.col("day") == day))
+    if not store.FileSystem(spark).exists(f"{silver_root}/{store.day_dir(year, month, day)}"):
+        return spark.createDataFrame([], "year int, month int, day int, date date, page_title string, "
+                                         "daily_views bigint")
+    rows = store.read_silver(spark, silver_root, year=year, month=month, day=day)
     return rows.select("year", "month", "day", "date", "page_title", "daily_views")
 
 

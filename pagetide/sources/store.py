@@ -179,21 +179,38 @@ def write_days(spark: SparkSession, daily: DataFrame, root: str,
     calendar, so listing them on the driver is cheap.
     """
     staging = stage_days(spark, daily, root, columns)
+    for y, m, d in list_days(spark, staging):
+        rel = day_dir(y, m, d)
+        swap_in(spark, f"{staging}/{rel}", f"{root}/{rel}")
+
+
+def list_days(spark: SparkSession, root: str) -> list[tuple[int, int, int]]:
+    """(year, month, day) of every ``year=/month=/day=`` directory under ``root``,
+    from directory listings only (bounded by the calendar, no data read)."""
     fs = FileSystem(spark)
-    for y in fs.list_names(staging):
+    out = []
+    for y in fs.list_names(root):
         if not y.startswith("year="):
             continue
-        for m in fs.list_names(f"{staging}/{y}"):
+        for m in fs.list_names(f"{root}/{y}"):
             if not m.startswith("month="):
                 continue
-            for d in fs.list_names(f"{staging}/{y}/{m}"):
+            for d in fs.list_names(f"{root}/{y}/{m}"):
                 if d.startswith("day="):
-                    swap_in(spark, f"{staging}/{y}/{m}/{d}", f"{root}/{y}/{m}/{d}")
+                    out.append((int(y[5:]), int(m[6:]), int(d[4:])))
+    return sorted(out)
 
 
-def read_silver(spark: SparkSession, root: str) -> DataFrame:
-    """The silver store with ``year``, ``month`` and ``day`` as integer partition columns."""
-    return spark.read.option("basePath", root).parquet(root)
+def read_silver(spark: SparkSession, root: str, *, year: int | None = None, month: int | None = None,
+                day: int | None = None) -> DataFrame:
+    """The silver store with ``year``, ``month`` and ``day`` as integer partition columns.
+
+    Given a year and month (and day), only that folder is listed and read.
+    """
+    path = root
+    if year is not None and month is not None:
+        path = f"{root}/year={year:04d}/month={month:02d}" + (f"/day={day:02d}" if day is not None else "")
+    return spark.read.option("basePath", root).parquet(path)
 
 
 def publish(spark: SparkSession, df: DataFrame, target: str, *, single_file: bool = False) -> DataFrame:
