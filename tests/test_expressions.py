@@ -110,3 +110,13 @@ def test_resolve_link_matches_urljoin_for_relative_paths(spark, segments, rooted
     got = spark.createDataFrame([(href,)], "href string").select(
         resolve_link(F.col("href"), F.lit(BASE))).first()[0]
     assert got == urllib.parse.urljoin(BASE, href)
+
+
+@hsettings(max_examples=30, deadline=None)
+@given(st.lists(st.one_of(st.floats(min_value=-5e9, max_value=5e9, allow_nan=False),
+                          st.integers(min_value=-3_000_000, max_value=3_000_000).map(lambda i: i / 2)),
+                min_size=1, max_size=40))
+def test_compact_labels_match_python_on_random_values(spark, values):
+    df = spark.createDataFrame([(float(v),) for v in values], "v double")
+    got = [r[0] for r in df.select(compact_number(F.col("v"))).collect()]
+    assert got == [_python_compact(float(v)) for v in values]
