@@ -213,13 +213,18 @@ def read_silver(spark: SparkSession, root: str, *, year: int | None = None, mont
     return spark.read.option("basePath", root).parquet(path)
 
 
-def publish(spark: SparkSession, df: DataFrame, target: str, *, single_file: bool = False) -> DataFrame:
+def publish(spark: SparkSession, df: DataFrame, target: str, *, single_file: bool = False,
+            partition_by: str | None = None) -> DataFrame:
     """Write ``df`` as the new content of ``target``, replacing earlier output, and
-    return a DataFrame reading it back (which also cuts the lineage)."""
+    return a DataFrame reading it back (which also cuts the lineage).  With
+    ``partition_by`` the output is laid out in ``column=value`` folders."""
     parent, name = target.rstrip("/").rsplit("/", 1)
     staging = f"{parent}/_staging/{name}-{uuid.uuid4().hex[:12]}"
     out = df.repartition(1) if single_file else df
-    out.write.mode("errorifexists").parquet(staging)
+    writer = out.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(staging)
     fs = FileSystem(spark)
     if fs.exists(target):
         fs.rename(target, f"{parent}/_replaced/{name}.{uuid.uuid4().hex[:12]}")

@@ -118,6 +118,8 @@ def read_partials(spark: SparkSession, out_dir: str) -> DataFrame | None:
         return batches.drop("batch") if batches is not None else None
     state = json.loads(pointer)
     base = spark.read.parquet(state["path"])
+    if batches is not None:
+        base = base.select(*batches.drop("batch").columns)
     if batches is None:
         return base
     return base.unionByName(batches.where(F.col("batch") > state["through"]).drop("batch"))
@@ -147,7 +149,7 @@ def compact_partials(spark: SparkSession, out_dir: str, keys: list[str], values:
         rows = spark.read.parquet(state["path"]).unionByName(rows)
     summed = rows.groupBy(*keys).agg(*(F.sum(v).alias(v) for v in values))
     path = f"{out_dir}/_compacted/through={through}"
-    store.publish(spark, summed, path)
+    store.publish(spark, summed, path, partition_by="date" if "date" in keys else None)
     fs.write_text(f"{out_dir}/_compacted/CURRENT", json.dumps({"through": through, "path": path}))
 
 

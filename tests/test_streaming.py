@@ -190,3 +190,26 @@ def test_compaction_keeps_totals_across_later_batches(spark, tmp_path):
     jobs.compact_hourly_totals(spark, out)
     run()
     assert _rows(jobs.read_hourly_top(spark, out, n=10)) == sorted(_expected_hourly(landings))
+
+
+def test_spike_alerts_with_compaction_midway(spark, tmp_path):
+    landings = _landings(seed=8)
+    half = len(landings) // 2
+    _write(str(tmp_path / "in"), landings[:half])
+    out = str(tmp_path / "out")
+
+    def run():
+        jobs.start_spike_alerts(spark, landed_lines_stream(spark, str(tmp_path / "in"), files_per_trigger=30),
+                                out, k=3).awaitTermination()
+
+    run()
+    jobs.compact_spike_partials(spark, out)
+    more = str(tmp_path / "more")
+    _write(more, landings)
+    for name in sorted(os.listdir(more))[half:]:
+        os.rename(os.path.join(more, name), str(tmp_path / "in" / name))
+    run()
+    jobs.close_open_dates(spark, out, k=3)
+    got = _rows(jobs.read_spike_alerts(spark, out))
+    want = sorted(_expected_alerts(landings, k=3))
+    assert [g[:5] for g in got] == [w[:5] for w in want]
