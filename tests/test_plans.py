@@ -36,8 +36,7 @@ def test_core_jobs_have_no_python_evaluation(spark, small_dir, capsys, build):
           "serving": lambda: normalize_serving(tables.report_feed(spark, small_dir))}[build]()
     plan = _plan(df, capsys, "simple")
     assert not [n for n in PYTHON_NODES if n in plan]
-    # Operators fused by whole-stage code generation are marked *(n) in the plan.
-    assert "*(" in plan
+    assert "WholeStageCodegen subtrees" in _plan(df, capsys, "codegen")
 
 
 def test_stored_totals_merge_and_lag_share_a_shuffle(spark, small_dir, capsys):
