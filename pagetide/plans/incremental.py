@@ -63,7 +63,7 @@ def build_days_resumable(spark: SparkSession, lines: DataFrame, silver_root: str
             if stop_after is not None and n >= stop_after:
                 raise StopRequested(f"stopped after {n} days")
             rel = store.day_dir(d.year, d.month, d.day)
-            store.swap_in(spark, f"{staging}/{rel}", f"{silver_root}/{rel}")
+            store.swap_in(spark, silver_root, rel, f"{staging}/{rel}")
             fs.write_text(f"{progress}/{d.isoformat()}", "complete")
     return store.read_silver(spark, silver_root).select(*TOTALS)
 

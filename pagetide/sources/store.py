@@ -108,25 +108,17 @@ class FileSystem:
         return "\n".join(lines)
 
 
-def swap_in(spark: SparkSession, staged: str | None, target: str) -> None:
-    """Make ``staged`` visible at ``target``; an existing ``target`` is moved aside
-    into ``_replaced`` next to the table root.  ``staged`` None just retires ``target``."""
+def swap_in(spark: SparkSession, root: str, rel: str, staged: str | None) -> None:
+    """Make ``staged`` visible at ``root/rel``; an existing ``root/rel`` is first moved
+    to ``root/_replaced/<id>/rel``.  ``staged`` None just retires ``root/rel``."""
     fs = FileSystem(spark)
-    root, rel = _split_partition_path(target)
+    target = f"{root}/{rel}"
     if fs.exists(target):
         fs.rename(target, f"{root}/_replaced/{uuid.uuid4().hex[:12]}/{rel}")
     if staged is not None and fs.exists(staged):
         fs.rename(staged, target)
 
 
-def _split_partition_path(path: str) -> tuple[str, str]:
-    parts = path.rstrip("/").split("/")
-    for i, part in enumerate(parts):
-        if "=" in part:
-            return "/".join(parts[:i]), "/".join(parts[i:])
-    return "/".join(parts[:-1]), parts[-1]
-
-
 def with_partition_columns(daily: DataFrame) -> DataFrame:
     """Adds zero-padded text year, month and day columns from ``date``."""
     return daily.withColumns({
@@ -154,7 +146,7 @@ def replace_month(spark: SparkSession, daily: DataFrame, root: str, year: int, m
     """
     staging = stage_days(spark, daily, root)
     rel = f"year={year:04d}/month={month:02d}"
-    swap_in(spark, f"{staging}/{rel}", f"{root}/{rel}")
+    swap_in(spark, root, rel, f"{staging}/{rel}")
 
 
 def day_dir(year: int, month: int, day: int) -> str:
@@ -166,7 +158,7 @@ def replace_day(spark: SparkSession, daily: DataFrame, root: str, year: int, mon
     """Replace one day of a day-partitioned store; every other day is untouched."""
     staging = stage_days(spark, daily, root, columns)
     rel = f"year={year:04d}/month={month:02d}/day={day:02d}"
-    swap_in(spark, f"{staging}/{rel}", f"{root}/{rel}")
+    swap_in(spark, root, rel, f"{staging}/{rel}")
 
 
 def write_days(spark: SparkSession, daily: DataFrame, root: str,
@@ -181,7 +173,7 @@ def write_days(spark: SparkSession, daily: DataFrame, root: str,
     staging = stage_days(spark, daily, root, columns)
     for y, m, d in list_days(spark, staging):
         rel = day_dir(y, m, d)
-        swap_in(spark, f"{staging}/{rel}", f"{root}/{rel}")
+        swap_in(spark, root, rel, f"{staging}/{rel}")
 
 
 def list_days(spark: SparkSession, root: str) -> list[tuple[int, int, int]]:

@@ -69,10 +69,9 @@ def _with_arrival_bound(lines: DataFrame, prev_max_us: int | None, *, inclusive:
 
 def _publish_batch(spark: SparkSession, df: DataFrame, root: str, batch_id: int, partition_by: str) -> None:
     """Write this batch's rows under ``root/batch=<id>``, replacing an earlier attempt."""
-    target = f"{root}/batch={batch_id}"
     staging = f"{root}/_staging/batch={batch_id}-{dt.datetime.now(dt.timezone.utc).strftime('%H%M%S%f')}"
     df.write.mode("errorifexists").partitionBy(partition_by).parquet(staging)
-    store.swap_in(spark, staging, target)
+    store.swap_in(spark, root, f"batch={batch_id}", staging)
 
 
 def _cached(process):
