@@ -150,3 +150,18 @@ def test_day_folder_without_date_directories(spark, tmp_path):
     assert sorted((r.page_title, r.daily_views) for r in rows) == [("Alpha", 1000), ("Beta", 5000),
                                                                     ("Gamma", 750), ("New", 1000)]
     assert {(r.year, r.month, r.day, str(r.date)) for r in rows} == {(2026, 3, 2, "2026-03-02")}
+
+
+def test_silver_day_records_stage_counts_while_writing(spark, tmp_path, small_dir):
+    from pagetide.operators.selection import day_lines
+    from pagetide.plans import silver
+    from pagetide.sources import tables
+    root = str(tmp_path / "silver")
+    rows = silver.silver_day(spark, small_dir, 2026, 3, 2, silver_root=root)
+    lines = day_lines(tables.dump_lines(spark, small_dir), 2026, 3, 2)
+    want = stage_counts(lines).first()
+    text = (tmp_path / "silver" / "_counts" / "2026-03-02.txt").read_text()
+    counts = dict(line.split("=") for line in text.splitlines())
+    assert (int(counts["raw_lines"]), int(counts["kept_lines"]), int(counts["silver_rows"])) == \
+        (want.raw_lines, want.kept_lines, want.silver_rows)
+    assert rows.count() == want.silver_rows
