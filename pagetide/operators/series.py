@@ -65,3 +65,13 @@ def traffic_shapes(daily: DataFrame, *, min_days: int = 7, spike_ratio: float =
              .otherwise(F.lit("steady")))
     return stats.select("page_title", "days", "first_date", "last_date", "mean_views", "max_views",
                         peak_ratio.alias("peak_ratio"), trend.alias("trend"), shape.alias("shape"))
+
+
+def first_appearances(daily: DataFrame) -> DataFrame:
+    """(date, page_title, daily_views): each title on its first day with a row.
+
+    One aggregate per title, ``min(struct(date, views))``, with a map-side partial
+    step: no join and no window.
+    """
+    first = daily.groupBy("page_title").agg(F.min(F.struct("date", "daily_views")).alias("f"))
+    return first.select(F.col("f.date").alias("date"), "page_title", F.col("f.daily_views").alias("daily_views"))

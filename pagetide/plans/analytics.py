@@ -87,3 +87,14 @@ SELECT page_title, days, first_date, last_date, mean_views, max_views, peak_rati
             WHEN trend <= -0.03 THEN 'decaying' ELSE 'steady' END AS shape
 FROM f
 """
+
+
+def new_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles whose first kept line falls on each day, with their first-day views."""
+    return series.first_appearances(all_daily_totals(spark, data_dir))
+
+
+FIRST_APPEARANCES_SQL = f"""
+SELECT date, page_title, daily_views FROM ({DAILY_TOTALS_SQL}) AS d
+QUALIFY row_number() OVER (PARTITION BY page_title ORDER BY date) = 1
+"""

@@ -64,6 +64,7 @@ CASES = [
     (dashboard.compact_labels, dashboard.COMPACT_LABELS_SQL),
     (dashboard.kpi_summary, dashboard.KPI_SUMMARY_SQL),
     (analytics.title_clusters, analytics.TITLE_SHAPES_SQL),
+    (analytics.new_articles, analytics.FIRST_APPEARANCES_SQL),
 ]
 
 
