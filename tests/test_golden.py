@@ -165,3 +165,23 @@ def test_silver_day_records_stage_counts_while_writing(spark, tmp_path, small_di
     assert (int(counts["raw_lines"]), int(counts["kept_lines"]), int(counts["silver_rows"])) == \
         (want.raw_lines, want.kept_lines, want.silver_rows)
     assert rows.count() == want.silver_rows
+
+
+def test_range_report_writes_every_report(spark, tmp_path, small_dir):
+    import json
+
+    from pagetide.plans import dashboard
+    out = str(tmp_path / "reports")
+    rows = dashboard.range_report(spark, small_dir, n=5, out_dir=out).collect()
+    by_report = {}
+    for r in rows:
+        by_report.setdefault(r.report, []).append(json.loads(r.row))
+    assert set(by_report) == {"kpi_summary", "daily_traffic", "top_articles", "top_trending", "pareto",
+                              "detail_rows"}
+    assert len(by_report["kpi_summary"]) == 1 and len(by_report["top_articles"]) == 5
+    kpi = by_report["kpi_summary"][0]
+    assert kpi["total_views"] == pytest.approx(sum(d["total_views"] for d in by_report["daily_traffic"]))
+    assert len(by_report["detail_rows"]) == dashboard.normalize_feed(spark, small_dir).count()
+    top = sorted(by_report["top_articles"], key=lambda d: (-d["daily_views"], d["page_title"]))
+    assert [p["page_title"] for p in sorted(by_report["pareto"], key=lambda d: d["position"])] == \
+        [t["page_title"] for t in top]
