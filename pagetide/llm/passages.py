@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pagetide.llm.rolling import Sums, pack, sliding_min, unpack
+from pagetide.llm.rolling import BYTE_SYMBOLS, Sums, pack, sliding_min, unpack
 from pagetide.workers import ship_package_code
 
 CHUNK = 1 << 16
@@ -50,7 +50,8 @@ class Windows:
     Windows have ``size`` symbols, triggers ``gram``.  With ``within`` a window may
     also repeat an earlier one of its own document.
 
-    - ``read(texts)`` gives the symbols of some texts, one after another, and where each ends.
+    - ``read(texts)`` gives the symbols of some texts (bytes or 64-bit hashes), one after
+      another, and where each ends.
     - ``cut(texts, places, crowded)`` yields (grouping hashes, places, texts) for edges:
       equal windows must get equal hashes.  Places marked ``crowded`` have triggers
       with so many contexts that one task shouldn't hold them all.
@@ -77,6 +78,7 @@ def cut_phrases(symbols: np.ndarray, ends: np.ndarray, size: int, gram: int) ->
     low = np.uint64(0xFFFFFFFF)
     for at in range(0, len(symbols) - size + 1, CHUNK):
         part = symbols[at:at + CHUNK + size - 1]
+        part = BYTE_SYMBOLS[part] if part.dtype == np.uint8 else part
         starts = np.flatnonzero(valid[at:at + len(part) - size + 1])
         if not len(starts):
             continue

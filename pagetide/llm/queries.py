@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagetide.llm import language_id
+from pagetide.llm.jaccard_join import link_similar
+from pagetide.llm.mixing import mix_sources
 from pagetide.llm.passage_dedup import remove_repeated_passages
 from pagetide.llm.substring_dedup import remove_repeated_substrings
+from pagetide.llm.token_counts import count_tokens
+from pagetide.sources.store import new_run_dir
+
+TOKEN_LIMIT = 2048
 
 
 def _documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -23,3 +32,28 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without 100-byte strings that start earlier in the corpus."""
     return (remove_repeated_substrings(_documents(spark, data_dir), size=100)
             .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix with source weights 1, 2, 3 takes."""
+    return (mix_sources(_documents(spark, data_dir, "doc_id", "source", "text"), weights=(1, 2, 3), most=3.0)
+            .select("doc_id", "size", "source_size", "target", "taken", "copies"))
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, from a network that never saw the held-out fold."""
+    docs = _documents(spark, data_dir, "doc_id", "text", "lang").withColumn("held_out", language_id.held_out(F.col("doc_id")))
+    network = language_id.fit(docs.filter("not held_out"))
+    return language_id.identify(docs.select("doc_id", "held_out", "text"), network).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents joined by links between texts that share 90% of their three-word shingles."""
+    return link_similar(_documents(spark, data_dir), length=3, percent=90)
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of each document under the word-level vocabulary in $TOKENIZER_DIR, and whether they exceed a context of 2,048."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return (count_tokens(_documents(spark, data_dir), tokenizer, new_run_dir(spark, "token-counts"))
+            .select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit")))

@@ -22,7 +22,7 @@ SUFFIXES_AT_ONCE = 1 << 18
 
 
 def _read(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    return BYTE_SYMBOLS[np.frombuffer(b"".join(texts), np.uint8)], np.cumsum([len(t) for t in texts])
+    return np.frombuffer(b"".join(texts), np.uint8), np.cumsum([len(t) for t in texts])
 
 
 def _cutter(size: int):
