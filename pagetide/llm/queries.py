@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetide.llm import language_id
+from pagetide.llm import language_id, toxicity, warc
+from pagetide.llm.decontaminate import find_leaks
+from pagetide.llm.i_match import compare_with_edits
 from pagetide.llm.jaccard_join import link_similar
 from pagetide.llm.mixing import mix_sources
 from pagetide.llm.passage_dedup import remove_repeated_passages
@@ -57,3 +59,30 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return (count_tokens(_documents(spark, data_dir), tokenizer, new_run_dir(spark, "token-counts"))
             .select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit")))
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, from labels outside the held-out fold."""
+    docs = _documents(spark, data_dir).withColumn("held_out", language_id.held_out(F.col("doc_id")))
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").filter(~language_id.held_out(F.col("doc_id")))
+    model = toxicity.fit(docs.filter("not held_out"), labels)
+    return (toxicity.score(docs, model)
+            .select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted")))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of each document, compared with an edited form of it and with the next document."""
+    return compare_with_edits(_documents(spark, data_dir))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold benchmark items, with the items found."""
+    return find_leaks(_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes all pages to compressed WARC archives and lists the records read back from them."""
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet")
+    folder = new_run_dir(spark, "warc")
+    archives = warc.write_archives(pages, folder, dictionary=warc.train_dictionary(pages))
+    return warc.read_archives(spark, archives, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
