@@ -28,7 +28,7 @@ def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near copies."""
-    groups = link_similar(docs, length=5, percent=90).filter("doc_id = component_id").select("doc_id").distinct()
+    groups = link_similar(docs, length=5, percent=80).filter("doc_id = component_id").select("doc_id").distinct()
     return docs.join(groups, "doc_id", "left_semi").select(*docs.columns)
 
 

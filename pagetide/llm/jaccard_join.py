@@ -6,7 +6,10 @@ segments, enough that two such sets must agree on one of them, or on one of them
 for a single token.  Sets that share a segment's hash are candidates.  Which segments
 also index their one-deletion neighbours is chosen by expected cost.
 
-Equal sets are one node of the graph, so copies cost nothing beyond the first.
+Equal sets are one node of the graph, so copies cost nothing beyond the first.  A counting
+filter first sets aside sets that can't have a partner: those with more tokens that no
+other set has, among a share of the universe, than a similar set could lack.
+
 Segments with several tokens hardly ever agree by chance: what they connect is
 searched together.  Segments with few tokens, or none, often do, and are searched one
 by one, or they would chain unrelated texts.  Each search is exact, and runs by pairs
@@ -32,6 +35,16 @@ SHARED = 0.4  # chance that a token of a set is also in an unrelated candidate
 FALSE_COST = 0.05  # cost of one wrong candidate, in signatures
 FEW = 4  # tokens below which a segment may agree by chance
 BLOCK_DOCS = 2000
+PACKED = "bucket int, data binary, nodes binary"
+
+
+def _by_bucket(hashes: np.ndarray, buckets: int, arrays: tuple[np.ndarray, ...], nodes: bytes) -> pa.RecordBatch:
+    """Rows of PACKED: the arrays' entries that fall in each bucket."""
+    bucket = (hashes % np.uint64(buckets)).astype(np.int32)
+    order = np.argsort(bucket, kind="stable")
+    keys, starts = np.unique(bucket[order], return_index=True)
+    data = [pack(*(a[x] for a in arrays)) for x in np.split(order, starts[1:])] if len(keys) else []
+    return pa.RecordBatch.from_arrays([pa.array(keys, pa.int32()), pa.array(data, pa.binary()), pa.array([nodes] * len(keys), pa.binary())], names=["bucket", "data", "nodes"])
 
 
 def shingles(text: bytes, length: int) -> np.ndarray:
@@ -40,7 +53,8 @@ def shingles(text: bytes, length: int) -> np.ndarray:
     hashes = words(text.lower())[1]
     if not len(hashes):
         return hashes
-    return np.unique(Sums(hashes).grams(min(length, len(hashes))))
+    found = np.sort(Sums(hashes).grams(min(length, len(hashes))))
+    return found[np.concatenate(([True], found[1:] != found[:-1]))]
 
 
 def set_hash(tokens: np.ndarray) -> int:
@@ -124,7 +138,7 @@ def similar_groups(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]
 
 
 def link_similar(docs: DataFrame, *, length: int = 3, percent: int = 90, id_col: str = "doc_id", text_col: str = "text",
-                 bucket_bytes: int = 64 << 20) -> DataFrame:
+                 bucket_bytes: int = 32 << 20) -> DataFrame:
     """The id of every document with n_shingles and component_id, the smallest id that links lead
     to, its own included.
 
@@ -148,32 +162,69 @@ def link_similar(docs: DataFrame, *, length: int = 3, percent: int = 90, id_col:
                                               pa.array([set_hash(s) if len(s) else None for s in sets], pa.int64())], names=["id", "bytes", "n", "node"])
 
     nodes = texts.mapInArrow(describe, "id long, bytes long, n long, node long").checkpoint()
-    ratio = -math.log(percent / 100)
-    by_band = nodes.filter("n > 0").groupBy(F.floor(F.log("n") / ratio + 1e-9).alias("band")).agg(F.count("*").alias("docs"), F.sum("bytes").alias("bytes")).collect()
-    population = {r["band"]: r["docs"] for r in by_band}
-    plan = {g: allocate(g, percent, population.get(g, 0) + population.get(g + 1, 0)) for k in population for g in (k - 1, k)}
-    buckets = max(1, math.ceil(sum(r["bytes"] for r in by_band) / bucket_bytes))
+    total = nodes.agg(F.sum("bytes")).first()[0] or 0
+    buckets = max(1, math.ceil(total / bucket_bytes))
+    share = np.uint64(min(1.0, 1.3 * (1 - percent / 100)) * (1 << 32))
 
-    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Signatures of each distinct set of a batch, packed by bucket."""
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A share of the universe's tokens, with the sets that have them, packed by bucket."""
         for batch in batches:
             for at in range(0, batch.num_rows, 2000):
-                known, found, owners = set(), [], []
+                found = {}
                 for text in batch["text"].slice(at, 2000).to_pylist():
                     tokens = shingles(text or b"", length)
-                    if len(tokens) and (node := set_hash(tokens)) not in known:
-                        known.add(node)
-                        for level in (band(len(tokens), percent) - 1, band(len(tokens), percent)):
-                            found.append(signatures(tokens, level, *plan[level]))
-                            owners.append(np.full(len(found[-1]), node, np.int64))
-                if not found:
-                    continue
-                found, owners = np.concatenate(found), np.concatenate(owners)
-                bucket = ((found >> np.uint64(1)) % np.uint64(buckets)).astype(np.int32)
-                order = np.argsort(bucket, kind="stable")
-                keys, starts = np.unique(bucket[order], return_index=True)
-                yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int32()), pa.array([pack(found[x], owners[x]) for x in np.split(order, starts[1:])], pa.binary())],
-                                                 names=["bucket", "data"])
+                    if len(tokens) and (node := set_hash(tokens)) not in found:
+                        found[node] = tokens[tokens & np.uint64(0xFFFFFFFF) < share]
+                if found:
+                    tokens = np.concatenate(list(found.values()))
+                    owner = np.repeat(np.arange(len(found), dtype=np.uint16), [len(t) for t in found.values()])
+                    yield _by_bucket(tokens >> np.uint64(32), buckets, (tokens, owner), np.array(list(found), np.int64).tobytes())
+
+    def lonely(rows: pa.Table) -> pa.Table:
+        """How many of a bucket's tokens each set has alone."""
+        tokens, nodes = [], []
+        for data, own in zip(rows["data"].to_pylist(), rows["nodes"].to_pylist()):
+            token, owner = unpack(data, np.uint64, np.uint16)
+            tokens.append(token)
+            nodes.append(np.frombuffer(own, np.int64)[owner])
+        tokens, nodes = np.concatenate(tokens), np.concatenate(nodes)
+        order = np.argsort(tokens)
+        tokens, nodes = tokens[order], nodes[order]
+        first = np.flatnonzero(np.concatenate((np.ones(min(1, len(tokens)), bool), tokens[1:] != tokens[:-1])))
+        alone = np.minimum.reduceat(nodes, first) == np.maximum.reduceat(nodes, first) if len(first) else first
+        node, count = np.unique(nodes[first[alone]] if len(first) else nodes, return_counts=True)
+        return pa.table({"node": pa.array(node, pa.int64()), "alone": pa.array(count, pa.int64())})
+
+    alone = (texts.mapInArrow(sample, PACKED).groupBy("bucket").applyInArrow(lonely, "node long, alone long")
+             .groupBy("node").agg(F.sum("alone").alias("alone")))
+    first = nodes.filter("node is not null").groupBy("node").agg(F.min("id").alias("least"), F.max("n").alias("n"))
+    hopeful = first.join(alone, "node", "left").filter(F.coalesce("alone", F.lit(0)) * 100 <= (100 - percent) * F.col("n")).select("node", "least")
+
+    def tokens_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [shingles(t or b"", length) for t in batch["text"].to_pylist()]
+            same = [i for i, (s, n) in enumerate(zip(sets, batch["node"].to_pylist())) if len(s) and set_hash(s) == n]
+            yield pa.RecordBatch.from_arrays([batch["node"].take(pa.array(same, pa.int64())), pa.array([len(sets[i]) for i in same], pa.int64()),
+                                              pa.array([sets[i].tobytes() for i in same], pa.binary())], names=["node", "n", "tokens"])
+
+    sets = (hopeful.join(texts, hopeful["least"].eqNullSafe(texts["id"])).select("node", "text")
+            .mapInArrow(tokens_of, "node long, n long, tokens binary").checkpoint())
+    ratio = -math.log(percent / 100)
+    population = {r[0]: r[1] for r in sets.groupBy(F.floor(F.log("n") / ratio + 1e-9)).count().collect()}
+    plan = {g: allocate(g, percent, population.get(g, 0) + population.get(g + 1, 0)) for k in population for g in (k - 1, k)}
+
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Signatures of the sets, packed by bucket."""
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1000):
+                found, owners = [], []
+                for node, data in zip(batch["node"].slice(at, 1000).to_pylist(), batch["tokens"].slice(at, 1000).to_pylist()):
+                    tokens = np.frombuffer(data, np.uint64)
+                    for level in (band(len(tokens), percent) - 1, band(len(tokens), percent)):
+                        found.append(signatures(tokens, level, *plan[level]))
+                        owners.append(np.full(len(found[-1]), node, np.int64))
+                found = np.concatenate(found)
+                yield _by_bucket(found >> np.uint64(1), buckets, (found, np.concatenate(owners)), b"")
 
     def match(rows: pa.Table) -> pa.Table:
         """Sets that share a signature: joined to the smallest of them, or, where segments
@@ -193,28 +244,13 @@ def link_similar(docs: DataFrame, *, length: int = 3, percent: int = 90, id_col:
         return pa.table({"a": pa.array(np.concatenate([joined[:, 0], listed[:, 0]])), "b": pa.array(np.concatenate([joined[:, 1], listed[:, 1]])),
                          "few": pa.array(np.arange(len(joined) + len(listed)) >= len(joined))})
 
-    found = texts.mapInArrow(index, "bucket int, data binary").groupBy("bucket").applyInArrow(match, "a long, b long, few boolean").checkpoint()
+    found = sets.mapInArrow(index, PACKED).groupBy("bucket").applyInArrow(match, "a long, b long, few boolean").checkpoint()
     together = (connected_components(found.filter("not few").select("a", "b"))
                 .unionByName(found.filter("few").select(F.col("a").alias("node"), F.col("b").alias("root"))))
 
-    # One text for each set that has candidates, dealt to blocks.
-    first = nodes.filter("node is not null").groupBy("node").agg(F.min("id").alias("least"))
     sizes = together.groupBy("root").agg(F.ceil(F.count("*") / BLOCK_DOCS).cast("int").alias("blocks"))
-    placed = (together.join(sizes, "root").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-              .groupBy("node").agg(F.collect_list(F.struct("root", "block", "blocks")).alias("places")).join(first, "node"))
-
-    def tokens_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [shingles(t or b"", length) for t in batch["text"].to_pylist()]
-            same = [i for i, (s, n) in enumerate(zip(sets, batch["node"].to_pylist())) if len(s) and set_hash(s) == n]
-            rows = pa.array(same, pa.int64())
-            yield pa.RecordBatch.from_arrays([batch["node"].take(rows), batch["places"].take(rows), pa.array([sets[i].tobytes() for i in same], pa.binary())],
-                                             names=["node", "places", "tokens"])
-
-    sets = (placed.join(texts, placed["least"].eqNullSafe(texts["id"])).select("node", "places", "text")
-            .mapInArrow(tokens_of, "node long, places array<struct<root: long, block: int, blocks: int>>, tokens binary")
-            .select("node", "tokens", F.explode("places").alias("place")).select("node", "tokens", "place.*"))
-    pairs = (sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    placed = (sets.join(together, "node").join(sizes, "root").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")))
+    pairs = (placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("root", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "node", "tokens"))
 
     def verify(rows: pa.Table) -> pa.Table:
