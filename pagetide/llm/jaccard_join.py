@@ -245,8 +245,12 @@ def link_similar(docs: DataFrame, *, length: int = 3, percent: int = 90, id_col:
                          "few": pa.array(np.arange(len(joined) + len(listed)) >= len(joined))})
 
     found = sets.mapInArrow(index, PACKED).groupBy("bucket").applyInArrow(match, "a long, b long, few boolean").checkpoint()
-    together = (connected_components(found.filter("not few").select("a", "b"))
-                .unionByName(found.filter("few").select(F.col("a").alias("node"), F.col("b").alias("root"))))
+    joined = connected_components(found.filter("not few").select("a", "b"))
+    # A short segment matters only where it joins sets that aren't searched together anyway.
+    listed = found.filter("few").select(F.col("a").alias("node"), F.col("b").alias("segment"))
+    apart = (listed.join(joined, "node", "left").withColumn("root", F.coalesce("root", "node"))
+             .groupBy("segment").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high"))
+    together = joined.unionByName(listed.join(apart, "segment", "left_semi").select("node", F.col("segment").alias("root")))
 
     sizes = together.groupBy("root").agg(F.ceil(F.count("*") / BLOCK_DOCS).cast("int").alias("blocks"))
     placed = (sets.join(together, "node").join(sizes, "root").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")))
