@@ -34,6 +34,7 @@ from pagetide.workers import ship_package_code
 SHARED = 0.4  # chance that a token of a set is also in an unrelated candidate
 FALSE_COST = 0.05  # cost of one wrong candidate, in signatures
 FEW = 4  # tokens below which a segment may agree by chance
+CLASSES = 256
 BLOCK_DOCS = 2000
 PACKED = "bucket int, data binary, nodes binary"
 
@@ -107,6 +108,27 @@ def signatures(tokens: np.ndarray, level: int, segments: int, deleting: int) ->
     return np.concatenate(hashes) & ~np.uint64(1) | np.concatenate(few).astype(np.uint64)
 
 
+def sketch(tokens: np.ndarray) -> bytes:
+    """How many of a set's tokens fall in each hash class, up to 255.  Sketches differ by no more
+    than their sets do."""
+    return np.minimum(np.bincount((tokens % np.uint64(CLASSES)).astype(np.int64), minlength=CLASSES), 255).astype(np.uint8).tobytes()
+
+
+def may_link(root: np.ndarray, size: np.ndarray, sketches: np.ndarray, percent: int) -> np.ndarray:
+    """Marks sets whose sketch allows a link to a set of another root."""
+    counts = sketches.astype(np.int16)
+    found = np.zeros(len(root), bool)
+    roots, members = np.unique(root, return_counts=True)
+    for r in np.delete(roots, members.argmax()):
+        others = np.flatnonzero(root != r)
+        for i in np.flatnonzero(root == r):
+            apart = np.abs(counts[others] - counts[i]).sum(1)
+            near = apart * (100 + percent) <= (100 - percent) * (size[others] + size[i])
+            found[i] |= near.any()
+            found[others[near]] = True
+    return found
+
+
 def similar_groups(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that connect exactly the sets connected by likeness: each set is compared
     with those not reached yet."""
@@ -205,10 +227,11 @@ def link_similar(docs: DataFrame, *, length: int = 3, percent: int = 90, id_col:
             sets = [shingles(t or b"", length) for t in batch["text"].to_pylist()]
             same = [i for i, (s, n) in enumerate(zip(sets, batch["node"].to_pylist())) if len(s) and set_hash(s) == n]
             yield pa.RecordBatch.from_arrays([batch["node"].take(pa.array(same, pa.int64())), pa.array([len(sets[i]) for i in same], pa.int64()),
-                                              pa.array([sets[i].tobytes() for i in same], pa.binary())], names=["node", "n", "tokens"])
+                                              pa.array([sets[i].tobytes() for i in same], pa.binary()), pa.array([sketch(sets[i]) for i in same], pa.binary())],
+                                             names=["node", "n", "tokens", "sketch"])
 
     sets = (hopeful.join(texts, hopeful["least"].eqNullSafe(texts["id"])).select("node", "text")
-            .mapInArrow(tokens_of, "node long, n long, tokens binary").checkpoint())
+            .mapInArrow(tokens_of, "node long, n long, tokens binary, sketch binary").checkpoint())
     ratio = -math.log(percent / 100)
     population = {r[0]: r[1] for r in sets.groupBy(F.floor(F.log("n") / ratio + 1e-9)).count().collect()}
     plan = {g: allocate(g, percent, population.get(g, 0) + population.get(g + 1, 0)) for k in population for g in (k - 1, k)}
@@ -246,14 +269,23 @@ def link_similar(docs: DataFrame, *, length: int = 3, percent: int = 90, id_col:
 
     found = sets.mapInArrow(index, PACKED).groupBy("bucket").applyInArrow(match, "a long, b long, few boolean").checkpoint()
     joined = connected_components(found.filter("not few").select("a", "b"))
-    # A short segment matters only where it joins sets that aren't searched together anyway.
-    listed = found.filter("few").select(F.col("a").alias("node"), F.col("b").alias("segment"))
-    apart = (listed.join(joined, "node", "left").withColumn("root", F.coalesce("root", "node"))
-             .groupBy("segment").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high"))
-    together = joined.unionByName(listed.join(apart, "segment", "left_semi").select("node", F.col("segment").alias("root")))
-
+    # A short segment matters only where it meets sets that aren't searched together anyway, and
+    # then only for those that may be similar.
+    listed = (found.filter("few").select(F.col("a").alias("node"), F.col("b").alias("segment"))
+              .join(joined, "node", "left").withColumn("root", F.coalesce("root", "node")))
+    apart = listed.groupBy("segment").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high")
+
+    def possible(rows: pa.Table) -> pa.Table:
+        sketches = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint8).reshape(-1, CLASSES)
+        kept = may_link(rows["root"].to_numpy(), rows["n"].to_numpy(), sketches, percent)
+        return rows.select(["node", "segment"]).filter(pa.array(kept)).rename_columns(["node", "root"])
+
+    short = (listed.join(apart, "segment", "left_semi").join(sets.select("node", "n", "sketch"), "node")
+             .groupBy("segment").applyInArrow(possible, "node long, root long"))
+    together = joined.unionByName(short).checkpoint()
     sizes = together.groupBy("root").agg(F.ceil(F.count("*") / BLOCK_DOCS).cast("int").alias("blocks"))
-    placed = (sets.join(together, "node").join(sizes, "root").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")))
+    placed = (together.join(sizes, "root").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+              .join(sets.select("node", "tokens"), "node"))
     pairs = (placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("root", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "node", "tokens"))
 
