@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from pagetide.llm.passages import Windows, remove_repeats
-from pagetide.llm.rolling import BYTE_SYMBOLS, Sums, words
+from pagetide.llm.rolling import text_hashes, words
 
 SHORT_PREFIX = 4
 SUFFIXES_PER_TREE = 20_000
@@ -36,9 +36,7 @@ def _cutter(size: int):
         each = np.repeat(start.astype(np.int64), count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
         long = np.repeat(crowded, count)
         prefixes = [b" ".join(found[s:s + (size if many else SHORT_PREFIX)]) for s, many in zip(each.tolist(), long.tolist())]
-        ends = np.cumsum([len(p) for p in prefixes])
-        sums = Sums(BYTE_SYMBOLS[np.frombuffer(b"".join(prefixes), np.uint8)])
-        yield (sums.slices(np.concatenate(([0], ends[:-1])), ends),
+        yield (text_hashes(prefixes),
                [np.repeat(trigger, count), np.repeat(doc, count), each.astype(np.uint32), np.ones(len(each), np.uint8)],
                [b" ".join(found[s:s + size]) + b"\n" for s in each.tolist()])
 
@@ -97,7 +95,7 @@ def _finish(texts: list[bytes], repeated) -> list[pa.Array]:
 
 
 def remove_repeated_passages(docs: DataFrame, *, size: int = 13, id_col: str = "doc_id", text_col: str = "text",
-                             part_bytes: int = 8 << 20) -> DataFrame:
+                             part_bytes: int = 4 << 20) -> DataFrame:
     """Removes every word covered by ``size`` consecutive words that also start in a document
     with a smaller id.
 

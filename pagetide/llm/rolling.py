@@ -53,6 +53,19 @@ class Sums:
         return mix((self._sums[k:] - self._sums[:n]) * self._down[:n])
 
 
+def text_hashes(texts: list[bytes]) -> np.ndarray:
+    """A 64-bit hash of each text, some at a time to keep arrays small."""
+    lengths = np.array([len(t) for t in texts], np.int64)
+    group = np.cumsum(lengths) >> 16
+    out = np.empty(len(texts), np.uint64)
+    for rows in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(group)) + 1):
+        if len(rows):
+            ends = np.cumsum(lengths[rows])
+            sums = Sums(BYTE_SYMBOLS[np.frombuffer(b"".join([texts[i] for i in rows.tolist()]), np.uint8)])
+            out[rows] = sums.slices(ends - lengths[rows], ends)
+    return out
+
+
 def words(text: bytes) -> tuple[list[bytes], np.ndarray]:
     """Words between ASCII white space, and a 64-bit hash of each."""
     found = text.split()

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from pagetide.llm.passages import Windows, remove_repeats
-from pagetide.llm.rolling import BYTE_SYMBOLS, Sums
+from pagetide.llm.rolling import text_hashes
 
 SUFFIXES_AT_ONCE = 1 << 18
 
@@ -35,9 +35,7 @@ def _cutter(size: int):
             count = count[crowded].astype(np.int64)
             each = np.repeat(start[crowded].astype(np.int64), count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
             windows = [joined[s:s + size] for s in each.tolist()]
-            sums = Sums(BYTE_SYMBOLS[np.frombuffer(b"".join(windows), np.uint8)])
-            at = np.arange(len(each)) * size
-            yield (sums.slices(at, at + size),
+            yield (text_hashes(windows),
                    [np.repeat(trigger[crowded], count), np.repeat(doc[crowded], count), each.astype(np.uint32), np.ones(len(each), np.uint8)],
                    windows)
 
