@@ -66,12 +66,3 @@ def hour_path(hour: str | Column, prefix: str = "bronze/") -> Column:
     return F.concat(F.lit(prefix), F.lit("year="), y, F.lit("/month="), m, F.lit("/day="), d,
                     F.lit("/pageviews-"), y, m, d, F.lit("-"), hh, F.lit("0000.gz"))
 
-
-def month_prefix(year: int, month: int, prefix: str = "bronze/") -> str:
-    """Path prefix of one month of landed files, used for scan-level pruning."""
-    return f"{prefix}year={year:04d}/month={month:02d}/"
-
-
-def day_prefix(year: int, month: int, day: int, prefix: str = "bronze/") -> str:
-    """Path prefix of one day of landed files."""
-    return f"{month_prefix(year, month, prefix)}day={day:02d}/"

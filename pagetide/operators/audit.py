@@ -28,7 +28,7 @@ def filter_breakdown(lines: DataFrame) -> DataFrame:
     return (lines.withColumns({"date": date_from_path("file_path"), "reason": filter_reason(),
                                "views": parse_views("count_views")})
             .groupBy("date", "reason")
-            .agg(F.count(F.lit(1)).alias("lines"), F.sum("views").alias("views")))
+            .agg(F.count(F.lit(1)).alias("lines"), F.try_sum("views").alias("views")))
 
 
 def repeated_lines(lines: DataFrame) -> DataFrame:
@@ -83,7 +83,7 @@ def project_traffic(lines: DataFrame) -> DataFrame:
     return (lines.withColumns({"date": date_from_path("file_path"), "views": parse_views("count_views")})
             .groupBy("date", "domain_code")
             .agg(F.count(F.lit(1)).alias("lines"), F.count_distinct("page_title").alias("titles"),
-                 F.sum("views").alias("views")))
+                 F.try_sum("views").alias("views")))
 
 
 def mobile_share(lines: DataFrame) -> DataFrame:

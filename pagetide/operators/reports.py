@@ -31,7 +31,7 @@ def in_range(rows: DataFrame, start: dt.date | str | None = None, end: dt.date |
 
 def article_totals(rows: DataFrame) -> DataFrame:
     """(page_title, daily_views): views per title summed over the rows."""
-    return rows.groupBy("page_title").agg(F.sum("daily_views").alias("daily_views"))
+    return rows.groupBy("page_title").agg(F.try_sum("daily_views").alias("daily_views"))
 
 
 def top_articles(rows: DataFrame, n: int = settings.REPORT_TOP_N) -> DataFrame:
@@ -47,12 +47,12 @@ def top_article(rows: DataFrame) -> DataFrame:
 
 def daily_traffic(rows: DataFrame) -> DataFrame:
     """(date, total_views) ascending; days without rows are not filled."""
-    return rows.groupBy("date").agg(F.sum("daily_views").alias("total_views")).orderBy("date")
+    return rows.groupBy("date").agg(F.try_sum("daily_views").alias("total_views")).orderBy("date")
 
 
 def peak_day(rows: DataFrame) -> DataFrame:
     """The busiest date and its total, the earliest on ties; no row when empty."""
-    return (rows.groupBy("date").agg(F.sum("daily_views").alias("total_views"))
+    return (rows.groupBy("date").agg(F.try_sum("daily_views").alias("total_views"))
             .orderBy(F.col("total_views").desc_nulls_last(), F.col("date").asc()).limit(1))
 
 
@@ -137,9 +137,9 @@ def kpi_summary(rows: DataFrame) -> DataFrame:
     top article ``min(struct(-total, title))``; no join and no sort.
     """
     views_type = rows.schema["daily_views"].dataType
-    by_date = rows.groupBy("date").agg(F.sum("daily_views").alias("t")).select(
+    by_date = rows.groupBy("date").agg(F.try_sum("daily_views").alias("t")).select(
         F.lit("d").alias("kind"), "date", F.lit(None).cast("string").alias("page_title"), "t")
-    by_title = rows.groupBy("page_title").agg(F.sum("daily_views").alias("t")).select(
+    by_title = rows.groupBy("page_title").agg(F.try_sum("daily_views").alias("t")).select(
         F.lit("t").alias("kind"), F.lit(None).cast("date").alias("date"), "page_title", "t")
     both = by_date.unionByName(by_title)
     is_d, is_t = F.col("kind") == "d", F.col("kind") == "t"

@@ -20,12 +20,12 @@ def daily_totals(lines: DataFrame, domains: Sequence[str] = settings.ENGLISH_DOM
                  prefixes: Sequence[str] = settings.EXCLUDED_PREFIXES) -> DataFrame:
     """(date, page_title, daily_views): summed views of kept lines per day and title.
 
-    NULL views are skipped; a group whose views are all NULL sums to NULL.
+    NULL views are skipped; a group whose views are all NULL, or exceed 64 bits, sums to NULL.
     Repeated lines and repeated landings all count.
     """
     return (english_articles(lines, domains, prefixes)
             .groupBy("date", "page_title")
-            .agg(F.sum("views").alias("daily_views")))
+            .agg(F.try_sum("views").alias("daily_views")))
 
 
 def hourly_totals(lines: DataFrame, domains: Sequence[str] = settings.ENGLISH_DOMAINS,
@@ -34,7 +34,7 @@ def hourly_totals(lines: DataFrame, domains: Sequence[str] = settings.ENGLISH_DO
     return (english_articles(lines, domains, prefixes)
             .withColumn("hour", file_hour("file_path"))
             .groupBy("hour", "page_title")
-            .agg(F.sum("views").alias("views")))
+            .agg(F.try_sum("views").alias("views")))
 
 
 def merge_repeated_days(silver: DataFrame, *, cluster_by_title: bool = False) -> DataFrame:
@@ -50,7 +50,7 @@ def merge_repeated_days(silver: DataFrame, *, cluster_by_title: bool = False) ->
     rows = silver.withColumn("date", date_from_parts(F.col("year"), F.col("month"), F.col("day")))
     if cluster_by_title:
         rows = rows.repartition("page_title")
-    return rows.groupBy("date", "page_title").agg(F.sum("daily_views").alias("daily_views"))
+    return rows.groupBy("date", "page_title").agg(F.try_sum("daily_views").alias("daily_views"))
 
 
 def with_date_parts(daily: DataFrame) -> DataFrame:
@@ -92,6 +92,6 @@ def day_totals_for(lines: DataFrame, year: int, month: int, day: int,
     from pagetide.functions.parsing import parse_views
     from pagetide.operators.selection import is_kept
     return (lines.where(is_kept(domains, prefixes)).withColumn("views", parse_views("count_views"))
-            .groupBy("page_title").agg(F.sum("views").alias("daily_views"))
+            .groupBy("page_title").agg(F.try_sum("views").alias("daily_views"))
             .select(F.lit(year).alias("year"), F.lit(month).alias("month"), F.lit(day).alias("day"),
                     F.lit(dt.date(year, month, day)).alias("date"), "page_title", "daily_views"))

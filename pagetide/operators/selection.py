@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetide import settings
-from pagetide.functions.parsing import date_from_path, day_prefix, month_prefix, parse_views, path_part
+from pagetide.functions.parsing import date_from_path, parse_views, path_part
 
 
 def is_english(domains: Sequence[str] = settings.ENGLISH_DOMAINS) -> Column:
@@ -63,27 +63,20 @@ def english_articles(lines: DataFrame, domains: Sequence[str] = settings.ENGLISH
     return with_line_fields(lines.where(is_kept(domains, prefixes)))
 
 
-def month_lines(lines: DataFrame, year: int, month: int, path_prefix: str | None = None) -> DataFrame:
-    """Lines whose path has year=Y and month=M.
+def month_lines(lines: DataFrame, year: int, month: int) -> DataFrame:
+    """Lines whose path has year=Y and month=M, under any root and with or without leading zeros.
 
-    With ``path_prefix`` (``bronze/`` for the landed-lines table) a prefix test is
-    added that Spark pushes into the Parquet scan, so row groups of other months
-    are skipped when lines are stored in landing order.  The exact test on the
-    parsed parts keeps the result right for any path layout.
+    The parsed parts decide.  The plain text tests follow from them and reach the
+    Parquet scan, where they spare most other lines the parsing.
     """
-    cond = (path_part("file_path", "year") == year) & (path_part("file_path", "month") == month)
-    if path_prefix is not None:
-        cond = F.col("file_path").startswith(month_prefix(year, month, path_prefix)) & cond
-    return lines.where(cond)
+    path = F.col("file_path")
+    return lines.where(path.contains("year=") & path.contains(str(year)) & path.contains(str(month))
+                       & (path_part("file_path", "year") == year) & (path_part("file_path", "month") == month))
 
 
-def day_lines(lines: DataFrame, year: int, month: int, day: int, path_prefix: str | None = None) -> DataFrame:
+def day_lines(lines: DataFrame, year: int, month: int, day: int) -> DataFrame:
     """Lines whose path has year=Y, month=M and day=D (see ``month_lines``)."""
-    cond = ((path_part("file_path", "year") == year) & (path_part("file_path", "month") == month)
-            & (path_part("file_path", "day") == day))
-    if path_prefix is not None:
-        cond = F.col("file_path").startswith(day_prefix(year, month, day, path_prefix)) & cond
-    return lines.where(cond)
+    return month_lines(lines, year, month).where(path_part("file_path", "day") == day)
 
 
 # Equivalent DuckDB SQL for landed lines with their parsed fields and the kept flag.

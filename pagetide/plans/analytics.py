@@ -30,8 +30,7 @@ def approx_top_articles(spark: SparkSession, data_dir: str, year: int = settings
                         month: int = settings.DEFAULT_MONTH, share: float = 0.001) -> DataFrame:
     """Articles with at least ``share`` of a month's views, found without a full
     per-title aggregation of the month."""
-    lines = english_articles(month_lines(tables.dump_lines(spark, data_dir), year, month,
-                                         settings.BRONZE_PREFIX))
+    lines = english_articles(month_lines(tables.dump_lines(spark, data_dir), year, month))
     weighted = lines.where(F.col("views").isNotNull()).select("page_title", F.col("views").alias("weight"))
     return (sketches.heavy_hitters(weighted, share)
             .select("page_title", F.col("views").cast("double").alias("approx_views")))

@@ -95,7 +95,7 @@ def update_late_days(spark: SparkSession, lines: DataFrame, silver_root: str, un
     rebuilt = daily_totals(upto.withColumn("date", date_from_path("file_path"))
                            .join(touched, "date", "left_semi").drop("date"))
     store.write_days(spark, rebuilt, silver_root)
-    fs.write_text(mark_path, until.isoformat())
+    fs.write_text(mark_path, until.astimezone(dt.timezone.utc).isoformat())
 
 
 def silver_late_files(spark: SparkSession, data_dir: str, t1: dt.datetime | None = None,
@@ -114,11 +114,7 @@ def silver_late_files(spark: SparkSession, data_dir: str, t1: dt.datetime | None
     return store.read_silver(spark, silver_root).select(*TOTALS)
 
 
-# A day with more rows than this is ranked across many tasks instead of one.
-SPLIT_DAY_ROWS = 2_000_000
-
-
-def _score_day(today: DataFrame, state: DataFrame | None, split: bool) -> DataFrame:
+def _score_day(today: DataFrame, state: DataFrame | None) -> DataFrame:
     if state is None:
         joined = today.withColumn("prev_day_views", F.lit(None).cast("long"))
     else:
@@ -128,7 +124,7 @@ def _score_day(today: DataFrame, state: DataFrame | None, split: bool) -> DataFr
     return with_daily_ranks(
         scored, {"rank_volume": [F.col("daily_views").desc_nulls_last(), F.col("page_title").asc()],
                  "rank_trending": [score_key().desc_nulls_last(), F.col("page_title").asc()]},
-        split_days=split).select(*GOLD_COLUMNS)
+        split_days=True).select(*GOLD_COLUMNS)
 
 
 def _carry_state(today: DataFrame, state: DataFrame | None) -> DataFrame:
@@ -143,7 +139,7 @@ def _carry_state(today: DataFrame, state: DataFrame | None) -> DataFrame:
 
 
 def advance_gold_by_day(spark: SparkSession, silver_root: str, root: str, *,
-                        stop_after: int | None = None, split_rows: int = SPLIT_DAY_ROWS) -> DataFrame:
+                        stop_after: int | None = None) -> DataFrame:
     """Advance a trend-scored gold table one date at a time over the silver store
     at ``silver_root``.
 
@@ -165,10 +161,7 @@ def advance_gold_by_day(spark: SparkSession, silver_root: str, root: str, *,
             raise StopRequested(f"stopped after {n} days")
         today = (store.read_silver(spark, silver_root, year=d.year, month=d.month, day=d.day)
                  .select("date", "page_title", "daily_views"))
-        # One date per step: a large day is ranked across many tasks (the count
-        # reads Parquet footers of one day's directory).
-        split = today.count() > split_rows
-        store.replace_day(spark, _score_day(today, state, split), gold_root, d.year, d.month, d.day, GOLD_COLUMNS)
+        store.replace_day(spark, _score_day(today, state), gold_root, d.year, d.month, d.day, GOLD_COLUMNS)
         state = store.publish(spark, _carry_state(today, state), f"{root}/state/{d.isoformat()}")
         fs.write_text(f"{progress}/{d.isoformat()}", "complete")
     if not fs.exists(gold_root):

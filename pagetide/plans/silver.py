@@ -28,7 +28,7 @@ SILVER_OUTPUT = ("date", "page_title", "daily_views")
 
 def month_totals(lines: DataFrame, year: int, month: int) -> DataFrame:
     """Daily totals of one month of landed lines."""
-    return daily_totals(month_lines(lines, year, month, settings.BRONZE_PREFIX))
+    return daily_totals(month_lines(lines, year, month))
 
 
 def write_silver_month(spark: SparkSession, lines: DataFrame, silver_root: str,
@@ -56,7 +56,7 @@ def silver_month(spark: SparkSession, data_dir: str, year: int = settings.DEFAUL
 def silver_day_totals(lines: DataFrame, year: int, month: int, day: int) -> DataFrame:
     """(year, month, day, date, page_title, daily_views) of one day's kept lines."""
     d = dt.date(year, month, day)
-    return (daily_totals(day_lines(lines, year, month, day, settings.BRONZE_PREFIX))
+    return (daily_totals(day_lines(lines, year, month, day))
             .select(F.lit(year).alias("year"), F.lit(month).alias("month"), F.lit(day).alias("day"),
                     F.lit(d).alias("date"), "page_title", "daily_views"))
 
@@ -70,7 +70,7 @@ def silver_day(spark: SparkSession, data_dir: str, year: int = settings.DEFAULT_
     they cost no extra pass over the input.
     """
     silver_root = silver_root or store.new_run_dir(spark, "silver_day") + "/silver"
-    lines = day_lines(tables.dump_lines(spark, data_dir), year, month, day, settings.BRONZE_PREFIX)
+    lines = day_lines(tables.dump_lines(spark, data_dir), year, month, day)
     seen = Observation("lines")
     lines = lines.observe(seen, F.count(F.lit(1)).alias("raw_lines"),
                           F.count_if(is_kept()).alias("kept_lines"))
@@ -92,7 +92,7 @@ def silver_day(spark: SparkSession, data_dir: str, year: int = settings.DEFAULT_
 def stage_counts(spark: SparkSession, data_dir: str, year: int = settings.DEFAULT_YEAR,
                  month: int = settings.DEFAULT_MONTH) -> DataFrame:
     """One row: raw lines, kept lines and daily-total rows of one month."""
-    lines = month_lines(tables.dump_lines(spark, data_dir), year, month, settings.BRONZE_PREFIX)
+    lines = month_lines(tables.dump_lines(spark, data_dir), year, month)
     return count_stages(lines).select(F.lit(year).alias("year"), F.lit(month).alias("month"), "*")
 
 
@@ -107,7 +107,7 @@ def top_daily_rows(spark: SparkSession, data_dir: str, year: int = settings.DEFA
 def scan_bronze_month(spark: SparkSession, data_dir: str, year: int = settings.DEFAULT_YEAR,
                       month: int = settings.DEFAULT_MONTH) -> DataFrame:
     """One month of landed lines as typed rows with their day, before any filtering."""
-    lines = month_lines(tables.dump_lines(spark, data_dir), year, month, settings.BRONZE_PREFIX)
+    lines = month_lines(tables.dump_lines(spark, data_dir), year, month)
     parts = {k: path_part("file_path", k) for k in ("year", "month", "day")}
     return lines.select(parts["year"].alias("year"), parts["month"].alias("month"), parts["day"].alias("day"),
                         date_from_path("file_path").alias("date"), "domain_code", "page_title", "count_views",
@@ -128,7 +128,7 @@ def latest_landing_lines(lines: DataFrame) -> DataFrame:
 def silver_latest_landing(spark: SparkSession, data_dir: str, year: int = settings.DEFAULT_YEAR,
                           month: int = settings.DEFAULT_MONTH) -> DataFrame:
     """Daily totals of a month counting only the latest landing of each file."""
-    lines = month_lines(tables.dump_lines(spark, data_dir), year, month, settings.BRONZE_PREFIX)
+    lines = month_lines(tables.dump_lines(spark, data_dir), year, month)
     return daily_totals(latest_landing_lines(lines))
 
 

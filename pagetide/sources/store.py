@@ -131,9 +131,9 @@ def with_partition_columns(daily: DataFrame) -> DataFrame:
 def stage_days(spark: SparkSession, daily: DataFrame, root: str,
                columns: tuple[str, ...] = SILVER_COLUMNS) -> str:
     """Writes rows partitioned by day, one file per day, into a new staging folder
-    below ``root`` and returns it."""
+    below ``root`` and returns it.  Rows without a date belong to no day and stay out."""
     staging = f"{root}/_staging/{uuid.uuid4().hex[:12]}"
-    (with_partition_columns(daily.select(*columns))
+    (with_partition_columns(daily.select(*columns).where("date is not null"))
      .repartition("year", "month", "day")
      .write.mode("errorifexists").partitionBy("year", "month", "day").parquet(staging))
     return staging
@@ -197,11 +197,14 @@ def read_silver(spark: SparkSession, root: str, *, year: int | None = None, mont
                 day: int | None = None) -> DataFrame:
     """The silver store with ``year``, ``month`` and ``day`` as integer partition columns.
 
-    Given a year and month (and day), only that folder is listed and read.
+    Given a year and month (and day), only that folder is listed and read.  A store, month or
+    day without data has no rows.
     """
     path = root
     if year is not None and month is not None:
         path = f"{root}/year={year:04d}/month={month:02d}" + (f"/day={day:02d}" if day is not None else "")
+    if not (list_days(spark, root) if path == root else FileSystem(spark).exists(path)):
+        return spark.createDataFrame([], "date date, page_title string, daily_views long, year int, month int, day int")
     return spark.read.option("basePath", root).parquet(path)
 
 

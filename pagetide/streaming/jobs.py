@@ -163,7 +163,7 @@ def start_daily_totals(spark: SparkSession, lines: DataFrame, out_dir: str, *,
     """
     def process(batch: DataFrame, batch_id: int) -> None:
         partial = (english_articles(batch).groupBy("date", "page_title")
-                   .agg(F.sum("views").alias("daily_views")))
+                   .agg(F.try_sum("views").alias("daily_views")))
         _publish_batch(spark, partial, f"{out_dir}/partials", batch_id, "date")
 
     return _run(lines, process, f"{out_dir}/_checkpoint", trigger_once)
@@ -174,7 +174,7 @@ def read_daily_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     partials = read_partials(spark, out_dir)
     if partials is None:
         return spark.createDataFrame([], "date date, page_title string, daily_views bigint")
-    return partials.groupBy("date", "page_title").agg(F.sum("daily_views").alias("daily_views"))
+    return partials.groupBy("date", "page_title").agg(F.try_sum("daily_views").alias("daily_views"))
 
 
 def compact_daily_totals(spark: SparkSession, out_dir: str) -> None:
@@ -197,7 +197,7 @@ def start_hourly_totals(spark: SparkSession, lines: DataFrame, out_dir: str, *,
         accepted = bounded.where(F.col("bound_us").isNull()
                                  | (F.unix_micros("hour") >= F.col("bound_us") - lateness_us))
         partial = (english_articles(accepted.drop("bound_us")).groupBy("hour", "page_title")
-                   .agg(F.sum("views").alias("views"))
+                   .agg(F.try_sum("views").alias("views"))
                    .withColumn("date", F.date_from_unix_date(F.floor(F.unix_seconds("hour") / 86400).cast("int"))))
         batch_max = lines_h.agg(F.max(F.unix_micros("hour"))).collect()[0][0]
         _publish_batch(spark, partial, f"{out_dir}/partials", batch_id, "date")
@@ -216,7 +216,7 @@ def read_hourly_top(spark: SparkSession, out_dir: str, n: int = 10) -> DataFrame
     partials = read_partials(spark, out_dir)
     if partials is None:
         return spark.createDataFrame([], "hour timestamp, position int, page_title string, views bigint")
-    hourly = partials.groupBy("hour", "page_title").agg(F.sum("views").alias("views"))
+    hourly = partials.groupBy("hour", "page_title").agg(F.try_sum("views").alias("views"))
     w = Window.partitionBy("hour").orderBy(F.col("views").desc_nulls_last(), F.col("page_title").asc())
     return (hourly.withColumn("position", F.row_number().over(w)).where(F.col("position") <= n)
             .select("hour", "position", "page_title", "views"))
@@ -246,7 +246,7 @@ def start_spike_alerts(spark: SparkSession, lines: DataFrame, out_dir: str, *, k
         day_start = F.unix_date("line_date").cast("long") * 86_400_000_000
         accepted = bounded.where(F.col("bound_us").isNull() | (day_start + close_us > F.col("bound_us")))
         partial = (english_articles(accepted.drop("bound_us", "line_date")).groupBy("date", "page_title")
-                   .agg(F.sum("views").alias("daily_views")))
+                   .agg(F.try_sum("views").alias("daily_views")))
         batch_max = lines_h.agg(F.max(F.unix_micros("hour"))).collect()[0][0]
         _publish_batch(spark, partial, f"{out_dir}/partials", batch_id, "date")
         maxima = [v for v in (prev_max, batch_max) if v is not None]
@@ -277,7 +277,7 @@ def _close_dates(spark: SparkSession, out_dir: str, batch_id: int, after: str |
     cond = F.col("date") <= F.lit(through).cast("date")
     if after is not None:
         cond = cond & (F.col("date") > F.lit(after).cast("date"))
-    closed = partials.where(cond).groupBy("date", "page_title").agg(F.sum("daily_views").alias("daily_views"))
+    closed = partials.where(cond).groupBy("date", "page_title").agg(F.try_sum("daily_views").alias("daily_views"))
     last = _state_before(spark, out_dir, batch_id)
     history = closed.withColumn("is_new", F.lit(True))
     if last is not None:
