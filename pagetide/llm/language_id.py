@@ -156,6 +156,7 @@ def identify(docs: DataFrame, network: ByteNetwork | None, *, text_col: str = "t
                     out.append((net.languages[int(mean.argmax())], float(min(1.0, mean.max()))))
             yield pd.DataFrame(out, columns=["lang_pred", "score"])
 
+    predict = predict.asNondeterministic()  # or a filter on the result would run the network again
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("lang_pred", "score")]
     return docs.select(*kept, predict(F.col(text_col)).alias("_found")).select(*kept, "_found.lang_pred", "_found.score")
 

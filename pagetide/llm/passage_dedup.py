@@ -95,7 +95,7 @@ def _finish(texts: list[bytes], repeated) -> list[pa.Array]:
 
 
 def remove_repeated_passages(docs: DataFrame, *, size: int = 13, id_col: str = "doc_id", text_col: str = "text",
-                             part_bytes: int = 4 << 20) -> DataFrame:
+                             part_bytes: int = 2 << 20) -> DataFrame:
     """Removes every word covered by ``size`` consecutive words that also start in a document
     with a smaller id.
 
