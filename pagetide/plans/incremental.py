@@ -4,16 +4,17 @@ Progress is recorded as one small marker file per completed day under
 ``_progress/`` next to the data; a day's data is swapped into place by rename
 before its marker is written, so a stop at any point leaves either a complete
 day with or without its marker (redone on restart, idempotently) or nothing
-visible.  Every step reads its inputs from written files, so lineage never
-grows across days.
+visible.  A marker says which input its day was made from, so a day whose input
+has changed since is redone.  Every step reads its inputs from written files, so
+lineage never grows across days.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import logging
+import itertools
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.functions.parsing import date_from_path
@@ -21,8 +22,6 @@ from pagetide.operators.rollup import daily_totals
 from pagetide.operators.trends import abs_change, score_key, trend_score, with_daily_ranks
 from pagetide.sources import store, tables
 
-log = logging.getLogger(__name__)
-
 TOTALS = ("date", "page_title", "daily_views")
 GOLD_COLUMNS = ("date", "page_title", "daily_views", "prev_day_views", "abs_change", "trend_score",
                 "rank_volume", "rank_trending")
@@ -32,13 +31,28 @@ class StopRequested(RuntimeError):
     """Raised when a run is asked to stop after a number of days (used to rehearse restarts)."""
 
 
-def _dates(df: DataFrame, column: str = "date") -> list[dt.date]:
-    """Distinct dates of a column; bounded by the calendar span, not by data size."""
-    return sorted(r[0] for r in df.select(column).where(F.col(column).isNotNull()).distinct().collect())
+def _completed(fs: store.FileSystem, progress: str) -> dict[str, str]:
+    """Marker text of every completed day."""
+    return {n: fs.read_text(f"{progress}/{n}") for n in fs.list_names(progress) if not n.startswith((".", "_"))}
+
+
+def landed_files(lines: DataFrame) -> dict[dt.date, list[Row]]:
+    """The landed files of each date: path, lines and latest landing (UTC microseconds).
+
+    There is one file per hour, so the list is bounded by the calendar.
+    """
+    files = (lines.groupBy("file_path")
+             .agg(F.count(F.lit(1)).alias("lines"), F.unix_micros(F.max("landed_at")).alias("landed"))
+             .withColumn("date", date_from_path("file_path")).where("date is not null"))
+    days: dict[dt.date, list[Row]] = {}
+    for row in files.collect():
+        days.setdefault(row.date, []).append(row)
+    return dict(sorted(days.items()))
 
 
-def _completed(fs: store.FileSystem, progress: str) -> set[str]:
-    return {n for n in fs.list_names(progress) if not n.startswith((".", "_"))}
+def _lines_of(lines: DataFrame, files: list[Row]) -> DataFrame:
+    """Lines of the given files; the paths reach the Parquet scan."""
+    return lines.where(F.col("file_path").isin([f.file_path for f in files]))
 
 
 def build_days_resumable(spark: SparkSession, lines: DataFrame, silver_root: str, *,
@@ -46,25 +60,24 @@ def build_days_resumable(spark: SparkSession, lines: DataFrame, silver_root: str
     """Daily totals of every day in ``lines``, written day by day into
     ``silver_root`` with a durable marker per completed day.
 
-    Pending days are computed in one job into a staging folder, then each day is
-    swapped into place and marked.  On restart, marked days are skipped and the
-    rest recomputed.  ``stop_after`` raises ``StopRequested`` after that many days
-    were completed in this run.
+    Each day is a job of its own that reads only that day's files, so a stop costs
+    at most the day in work.  On restart, completed days are skipped unless lines
+    have landed for them since.  ``stop_after`` raises ``StopRequested`` after that
+    many days were completed in this run.
     """
     fs = store.FileSystem(spark)
     progress = f"{silver_root}/_progress"
-    lines = lines.withColumn("line_date", date_from_path("file_path"))
     done = _completed(fs, progress)
-    pending = [d for d in _dates(lines, "line_date") if d.isoformat() not in done]
-    if pending:
-        todo = lines.join(spark.createDataFrame([(d,) for d in pending], "line_date date"), "line_date", "left_semi")
-        staging = store.stage_days(spark, daily_totals(todo.drop("line_date")), silver_root)
-        for n, d in enumerate(pending):
-            if stop_after is not None and n >= stop_after:
-                raise StopRequested(f"stopped after {n} days")
-            rel = store.day_dir(d.year, d.month, d.day)
-            store.swap_in(spark, silver_root, rel, f"{staging}/{rel}")
-            fs.write_text(f"{progress}/{d.isoformat()}", "complete")
+    finished = 0
+    for d, files in landed_files(lines).items():
+        seen = f"lines={sum(f.lines for f in files)} landed={max(f.landed or 0 for f in files)}"
+        if done.get(d.isoformat()) == seen:
+            continue
+        if finished == stop_after:
+            raise StopRequested(f"stopped after {finished} days")
+        store.replace_day(spark, daily_totals(_lines_of(lines, files)), silver_root, d.year, d.month, d.day)
+        fs.write_text(f"{progress}/{d.isoformat()}", seen)
+        finished += 1
     return store.read_silver(spark, silver_root).select(*TOTALS)
 
 
@@ -84,17 +97,17 @@ def _read_mark(fs: store.FileSystem, path: str) -> dt.datetime | None:
 def update_late_days(spark: SparkSession, lines: DataFrame, silver_root: str, until: dt.datetime) -> None:
     """Bring the silver store at ``silver_root`` up to lines landed at or before
     ``until``: only dates touched by lines landed after the recorded high-water
-    mark are rebuilt (from all their lines up to ``until``), then ``until`` is
-    recorded as the new mark."""
+    mark are rebuilt (from all their files, and no others, up to ``until``), then
+    ``until`` is recorded as the new mark."""
     fs = store.FileSystem(spark)
     mark_path = f"{silver_root}/_high_water_mark"
     mark = _read_mark(fs, mark_path)
     upto = lines.where(F.col("landed_at") <= F.lit(until))
-    fresh = upto if mark is None else upto.where(F.col("landed_at") > F.lit(mark))
-    touched = fresh.select(date_from_path("file_path").alias("date")).where(F.col("date").isNotNull()).distinct()
-    rebuilt = daily_totals(upto.withColumn("date", date_from_path("file_path"))
-                           .join(touched, "date", "left_semi").drop("date"))
-    store.write_days(spark, rebuilt, silver_root)
+    since = mark and int(mark.timestamp()) * 1_000_000 + mark.microsecond
+    touched = [f for files in landed_files(upto).values()
+               if since is None or any(f.landed > since for f in files) for f in files]
+    if touched:
+        store.write_days(spark, daily_totals(_lines_of(upto, touched)), silver_root)
     fs.write_text(mark_path, until.astimezone(dt.timezone.utc).isoformat())
 
 
@@ -148,22 +161,27 @@ def advance_gold_by_day(spark: SparkSession, silver_root: str, root: str, *,
     views) is written after each date as its own version under ``root/state``;
     the date's gold rows go to ``root/gold``; a marker under ``root/_progress``
     completes the date.  A restart resumes from the state of the last completed
-    date.
+    date, or from before the earliest date that was added or rebuilt since.
     """
     fs = store.FileSystem(spark)
     progress, gold_root = f"{root}/_progress", f"{root}/gold"
-    done = sorted(_completed(fs, progress))
-    state = spark.read.parquet(f"{root}/state/{done[-1]}") if done else None
+    done, built = _completed(fs, progress), _completed(fs, f"{silver_root}/_progress")
     days = [dt.date(y, m, d) for y, m, d in store.list_days(spark, silver_root)]
-    pending = [d for d in sorted(days) if not done or d.isoformat() > done[-1]]
-    for n, d in enumerate(pending):
+    source = {d: built.get(d.isoformat()) or "complete" for d in days}
+    kept = len(list(itertools.takewhile(lambda d: done.get(d.isoformat()) == source[d], days)))
+    state = spark.read.parquet(f"{root}/state/{days[kept - 1].isoformat()}") if kept else None
+    for n, d in enumerate(days[kept:]):
         if stop_after is not None and n >= stop_after:
             raise StopRequested(f"stopped after {n} days")
         today = (store.read_silver(spark, silver_root, year=d.year, month=d.month, day=d.day)
                  .select("date", "page_title", "daily_views"))
         store.replace_day(spark, _score_day(today, state), gold_root, d.year, d.month, d.day, GOLD_COLUMNS)
         state = store.publish(spark, _carry_state(today, state), f"{root}/state/{d.isoformat()}")
-        fs.write_text(f"{progress}/{d.isoformat()}", "complete")
+        # Later days were made from the state before this change.
+        for later in [x for x in done if x > d.isoformat()]:
+            fs.write_text(f"{progress}/{later}", "outdated")
+            del done[later]
+        fs.write_text(f"{progress}/{d.isoformat()}", source[d])
     if not fs.exists(gold_root):
         return spark.createDataFrame([], "date date, page_title string, daily_views bigint, prev_day_views bigint, "
                                          "abs_change bigint, trend_score double, rank_volume int, rank_trending int")

@@ -39,9 +39,6 @@ def write_silver_month(spark: SparkSession, lines: DataFrame, silver_root: str,
 
 
 def read_silver_month(spark: SparkSession, silver_root: str, year: int, month: int) -> DataFrame:
-    fs = store.FileSystem(spark)
-    if not fs.exists(f"{silver_root}/year={year:04d}/month={month:02d}"):
-        return spark.createDataFrame([], "date date, page_title string, daily_views bigint")
     return store.read_silver(spark, silver_root, year=year, month=month).select(*SILVER_OUTPUT)
 
 
@@ -82,9 +79,6 @@ def silver_day(spark: SparkSession, data_dir: str, year: int = settings.DEFAULT_
     store.FileSystem(spark).write_text(
         f"{silver_root}/_counts/{year:04d}-{month:02d}-{day:02d}.txt",
         "\n".join(f"{k}={v}" for k, v in counts.items()))
-    if not store.FileSystem(spark).exists(f"{silver_root}/{store.day_dir(year, month, day)}"):
-        return spark.createDataFrame([], "year int, month int, day int, date date, page_title string, "
-                                         "daily_views bigint")
     rows = store.read_silver(spark, silver_root, year=year, month=month, day=day)
     return rows.select("year", "month", "day", "date", "page_title", "daily_views")
 
@@ -132,15 +126,16 @@ def silver_latest_landing(spark: SparkSession, data_dir: str, year: int = settin
     return daily_totals(latest_landing_lines(lines))
 
 
-def merge_month(spark: SparkSession, stored: DataFrame, fresh: DataFrame, silver_root: str,
-                year: int, month: int) -> DataFrame:
-    """Write ``stored`` rows as the silver store, then swap in ``fresh`` for month Y-M.
+def merge_month(spark: SparkSession, data_dir: str, silver_root: str, year: int, month: int) -> DataFrame:
+    """Replace month Y-M in the store at ``silver_root`` by totals of the landed lines.
 
-    Only the month's directory is replaced (by rename), so other days' files are
-    untouched and readers see either the whole old or the whole new month.
+    A store that does not exist yet is first made from the stored daily totals.  An
+    existing one keeps the files of all other days.
     """
-    store.write_days(spark, stored, silver_root)
-    store.replace_month(spark, fresh, silver_root, year, month)
+    if not store.FileSystem(spark).exists(silver_root):
+        store.create_store(spark, tables.silver_days(spark, data_dir), silver_root)
+    store.replace_month(spark, month_totals(tables.dump_lines(spark, data_dir), year, month),
+                        silver_root, year, month)
     return store.read_silver(spark, silver_root)
 
 
@@ -149,12 +144,8 @@ def silver_merge(spark: SparkSession, data_dir: str, year: int = settings.DEFAUL
     """Merge a freshly computed month into the stored daily totals: that month's
     days become exactly the new rows, every other day keeps its stored rows."""
     silver_root = silver_root or store.new_run_dir(spark, "silver_merge") + "/silver"
-    from pagetide.functions.parsing import date_from_parts
-    stored = tables.silver_days(spark, data_dir).withColumn(
-        "date", date_from_parts(F.col("year"), F.col("month"), F.col("day")))
-    fresh = month_totals(tables.dump_lines(spark, data_dir), year, month)
-    merged = merge_month(spark, stored, fresh, silver_root, year, month)
-    return merged.select("year", "month", "day", "page_title", "daily_views")
+    return (merge_month(spark, data_dir, silver_root, year, month)
+            .select("year", "month", "day", "page_title", "daily_views"))
 
 
 # Equivalent DuckDB SQL for the jobs above, with their default parameters

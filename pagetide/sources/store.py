@@ -5,11 +5,14 @@ Layout of the daily-totals (silver) store::
     <root>/year=YYYY/month=MM/day=DD/part-*.parquet    (date, page_title, daily_views)
 
 Directory names are zero-padded so that a rerun of a day lands in the same
-directory.  Replacing a month or a day writes the new data to a staging folder
-first and then swaps directories with renames, so a reader sees either the old
-or the new partition, never a half-written one.  Replaced partitions are moved
-into ``<root>/_replaced/`` rather than deleted; folders whose names start with
-``_`` are ignored by Spark's partition discovery.
+directory.  New data is written to a staging folder first and appears by rename.
+
+A month that already has data is replaced by a new version,
+``<root>/_months/year=YYYY/month=MM/version=NNNNNN/day=DD/``, and readers follow
+the highest version.  The old month stays in place, so a stop at any point
+leaves either the whole old month or the whole new one.  A replaced day is moved
+into ``<root>/_replaced/`` rather than deleted.  Spark's partition discovery
+ignores folders whose names start with ``_``.
 """
 
 from __future__ import annotations
@@ -20,6 +23,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagetide.functions.parsing import date_from_parts
+
 SILVER_COLUMNS = ("date", "page_title", "daily_views")
 
 
@@ -83,7 +88,8 @@ class FileSystem:
         return sorted(str(s.getPath().getName()) for s in self._fs(path).listStatus(self._path(path)))
 
     def write_text(self, path: str, text: str) -> None:
-        """Write a small file atomically: to a hidden name, then rename."""
+        """Write a small file to a hidden name, then rename it, so that it is never half-written.
+        An older file is moved away first: a stop in between leaves none."""
         parent, name = path.rstrip("/").rsplit("/", 1)
         tmp = f"{parent}/.{name}.{uuid.uuid4().hex[:8]}.tmp"
         out = self._fs(tmp).create(self._path(tmp), True)
@@ -129,36 +135,89 @@ def with_partition_columns(daily: DataFrame) -> DataFrame:
 
 
 def stage_days(spark: SparkSession, daily: DataFrame, root: str,
-               columns: tuple[str, ...] = SILVER_COLUMNS) -> str:
-    """Writes rows partitioned by day, one file per day, into a new staging folder
-    below ``root`` and returns it.  Rows without a date belong to no day and stay out."""
+               columns: tuple[str, ...] = SILVER_COLUMNS, *, file_per_day: bool = False) -> str:
+    """Writes rows partitioned by day into a new staging folder below ``root`` and
+    returns it.  Rows without a date belong to no day and stay out.
+
+    Small days get one file and large days several, so that no task writes a huge day
+    alone; with ``file_per_day`` each day is one file whatever its size.
+    """
     staging = f"{root}/_staging/{uuid.uuid4().hex[:12]}"
-    (with_partition_columns(daily.select(*columns).where("date is not null"))
-     .repartition("year", "month", "day")
-     .write.mode("errorifexists").partitionBy("year", "month", "day").parquet(staging))
+    rows = with_partition_columns(daily.select(*columns).where("date is not null"))
+    days = ("year", "month", "day")
+    rows = rows.repartition(*days) if file_per_day else rows.hint("rebalance", *days)
+    rows.write.mode("errorifexists").partitionBy(*days).parquet(staging)
     return staging
 
 
-def replace_month(spark: SparkSession, daily: DataFrame, root: str, year: int, month: int) -> None:
-    """Replace one month of the silver store with ``daily`` (rows of that month only).
-
-    Days of the month missing from ``daily`` disappear; other months are untouched.
-    """
-    staging = stage_days(spark, daily, root)
-    rel = f"year={year:04d}/month={month:02d}"
-    swap_in(spark, root, rel, f"{staging}/{rel}")
+def month_dir(year: int, month: int) -> str:
+    return f"year={year:04d}/month={month:02d}"
 
 
 def day_dir(year: int, month: int, day: int) -> str:
-    return f"year={year:04d}/month={month:02d}/day={day:02d}"
+    return f"{month_dir(year, month)}/day={day:02d}"
+
+
+def _numbers(fs: FileSystem, path: str, key: str) -> list[int]:
+    return sorted(int(n[len(key) + 1:]) for n in fs.list_names(path) if n.startswith(f"{key}="))
+
+
+def current_months(spark: SparkSession, root: str) -> dict[tuple[int, int], str]:
+    """The folder below ``root`` that holds each (year, month): its highest version, or
+    the plain month folder.  Only directory names are read."""
+    fs = FileSystem(spark)
+    months = {(y, m): month_dir(y, m) for y in _numbers(fs, root, "year")
+              for m in _numbers(fs, f"{root}/year={y:04d}", "month")}
+    versions = f"{root}/_months"
+    for y in _numbers(fs, versions, "year"):
+        for m in _numbers(fs, f"{versions}/year={y:04d}", "month"):
+            found = _numbers(fs, f"{versions}/{month_dir(y, m)}", "version")
+            if found:
+                months[y, m] = f"_months/{month_dir(y, m)}/version={found[-1]:06d}"
+    return months
+
+
+def create_store(spark: SparkSession, rows: DataFrame, root: str) -> None:
+    """Writes ``rows`` (year, month, day, page_title, daily_views) as a new store at ``root``.
+    Every row is kept as it is, repeated ones and those of impossible dates too."""
+    parent, name = root.rstrip("/").rsplit("/", 1)
+    staging = f"{parent}/_staging/{name}-{uuid.uuid4().hex[:12]}"
+    dated = rows.withColumn("date", date_from_parts(F.col("year"), F.col("month"), F.col("day")))
+    (dated.select(*SILVER_COLUMNS, F.format_string("%04d", "year").alias("year"),
+                  F.format_string("%02d", "month").alias("month"), F.format_string("%02d", "day").alias("day"))
+     .hint("rebalance", "year", "month", "day").write.partitionBy("year", "month", "day").parquet(staging))
+    FileSystem(spark).rename(staging, root)
+
+
+def replace_month(spark: SparkSession, daily: DataFrame, root: str, year: int, month: int) -> None:
+    """Replace one month of the silver store with ``daily`` (rows of that month only), one file per day.
+
+    Days of the month missing from ``daily`` disappear; other months' files are not
+    touched.  The month changes for readers in one rename.
+    """
+    fs = FileSystem(spark)
+    staged = f"{stage_days(spark, daily, root, file_per_day=True)}/{month_dir(year, month)}"
+    current = current_months(spark, root).get((year, month))
+    target = f"{root}/{month_dir(year, month)}"
+    if current:
+        version = int(current.rpartition("version=")[2]) + 1 if "version=" in current else 1
+        target = f"{root}/_months/{month_dir(year, month)}/version={version:06d}"
+    if fs.exists(staged):
+        fs.rename(staged, target)
+    elif current:
+        fs.mkdirs(target)
 
 
 def replace_day(spark: SparkSession, daily: DataFrame, root: str, year: int, month: int, day: int,
                 columns: tuple[str, ...] = SILVER_COLUMNS) -> None:
     """Replace one day of a day-partitioned store; every other day is untouched."""
-    staging = stage_days(spark, daily, root, columns)
-    rel = f"year={year:04d}/month={month:02d}/day={day:02d}"
-    swap_in(spark, root, rel, f"{staging}/{rel}")
+    place_day(spark, root, stage_days(spark, daily, root, columns), year, month, day)
+
+
+def place_day(spark: SparkSession, root: str, staging: str, year: int, month: int, day: int) -> None:
+    """Swap one staged day into the store; without staged rows the day goes."""
+    within = current_months(spark, root).get((year, month), month_dir(year, month))
+    swap_in(spark, root, f"{within}/day={day:02d}", f"{staging}/{day_dir(year, month, day)}")
 
 
 def write_days(spark: SparkSession, daily: DataFrame, root: str,
@@ -172,25 +231,15 @@ def write_days(spark: SparkSession, daily: DataFrame, root: str,
     """
     staging = stage_days(spark, daily, root, columns)
     for y, m, d in list_days(spark, staging):
-        rel = day_dir(y, m, d)
-        swap_in(spark, root, rel, f"{staging}/{rel}")
+        place_day(spark, root, staging, y, m, d)
 
 
 def list_days(spark: SparkSession, root: str) -> list[tuple[int, int, int]]:
-    """(year, month, day) of every ``year=/month=/day=`` directory under ``root``,
+    """(year, month, day) of every day that the store at ``root`` holds,
     from directory listings only (bounded by the calendar, no data read)."""
     fs = FileSystem(spark)
-    out = []
-    for y in fs.list_names(root):
-        if not y.startswith("year="):
-            continue
-        for m in fs.list_names(f"{root}/{y}"):
-            if not m.startswith("month="):
-                continue
-            for d in fs.list_names(f"{root}/{y}/{m}"):
-                if d.startswith("day="):
-                    out.append((int(y[5:]), int(m[6:]), int(d[4:])))
-    return sorted(out)
+    return sorted((y, m, d) for (y, m), path in current_months(spark, root).items()
+                  for d in _numbers(fs, f"{root}/{path}", "day"))
 
 
 def read_silver(spark: SparkSession, root: str, *, year: int | None = None, month: int | None = None,
@@ -200,12 +249,21 @@ def read_silver(spark: SparkSession, root: str, *, year: int | None = None, mont
     Given a year and month (and day), only that folder is listed and read.  A store, month or
     day without data has no rows.
     """
-    path = root
+    fs = FileSystem(spark)
+    months = current_months(spark, root)
     if year is not None and month is not None:
-        path = f"{root}/year={year:04d}/month={month:02d}" + (f"/day={day:02d}" if day is not None else "")
-    if not (list_days(spark, root) if path == root else FileSystem(spark).exists(path)):
+        months = {k: path for k, path in months.items() if k == (year, month)}
+    last = "" if day is None else f"/day={day:02d}"
+    paths = [f"{root}/{path}{last}" for path in months.values()
+             if (fs.exists(f"{root}/{path}{last}") if last else _numbers(fs, f"{root}/{path}", "day"))]
+    versions = [p for p in paths if "/_months/" in p[len(root):]]
+    plain = [p for p in paths if p not in versions]
+    parts = [spark.read.option("basePath", base).parquet(*found)
+             for base, found in ((root, plain), (f"{root}/_months", versions)) if found]
+    if not parts:
         return spark.createDataFrame([], "date date, page_title string, daily_views long, year int, month int, day int")
-    return spark.read.option("basePath", root).parquet(path)
+    parts = [p.drop("version") for p in parts]
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
 
 def publish(spark: SparkSession, df: DataFrame, target: str, *, single_file: bool = False,

@@ -96,7 +96,8 @@ def test_silver_month_rewrite_removes_missing_days_and_keeps_other_months(spark,
     march_days = {r.date.day for r in read_silver_month(spark, root, 2026, 3).collect()}
     assert march_days == {1, 2}
     assert read_silver_month(spark, root, 2026, 2).count() == 1
-    assert sorted(p.name for p in (tmp_path / "silver" / "year=2026" / "month=03").iterdir()) == ["day=01", "day=02"]
+    current = tmp_path / "silver" / "_months" / "year=2026" / "month=03" / "version=000001"
+    assert sorted(p.name for p in current.iterdir()) == ["day=01", "day=02"]
 
 
 def test_bronze_reader_keeps_quotes_and_short_lines(spark, tmp_path):

@@ -71,3 +71,34 @@ def test_gold_by_day_with_stops_equals_gold_score(spark, small_dir, tmp_path):
     for r in expected.collect():
         a, b = scores[(r.date, r.page_title)], r.trend_score
         assert (a is None and b is None) or a == pytest.approx(b)
+
+
+def _line(day, title, views, landed):
+    return (f"bronze/year=2026/month=03/day={day:02d}/pageviews-202603{day:02d}-000000.gz", "en", title, str(views),
+            "0", dt.datetime(2026, 3, landed, tzinfo=dt.timezone.utc))
+
+
+LINE = "file_path string, domain_code string, page_title string, count_views string, response_size string, landed_at timestamp"
+
+
+def test_lines_and_days_that_land_later_are_counted_on_the_next_run(spark, tmp_path):
+    # Made-up lines: day 1 gets more lines and day 2 appears after days 1 and 3 were completed.
+    first = [_line(1, "A", 5, 2), _line(3, "A", 9, 4)]
+    root = str(tmp_path / "g")
+    for rows in (first, first + [_line(1, "A", 7, 5), _line(2, "A", 20, 5)]):
+        lines = spark.createDataFrame(rows, LINE)
+        silver = incremental.build_days_resumable(spark, lines, root + "/silver")
+        gold = incremental.advance_gold_by_day(spark, root + "/silver", root)
+        assert _rows(silver, TOTALS) == _rows(daily_totals(lines), TOTALS)
+        assert _rows(gold, GOLD) == _rows(score_gold(daily_totals(lines)), GOLD)
+    assert [(r.daily_views, r.prev_day_views) for r in gold.orderBy("date").collect()] == [(12, None), (20, 12), (9, 20)]
+
+
+def test_late_update_reads_only_the_files_of_touched_days(spark, tmp_path):
+    # Made-up lines: only day 2 gets a later landing.
+    lines = spark.createDataFrame([_line(1, "A", 5, 2), _line(2, "A", 9, 3), _line(2, "A", 1, 8)], LINE)
+    for day in (4, 9):
+        incremental.update_late_days(spark, lines, str(tmp_path / "s"), dt.datetime(2026, 3, day, tzinfo=dt.timezone.utc))
+        files = {p.parent.name: p.name for p in (tmp_path / "s" / "year=2026").rglob("*.parquet")}
+        before = files if day == 4 else before
+    assert files["day=01"] == before["day=01"] and files["day=02"] != before["day=02"]
