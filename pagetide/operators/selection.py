@@ -25,10 +25,10 @@ def has_title() -> Column:
     return F.col("page_title").isNotNull() & (F.col("page_title") != "")
 
 
-def has_excluded_prefix(prefixes: Sequence[str] = settings.EXCLUDED_PREFIXES) -> Column:
+def has_excluded_prefix(prefixes: Sequence[str] = settings.EXCLUDED_PREFIXES, column: str = "page_title") -> Column:
     cond = F.lit(False)
     for prefix in prefixes:
-        cond = cond | F.col("page_title").startswith(prefix)
+        cond = cond | F.col(column).startswith(prefix)
     return cond
 
 
@@ -92,12 +92,13 @@ SELECT file_path, domain_code, page_title, count_views, response_size, landed_at
        TRY_CAST(regexp_extract(count_views, '^\s*([+-]?[0-9]+)\s*$', 1) AS BIGINT) AS views,
        CAST(strptime(regexp_extract(file_path, 'pageviews-([0-9]{8}-[0-9]{2})[0-9]{4}\.gz', 1), '%Y%m%d-%H')
             AS TIMESTAMP) AS hour,
-       coalesce(domain_code IN ('en', 'en.m') AND page_title IS NOT NULL AND page_title <> ''
+       coalesce(page_title <> ''
                 AND NOT (starts_with(page_title, 'Special:') OR starts_with(page_title, 'File:')
                          OR starts_with(page_title, 'Category:') OR starts_with(page_title, 'User:')
                          OR starts_with(page_title, 'Talk:') OR starts_with(page_title, 'Wikipedia:')
                          OR starts_with(page_title, 'Help:') OR starts_with(page_title, '-')
                          OR starts_with(page_title, 'Portal:') OR starts_with(page_title, 'Draft:')
-                         OR starts_with(page_title, 'Main_Page')), false) AS kept
+                         OR starts_with(page_title, 'Main_Page')), false) AS has_article_title,
+       has_article_title AND coalesce(domain_code IN ('en', 'en.m'), false) AS kept
 FROM dump_lines
 """

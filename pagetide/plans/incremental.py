@@ -50,7 +50,7 @@ def landed_files(lines: DataFrame) -> dict[dt.date, list[Row]]:
     return dict(sorted(days.items()))
 
 
-def _lines_of(lines: DataFrame, files: list[Row]) -> DataFrame:
+def lines_of(lines: DataFrame, files: list[Row]) -> DataFrame:
     """Lines of the given files; the paths reach the Parquet scan."""
     return lines.where(F.col("file_path").isin([f.file_path for f in files]))
 
@@ -75,7 +75,7 @@ def build_days_resumable(spark: SparkSession, lines: DataFrame, silver_root: str
             continue
         if finished == stop_after:
             raise StopRequested(f"stopped after {finished} days")
-        store.replace_day(spark, daily_totals(_lines_of(lines, files)), silver_root, d.year, d.month, d.day)
+        store.replace_day(spark, daily_totals(lines_of(lines, files)), silver_root, d.year, d.month, d.day)
         fs.write_text(f"{progress}/{d.isoformat()}", seen)
         finished += 1
     return store.read_silver(spark, silver_root).select(*TOTALS)
@@ -107,7 +107,7 @@ def update_late_days(spark: SparkSession, lines: DataFrame, silver_root: str, un
     touched = [f for files in landed_files(upto).values()
                if since is None or any(f.landed > since for f in files) for f in files]
     if touched:
-        store.write_days(spark, daily_totals(_lines_of(upto, touched)), silver_root)
+        store.write_days(spark, daily_totals(lines_of(upto, touched)), silver_root)
     fs.write_text(mark_path, until.astimezone(dt.timezone.utc).isoformat())
 
 

@@ -221,8 +221,8 @@ def place_day(spark: SparkSession, root: str, staging: str, year: int, month: in
 
 
 def write_days(spark: SparkSession, daily: DataFrame, root: str,
-               columns: tuple[str, ...] = SILVER_COLUMNS) -> None:
-    """Write (or replace) every day present in ``daily``; other days stay.
+               columns: tuple[str, ...] = SILVER_COLUMNS) -> list[tuple[int, int, int]]:
+    """Write (or replace) every day present in ``daily`` and return them; other days stay.
 
     All days are written in one job into a staging folder, then each day's
     directory is swapped into place by rename; a replaced day is moved into
@@ -230,8 +230,10 @@ def write_days(spark: SparkSession, daily: DataFrame, root: str,
     calendar, so listing them on the driver is cheap.
     """
     staging = stage_days(spark, daily, root, columns)
-    for y, m, d in list_days(spark, staging):
+    days = list_days(spark, staging)
+    for y, m, d in days:
         place_day(spark, root, staging, y, m, d)
+    return days
 
 
 def list_days(spark: SparkSession, root: str) -> list[tuple[int, int, int]]:

@@ -8,7 +8,7 @@ import os
 import pytest
 
 from pagetide.operators.rollup import DAILY_TOTALS_SQL
-from pagetide.plans import analytics, audit, dashboard, gold, ingest, silver
+from pagetide.plans import analytics, articles, audit, dashboard, gold, ingest, refresh, silver
 
 from .compare import assert_same
 
@@ -65,6 +65,13 @@ CASES = [
     (dashboard.kpi_summary, dashboard.KPI_SUMMARY_SQL),
     (analytics.title_clusters, analytics.TITLE_SHAPES_SQL),
     (analytics.new_articles, analytics.FIRST_APPEARANCES_SQL),
+    (refresh.monthly_refresh, refresh.REFRESHED_REPORTS_SQL),
+    (refresh.silver_repair, refresh.REPAIRED_SILVER_SQL),
+    (refresh.data_freshness, refresh.DATA_FRESHNESS_SQL),
+    (articles.project_top_articles, articles.PROJECT_TOP_ARTICLES_SQL),
+    (articles.top_list_revisions, articles.TOP_LIST_REVISIONS_SQL),
+    (articles.traffic_events, articles.TRAFFIC_EVENTS_SQL),
+    (articles.mobile_share_by_title, articles.MOBILE_SHARE_BY_TITLE_SQL),
 ]
 
 
