@@ -177,50 +177,65 @@ def link_similar(docs: DataFrame, *, length: int = 3, percent: int = 90, id_col:
     ensure_checkpoint_dir(spark)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
 
+    share = np.uint64(min(1.0, 1.3 * (1 - percent / 100)) * (1 << 32))
+
+    def sampled(tokens: np.ndarray) -> np.ndarray:
+        """The set's tokens in a fixed share of the universe."""
+        return tokens[tokens & np.uint64(0xFFFFFFFF) < share]
+
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingles(t or b"", length) for t in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array([len(t or b"") for t in batch["text"].to_pylist()], pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
-                                              pa.array([set_hash(s) if len(s) else None for s in sets], pa.int64())], names=["id", "bytes", "n", "node"])
+                                              pa.array([len(sampled(s)) for s in sets], pa.int64()), pa.array([set_hash(s) if len(s) else None for s in sets], pa.int64())],
+                                             names=["id", "bytes", "n", "sampled", "node"])
 
-    nodes = texts.mapInArrow(describe, "id long, bytes long, n long, node long").checkpoint()
+    nodes = texts.mapInArrow(describe, "id long, bytes long, n long, sampled long, node long").checkpoint()
     total = nodes.agg(F.sum("bytes")).first()[0] or 0
     buckets = max(1, math.ceil(total / bucket_bytes))
-    share = np.uint64(min(1.0, 1.3 * (1 - percent / 100)) * (1 << 32))
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A share of the universe's tokens, with the sets that have them, packed by bucket."""
+        """Sampled tokens with the sets that have them, packed by bucket."""
         for batch in batches:
             for at in range(0, batch.num_rows, 2000):
                 found = {}
                 for text in batch["text"].slice(at, 2000).to_pylist():
                     tokens = shingles(text or b"", length)
                     if len(tokens) and (node := set_hash(tokens)) not in found:
-                        found[node] = tokens[tokens & np.uint64(0xFFFFFFFF) < share]
+                        found[node] = sampled(tokens)
                 if found:
                     tokens = np.concatenate(list(found.values()))
                     owner = np.repeat(np.arange(len(found), dtype=np.uint16), [len(t) for t in found.values()])
                     yield _by_bucket(tokens >> np.uint64(32), buckets, (tokens, owner), np.array(list(found), np.int64).tobytes())
 
-    def lonely(rows: pa.Table) -> pa.Table:
-        """How many of a bucket's tokens each set has alone."""
+    def in_company(rows: pa.Table) -> pa.Table:
+        """How many of a bucket's tokens each set shares with another, packed by bucket of the set."""
         tokens, nodes = [], []
         for data, own in zip(rows["data"].to_pylist(), rows["nodes"].to_pylist()):
             token, owner = unpack(data, np.uint64, np.uint16)
             tokens.append(token)
             nodes.append(np.frombuffer(own, np.int64)[owner])
         tokens, nodes = np.concatenate(tokens), np.concatenate(nodes)
-        order = np.argsort(tokens)
+        order = np.lexsort((nodes, tokens))
         tokens, nodes = tokens[order], nodes[order]
-        first = np.flatnonzero(np.concatenate((np.ones(min(1, len(tokens)), bool), tokens[1:] != tokens[:-1])))
-        alone = np.minimum.reduceat(nodes, first) == np.maximum.reduceat(nodes, first) if len(first) else first
-        node, count = np.unique(nodes[first[alone]] if len(first) else nodes, return_counts=True)
-        return pa.table({"node": pa.array(node, pa.int64()), "alone": pa.array(count, pa.int64())})
-
-    alone = (texts.mapInArrow(sample, PACKED).groupBy("bucket").applyInArrow(lonely, "node long, alone long")
-             .groupBy("node").agg(F.sum("alone").alias("alone")))
-    first = nodes.filter("node is not null").groupBy("node").agg(F.min("id").alias("least"), F.max("n").alias("n"))
-    hopeful = first.join(alone, "node", "left").filter(F.coalesce("alone", F.lit(0)) * 100 <= (100 - percent) * F.col("n")).select("node", "least")
+        # A set that is in several batches brings its tokens several times.
+        same = tokens[1:] == tokens[:-1]
+        fresh = np.concatenate(([True], ~same | (nodes[1:] != nodes[:-1])))
+        tokens, nodes = tokens[fresh], nodes[fresh]
+        same = np.concatenate(([False], tokens[1:] == tokens[:-1], [False]))
+        node, count = np.unique(nodes[same[1:] | same[:-1]], return_counts=True)
+        return pa.Table.from_batches([_by_bucket(node.view(np.uint64), buckets, (node, count.astype(np.uint32)), b"")])
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        found = [unpack(x, np.int64, np.uint32) for x in rows["data"].to_pylist()]
+        node, at = np.unique(np.concatenate([x[0] for x in found]), return_inverse=True)
+        return pa.table({"node": node, "shared": np.bincount(at, np.concatenate([x[1] for x in found])).astype(np.int64)})
+
+    shared = (texts.mapInArrow(sample, PACKED).groupBy("bucket").applyInArrow(in_company, PACKED)
+              .groupBy("bucket").applyInArrow(add_up, "node long, shared long"))
+    first = nodes.filter("node is not null").groupBy("node").agg(F.min("id").alias("least"), F.max("n").alias("n"), F.max("sampled").alias("sampled"))
+    alone = F.col("sampled") - F.coalesce("shared", F.lit(0))
+    hopeful = first.join(shared, "node", "left").filter(alone * 100 <= (100 - percent) * F.col("n")).select("node", "least")
 
     def tokens_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
