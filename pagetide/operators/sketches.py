@@ -2,21 +2,15 @@
 
 ``approx_count_distinct`` (HyperLogLog++) and ``percentile_approx`` (Greenwald-
 Khanna) are built-in aggregates with partial merges, so they never gather a
-group into one task.  Heavy hitters use a weighted Misra-Gries summary per task
-(pandas inside ``mapInPandas``); summaries are merged by a small aggregate and
-only the surviving candidates are counted exactly.
+group into one task.  Heavy hitters are looked for among hash buckets of titles
+first, so that only titles of heavy buckets are counted.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.workers import ship_package_code
-
 
 def approx_distinct_per_day(kept: DataFrame, rsd: float = 0.01) -> DataFrame:
     """(date, approx_articles): estimated distinct titles per date."""
@@ -37,58 +31,26 @@ def daily_quantiles(daily: DataFrame, accuracy: int = 10_000) -> DataFrame:
                                         for i, n in enumerate(("p50", "p90", "p99")))))
 
 
-_SUMMARY_SCHEMA = "page_title string, weight long"
-
-
-def _misra_gries(counters: int):
-    """Per task: sum weights per title, keep the ``counters`` heaviest after
-    subtracting the (counters+1)-th weight (weighted Misra-Gries).  Every kept
-    estimate under-counts by at most (task weight) / (counters + 1)."""
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc = pd.Series(dtype="int64")
-        for batch in batches:
-            part = batch.groupby("page_title", sort=False)["weight"].sum()
-            acc = part if acc.empty else acc.add(part, fill_value=0)
-            if len(acc) > 4 * counters:
-                acc = _reduce(acc, counters)
-        acc = _reduce(acc, counters)
-        yield pd.DataFrame({"page_title": acc.index.astype(object), "weight": acc.values.astype("int64")})
-    return summarise
-
-
-def _reduce(acc: pd.Series, counters: int) -> pd.Series:
-    if len(acc) <= counters:
-        return acc
-    cut = acc.nlargest(counters + 1).iloc[-1]
-    acc = acc - cut
-    return acc[acc > 0]
-
-
-def heavy_hitters(weighted: DataFrame, share: float, counters: int = 10_000) -> DataFrame:
-    """(page_title, views): every title whose exact share of total views is at
-    least ``share``, with its exact views.
+def heavy_hitters(weighted: DataFrame, share: float, buckets: int = 1 << 16) -> DataFrame:
+    """(page_title, views): every title whose share of total views is at least ``share``,
+    with its exact views.
 
-    Candidates come from merged Misra-Gries summaries of the positive weights
-    (``counters`` per task, so at most that many rows per task are shuffled);
-    a title of share >= ``share`` always survives because its estimate falls
-    short by at most the total / (counters + 1).  Only the candidates, at most
-    1 / (share - 1 / (counters + 1)) titles, are then counted exactly, with a
-    broadcast semi-join on that bounded list.
+    Titles are hashed into ``buckets``, whose sums combine map-side to one number each.
+    A title can't have more views than its bucket's positive views, so only titles of
+    buckets that reach the share are counted one by one.  At most ``buckets`` rows, a
+    fixed number, are gathered on the driver and broadcast back.  An empty table, or a
+    total that isn't positive, gives no rows; a sum beyond 64 bits is left out.
     """
-    if counters + 1 <= 1 / share:
-        raise ValueError("counters must exceed 1 / share")
-    positive = weighted.where(F.col("weight") > 0).select("page_title", "weight")
-    ship_package_code()
-    summaries = positive.mapInPandas(_misra_gries(counters), _SUMMARY_SCHEMA)
-    # Both figures come from one global aggregate: a single scan, one row back.
-    figures = weighted.agg(F.sum("weight").alias("total"),
-                           F.sum(F.when(F.col("weight") > 0, F.col("weight"))).alias("positive")).first()
-    if figures.total is None or figures.total <= 0:
-        return weighted.sparkSession.createDataFrame([], "page_title string, views bigint")
-    total = F.lit(figures.total)
-    slack = F.lit(figures.positive / (counters + 1))
-    candidates = (summaries.groupBy("page_title").agg(F.sum("weight").alias("estimate"))
-                  .where(F.col("estimate") >= total * share - slack).select("page_title"))
-    exact = (weighted.join(F.broadcast(candidates), "page_title", "left_semi")
-             .groupBy("page_title").agg(F.sum("weight").alias("views")))
-    return exact.where((total > 0) & (F.col("views") >= total * share))
+    spark = weighted.sparkSession
+    bucket = F.pmod(F.xxhash64("page_title"), F.lit(buckets)).cast("int")
+    weight = F.col("weight").cast("double")
+    sums = (weighted.groupBy(bucket.alias("bucket"))
+            .agg(F.sum(weight).alias("net"), F.sum(F.greatest(weight, F.lit(0.0))).alias("positive")).collect())
+    least = share * sum(r.net or 0.0 for r in sums)
+    if least <= 0:
+        return spark.createDataFrame([], "page_title string, views bigint")
+    # Sums of doubles may be off in the last digits, so equality gets a little room.
+    least *= 1 - 1e-9
+    heavy = spark.createDataFrame([(r.bucket,) for r in sums if (r.positive or 0.0) >= least], "bucket int")
+    return (weighted.withColumn("bucket", bucket).join(F.broadcast(heavy), "bucket", "left_semi")
+            .groupBy("page_title").agg(F.try_sum("weight").alias("views")).where(F.col("views") >= least))

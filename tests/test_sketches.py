@@ -24,10 +24,20 @@ def test_heavy_hitters_are_exact_and_complete(spark):
         exact[t] = exact.get(t, 0) + w
     share = 0.001
     want = {t: v for t, v in exact.items() if v >= share * total}
-    got = {r.page_title: r.views for r in sketches.heavy_hitters(df, share, counters=2000).collect()}
+    got = {r.page_title: r.views for r in sketches.heavy_hitters(df, share, buckets=2000).collect()}
     assert got == want
 
 
+def test_heavy_hitters_with_negative_and_missing_counts(spark):
+    # Made-up weights: the negative counts pull the total far below the positive views.
+    rows = [("a", 60), ("b", 50), ("c", 4), ("d", -90), ("e", None), (None, 3)]
+    df = spark.createDataFrame(rows, "page_title string, weight long")
+    got = {tuple(r) for r in sketches.heavy_hitters(df, 0.14, buckets=3).collect()}
+    assert got == {("a", 60), ("b", 50), ("c", 4)}  # 14% of 27
+    assert sketches.heavy_hitters(df.where("weight < 0"), 0.1).collect() == []
+    assert sketches.heavy_hitters(df.limit(0), 0.1).collect() == []
+
+
 def test_approx_distinct_within_five_percent(spark, small_dir):
     kept = english_articles(tables.dump_lines(spark, small_dir))
     exact = {r.date: r.n for r in kept.groupBy("date").agg(F.count_distinct("page_title").alias("n")).collect()}
