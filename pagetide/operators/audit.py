@@ -35,7 +35,7 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
     """(file, project, title) groups with more than one line."""
     return (lines.groupBy("file_path", "domain_code", "page_title")
             .agg(F.count(F.lit(1)).alias("lines"), F.count_distinct("landed_at").alias("landings"),
-                 F.sum(parse_views("count_views")).alias("views"))
+                 F.try_sum(parse_views("count_views")).alias("views"))
             .where(F.col("lines") > 1))
 
 
@@ -77,6 +77,20 @@ def missing_hours(lines: DataFrame, prefix: str = "bronze/") -> DataFrame:
             .select("hour", hour_path(F.col("hour"), prefix).alias("expected_path")))
 
 
+def monthly_summary(daily: DataFrame) -> DataFrame:
+    """(year, month, total_views, articles, days) of daily totals.
+
+    Each title is first reduced to one row a month, with a bit for each of its days, so
+    nothing is counted as distinct afterwards."""
+    titles = (daily.groupBy(F.year("date").alias("year"), F.month("date").alias("month"), "page_title")
+              .agg(F.sum(F.col("daily_views").cast("decimal(20,0)")).alias("views"),
+                   F.bit_or(F.expr("shiftleft(1, day(date) - 1)")).alias("days")))
+    return (titles.groupBy("year", "month")
+            .agg(F.coalesce(F.sum("views"), F.lit(0)).try_cast("long").alias("total_views"),
+                 F.count("page_title").alias("articles"),
+                 F.coalesce(F.bit_count(F.bit_or("days")), F.lit(0)).cast("long").alias("days")))
+
+
 def project_traffic(lines: DataFrame) -> DataFrame:
     """Per date and project code (compared exactly): lines, distinct titles and
     summed non-NULL views (NULL when none)."""

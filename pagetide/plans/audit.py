@@ -57,7 +57,8 @@ def missing_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Differences between stored daily totals and totals recomputed from landed
-    lines, on dates both sides cover (NULL equals NULL)."""
+    lines, on dates both sides cover.  A row that one side lacks is a difference, whatever
+    the other's value; where both have it, NULL equals NULL."""
     recomputed = daily_totals(tables.dump_lines(spark, data_dir)).withColumnRenamed("daily_views", "recomputed_views")
     stored = merge_repeated_days(tables.silver_days(spark, data_dir)).withColumnRenamed("daily_views", "stored_views")
     common = (recomputed.select("date").distinct()
@@ -68,17 +69,14 @@ def silver_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
     status = (F.when(F.col("in_sto").isNull(), F.lit("missing_stored"))
               .when(F.col("in_rec").isNull(), F.lit("missing_recomputed"))
               .otherwise(F.lit("changed")))
-    return (both.where(~F.col("stored_views").eqNullSafe(F.col("recomputed_views")))
+    return (both.where(F.col("in_sto").isNull() | F.col("in_rec").isNull()
+                       | ~F.col("stored_views").eqNullSafe(F.col("recomputed_views")))
             .select("date", "page_title", "stored_views", "recomputed_views", status.alias("status")))
 
 
 def monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per month: total article views, distinct articles and days with data."""
-    daily = daily_totals(tables.dump_lines(spark, data_dir))
-    return (daily.groupBy(F.year("date").alias("year"), F.month("date").alias("month"))
-            .agg(F.coalesce(F.sum("daily_views"), F.lit(0)).cast("long").alias("total_views"),
-                 F.count_distinct("page_title").alias("articles"),
-                 F.count_distinct("date").alias("days")))
+    """Per month: total article views (NULL beyond 64 bits), distinct articles and days with data."""
+    return audit.monthly_summary(daily_totals(tables.dump_lines(spark, data_dir)))
 
 
 def hourly_article_views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,12 +143,12 @@ sto AS (SELECT date, page_title, CAST(sum(daily_views) AS BIGINT) AS daily_views
 common AS (SELECT DISTINCT date FROM rec INTERSECT SELECT DISTINCT date FROM sto),
 j AS (SELECT coalesce(s.date, r.date) AS date, coalesce(s.page_title, r.page_title) AS page_title,
              s.daily_views AS stored_views, r.daily_views AS recomputed_views,
-             CASE WHEN s.page_title IS NULL THEN 'missing_stored' WHEN r.page_title IS NULL THEN 'missing_recomputed'
+             CASE WHEN s.date IS NULL THEN 'missing_stored' WHEN r.date IS NULL THEN 'missing_recomputed'
                   ELSE 'changed' END AS status
       FROM (SELECT * FROM sto WHERE date IN (SELECT date FROM common)) AS s
       FULL OUTER JOIN (SELECT * FROM rec WHERE date IN (SELECT date FROM common)) AS r
       ON s.date = r.date AND s.page_title = r.page_title)
-SELECT * FROM j WHERE stored_views IS DISTINCT FROM recomputed_views
+SELECT * FROM j WHERE status <> 'changed' OR stored_views IS DISTINCT FROM recomputed_views
 """
 
 MONTHLY_SUMMARY_SQL = f"""

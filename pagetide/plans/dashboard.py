@@ -23,19 +23,22 @@ from pagetide.sources import store, tables
 DateLike = dt.date | str | None
 
 
-def feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outside daily feed in the serving form."""
-    return normalize_serving(tables.report_feed(spark, data_dir))
+def feed_rows(spark: SparkSession, data_dir: str, *, ranked: bool = False) -> DataFrame:
+    """The outside daily feed in the serving form.
 
+    ``ranked`` is for jobs that return the daily ranks: it spreads each date over several
+    tasks.  For the others Spark leaves the ranks out of the plan."""
+    return normalize_serving(tables.report_feed(spark, data_dir), split_days=ranked)
 
-def _range(spark: SparkSession, data_dir: str, start: DateLike, end: DateLike) -> DataFrame:
-    return reports.in_range(feed_rows(spark, data_dir), start, end)
+
+def _range(spark: SparkSession, data_dir: str, start: DateLike, end: DateLike, *, ranked: bool = False) -> DataFrame:
+    return reports.in_range(feed_rows(spark, data_dir, ranked=ranked), start, end)
 
 
 def normalize_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coerce the outside feed into the serving form: typed dates and views,
     previous views, change, trend score and daily ranks; feed and note pass through."""
-    return feed_rows(spark, data_dir)
+    return feed_rows(spark, data_dir, ranked=True)
 
 
 def serve_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +88,7 @@ def date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detail_rows(spark: SparkSession, data_dir: str, start: DateLike = None, end: DateLike = None) -> DataFrame:
-    return reports.detail_rows(_range(spark, data_dir, start, end))
+    return reports.detail_rows(_range(spark, data_dir, start, end, ranked=True))
 
 
 def kpi_summary(spark: SparkSession, data_dir: str, start: DateLike = None, end: DateLike = None) -> DataFrame:
@@ -112,8 +115,8 @@ def title_history(spark: SparkSession, data_dir: str, title: str | None = None,
     """Daily series of one title in the range.  Previous views come from the whole
     feed, so the range is applied after normalisation.  Without a title, the most
     viewed article of the range is shown."""
-    rows = _range(spark, data_dir, start, end)
-    chosen = title if title is not None else reports.top_article(rows)
+    rows = _range(spark, data_dir, start, end, ranked=True)
+    chosen = title if title is not None else top_article(spark, data_dir, start, end)
     return reports.title_history(rows, chosen)
 
 
@@ -168,7 +171,7 @@ def range_report(spark: SparkSession, data_dir: str, start: DateLike = None, end
     JSON, read back from the written reports.
     """
     out_dir = out_dir or store.new_run_dir(spark, "range_report")
-    rows = _range(spark, data_dir, start, end).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = _range(spark, data_dir, start, end, ranked=True).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for name, df in range_reports(rows, n).items():
             df.write.mode("errorifexists").parquet(f"{out_dir}/{name}")
