@@ -52,11 +52,6 @@ def with_line_fields(lines: DataFrame) -> DataFrame:
     return lines.withColumns({"date": date_from_path("file_path"), "views": parse_views("count_views")})
 
 
-def with_path_parts(lines: DataFrame) -> DataFrame:
-    """Adds integer ``year``, ``month`` and ``day`` from the file path."""
-    return lines.withColumns({k: path_part("file_path", k) for k in ("year", "month", "day")})
-
-
 def english_articles(lines: DataFrame, domains: Sequence[str] = settings.ENGLISH_DOMAINS,
                      prefixes: Sequence[str] = settings.EXCLUDED_PREFIXES) -> DataFrame:
     """Kept lines with ``date`` and ``views``."""
