@@ -12,11 +12,10 @@ earlier partitions, and is broadcast back.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagetide.sources.store import ensure_checkpoint_dir
+from pagetide.sources.store import new_run_dir
 
 _ID, _PID, _FIRST, _BEFORE = "__rank_id", "__rank_part", "__rank_first", "__rank_before"
 
@@ -26,23 +25,21 @@ def split_row_number(df: DataFrame, group: str, order: list[Column], name: str,
     """Adds ``name``: the 1-based row number of each row within its ``group`` in
     ``order`` (as ``row_number() OVER (PARTITION BY group ORDER BY order)``).
 
-    The numbered rows are checkpointed (reliably, under the session's checkpoint
-    folder) before they are used twice: range bounds come from a sample whose
-    input order is not fixed, so recomputing them could move rows between
-    partitions.  Reading the checkpoint keeps the offsets and the rows in step,
-    even when an executor is lost.  The checkpoint is eager, so calling this runs
-    the range shuffle.
+    The numbered rows are written once, as a table in the shared store, before they
+    are used twice: range bounds come from a sample whose input order is not fixed,
+    so recomputing them could move rows between partitions.  Reading the table keeps
+    the offsets and the rows in step, even when an executor is lost.  Calling this
+    runs the range shuffle.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    n = partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    spark = df.sparkSession
+    n = partitions or spark.conf.get("spark.sql.shuffle.partitions")
     keys = [F.col(group).asc(), *order]
     numbered = (df.repartitionByRange(int(n), *keys).sortWithinPartitions(*keys)
                 .withColumn(_ID, F.monotonically_increasing_id())
                 .withColumn(_PID, F.shiftright(F.col(_ID), 33)))
-    # Cache while checkpointing, so the checkpoint write does not recompute the sort.
-    cached = numbered.persist(StorageLevel.MEMORY_AND_DISK)
-    numbered = cached.checkpoint(eager=True)
-    cached.unpersist()
+    table = new_run_dir(spark, "daily_ranks")
+    numbered.write.parquet(table)
+    numbered = spark.read.schema(numbered.schema).parquet(table)
     pieces = numbered.groupBy(_PID, group).agg(F.min(_ID).alias(_FIRST), F.count(F.lit(1)).alias("__n"))
     earlier = Window.partitionBy(group).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = pieces.select(F.col(_PID).alias("__o_part"), F.col(group).alias("__o_group"), _FIRST,
