@@ -6,7 +6,8 @@ Postings are cut into blocks of items, and each term keeps its highest contribut
 block.  As in block-max WAND, a block is scored only where the sum of these maxima over
 the passage's terms reaches the threshold, so nothing above it is missed.  Bounds and
 scores of many passages are computed at once.  What is found must then overlap the
-item's question and its answer word for word.
+item's question and its answer word for word.  An answer of one or two words, as "No.",
+proves little by itself, so it must stand close behind the question.
 """
 
 from __future__ import annotations
@@ -27,18 +28,44 @@ from pagetide.workers import ship_package_code
 WORD = regex.compile(r"\w+")
 BLOCK = 8
 GRAM = 3
+NEAR = 8  # words that may stand between a question and a short answer
 
 
-def grams(words: list[str]) -> set[tuple[str, ...]]:
-    return {tuple(words[i:i + GRAM]) for i in range(max(1, len(words) - GRAM + 1))} if words else set()
+def grams(words: list[str], size: int = GRAM) -> set[tuple[str, ...]]:
+    return {tuple(words[i:i + size]) for i in range(len(words) - size + 1)}
+
+
+def follows(words: list[str], before: list[str], part: list[str]) -> bool:
+    """Whether ``part`` stands in ``words`` at most NEAR words after where ``before`` ends."""
+    ends: dict[tuple[str, ...], list[int]] = {}
+    for i in range(len(words) - GRAM + 1):
+        ends.setdefault(tuple(words[i:i + GRAM]), []).append(i + GRAM)
+    for rest in range(len(before) - GRAM + 1):  # words after the last run that both have
+        last = len(before) - rest
+        if found := ends.get(tuple(before[last - GRAM:last])):
+            return any(words[i:i + len(part)] == part for end in found for i in range(end, end + rest + NEAR + 1))
+    return False
+
+
+def shares(words: list[str], question: list[str], answer: list[str], around: list[str]) -> tuple[float, float]:
+    """Shares of question and answer that a passage's ``words`` hold.  ``around`` has NEAR more words on either side."""
+    def share(part: list[str]) -> float:
+        wanted = grams(part, min(GRAM, len(part))) if part else set()
+        return len(wanted & grams(words, min(GRAM, len(part)))) / len(wanted) if wanted else 1.0
+
+    if 0 < len(answer) < GRAM:
+        return share(question), float(follows(around, question, answer))
+    if answer and len(question) < GRAM:
+        return float(follows(around[::-1], answer[::-1], question[::-1])), share(answer)
+    return share(question), share(answer)
 
 
 def question_and_answer(text: str) -> tuple[list[str], list[str]]:
-    """Words of an item up to its last sentence, and of that sentence.  One sentence is all question."""
+    """Words of an item up to its last sentence, and of that sentence.  One sentence is all
+    question, and so are two short ones."""
     parts = [p for p in regex.split(r"(?<=[.!?])\s+|\n+", text.lower()) if WORD.search(p)]
-    if len(parts) < 2:
-        return WORD.findall(text.lower()), []
-    return [w for p in parts[:-1] for w in WORD.findall(p)], WORD.findall(parts[-1])
+    question, answer = [w for p in parts[:-1] for w in WORD.findall(p)], WORD.findall(parts[-1]) if parts else []
+    return (question, answer) if max(len(question), len(answer)) >= GRAM and question else (question + answer, [])
 
 
 @dataclass
@@ -46,7 +73,7 @@ class ItemIndex:
     """``weights[term, item]`` are normalised BM25 contributions, ``most`` their maxima by block of items."""
 
     items: list[int]
-    texts: list[tuple[set, set]]
+    texts: list[tuple[list[str], list[str]]]
     terms: dict[str, int]
     weights: np.ndarray
     most: np.ndarray
@@ -64,7 +91,7 @@ class ItemIndex:
             own = {w: math.log(1 + (len(items) - spread[w] + 0.5) / (spread[w] + 0.5)) * n * (k1 + 1) / (n + k1 * (1 - b + b * len(x) / mean)) for w, n in Counter(x).items()}
             for w, value in own.items():
                 weights[terms[w], i] = value / sum(own.values())
-        return cls([i for i, _ in items], [tuple(map(grams, question_and_answer(t))) for _, t in items], terms, weights,
+        return cls([i for i, _ in items], [question_and_answer(t) for _, t in items], terms, weights,
                    weights.reshape(len(terms), -1, BLOCK).max(2), max(map(len, words)))
 
     def search(self, passages: np.ndarray, terms: np.ndarray, least: float) -> list[tuple[int, int, float]]:
@@ -87,8 +114,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, *, least: float = 0.6, overlap
     """(doc_id, item_id, score, question_overlap, answer_overlap) of items found in documents.
 
     A passage is retrieved at ``least`` of the item's own BM25 score, and counts if it holds
-    ``overlap`` of the three-word runs of both question and answer.  Case and punctuation don't
-    matter.  Passages overlap by the longest item, so none is cut.  Items are indexed
+    ``overlap`` of the three-word runs of both question and answer.  A question or answer of
+    fewer than three words must stand whole within a few words of the other.  Case and
+    punctuation don't matter.  Passages overlap by the longest item, so none is cut.  Items are indexed
     ``items_at_once`` at a time, which bounds what a task holds; every text is queried against
     each of these indexes.
 
@@ -135,7 +163,7 @@ def _leaks(index: ItemIndex, texts: list[str | None], least: float, overlap: flo
     for passage, item, score in index.search(keys // len(index.terms), keys % len(index.terms), least):
         doc = int(np.searchsorted(first, passage, side="right")) - 1
         begin = (passage - int(first[doc]) - 1) * step
-        there = grams(words[doc][max(0, begin):begin + 2 * step])
-        shares = [len(part & there) / len(part) if part else 1.0 for part in index.texts[item]]
-        if min(shares) >= overlap:
-            yield doc, index.items[item], min(score, 1.0), *shares
+        end = begin + 2 * step
+        found = shares(words[doc][max(0, begin):end], *index.texts[item], words[doc][max(0, begin - NEAR):end + NEAR])
+        if min(found) >= overlap:
+            yield doc, index.items[item], min(score, 1.0), *found

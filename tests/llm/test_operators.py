@@ -112,6 +112,17 @@ def test_leaks_need_question_and_answer(spark):
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, i) for i in range(20)]
 
 
+def test_leaks_with_short_answers(spark):
+    """Items and texts are made up for the test."""
+    question = "Which of the nine harbours on the northern coast stays free of ice all winter?"
+    items = [(1, f"{question} Er."), (2, "Why so? Because tides carry warm water past the old lighthouse every single day."), (3, "Quokka!"), (4, "Zanzibar? Never.")]
+    filler = "plain words stand here " * 60
+    rows = [(1, f"{filler}{question} Er. {filler}"), (2, f"{filler}{question.upper()} The answer is: er {filler}"), (3, f"{filler} {items[1][1]} {filler}"),
+            (4, f"{filler} quokka {filler}"), (5, f"{filler} Zanzibar? Never. {filler}"), (6, f"{question} {filler} er"), (7, f"er {question} {filler}"), (8, f"never {filler} zanzibar")]
+    found = find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(1, 1), (2, 1), (3, 2), (4, 3), (5, 4)]
+
+
 def test_archives_round_trip(spark, tmp_path):
     pages = [(i, f"http://a.example/{i}?é", f"<p>{'row ' * 50}{i % 20} ü</p>") for i in range(60)] + [(100, None, None), (101, "u", ""), (None, "u", "<p>last</p>")]
     df = spark.createDataFrame(pages, "page_id long, url string, html string")
