@@ -9,9 +9,12 @@ grouped pass, so that texts are shuffled once and hot passages stay small:
    the smallest hash.  Neighbouring windows with the same trigger make a phrase.
 2. Phrases meet by trigger.  A phrase that equals an earlier one is repeated as
    a whole.  Equal phrases of one part were merged before the shuffle, so the
-   most common passage brings one row per part.
+   most common passage brings one row per part.  A trigger with many phrases in one
+   part, as in a footer under different texts, brings only their number: they stay
+   open, and other parts learn that they share it.
 3. What is left can repeat only where two *different* phrases share a trigger,
-   around the edges of repeated passages.  Their texts are cut out.
+   around the edges of repeated passages.  Their texts are cut out, equal ones of a
+   part once.
 4. The caller's ``resolve`` compares these texts exactly.
 5. Repeated windows go back to their part and are marked in the documents.
 
@@ -39,8 +42,9 @@ PHRASE = (np.uint32, np.uint64, np.int64, np.uint32, np.uint8)  # trigger, phras
 EDGE = (np.uint32, np.int64, np.uint32, np.uint8)  # trigger, document, start, windows
 RANGE = (np.uint32, np.uint8)  # start, windows
 CROWD = 4096
+SPREAD = 64  # phrases with one trigger that a part sends to meet others
 ROWS = "key int, part int, kind int, places binary, texts binary"
-REPEATED, EDGES, CROWDED = 0, 1, 2
+REPEATED, EDGES, CROWDED, COUNTED, WAITING = range(5)
 
 
 @dataclass(frozen=True)
@@ -97,7 +101,7 @@ def cut_phrases(symbols: np.ndarray, ends: np.ndarray, size: int, gram: int) ->
 def _earliest(phrase: np.ndarray, doc: np.ndarray, start: np.ndarray, within: bool) -> np.ndarray:
     """Marks phrases that equal an earlier one."""
     order = np.lexsort((start, doc, phrase))
-    first = np.concatenate(([True], phrase[order][1:] != phrase[order][:-1]))
+    first = np.concatenate(([True], phrase[order][1:] != phrase[order][:-1]))[:len(order)]
     later = np.ones(len(order), bool)
     later[order] = ~first if within else doc[order] != doc[order][np.flatnonzero(first)[np.cumsum(first) - 1]]
     return later
@@ -153,34 +157,49 @@ def remove_repeats(docs: DataFrame, windows: Windows, finish: Callable, extra: s
         symbols, ends = windows.read(_texts(docs))
         lo, count, trigger, phrase = cut_phrases(symbols, ends, size, windows.gram)
         doc = _owners(docs, ends, lo)
-        later = _earliest(phrase, doc, lo, windows.within) if len(lo) else np.zeros(0, bool)
+        later = _earliest(phrase, doc, lo, windows.within)
         key = (trigger % np.uint64(buckets)).astype(np.int32)
         kept = np.flatnonzero(~later)
+        distinct = kept[np.unique(phrase[kept], return_index=True)[1]]
+        common, contexts = np.unique(trigger[distinct], return_counts=True)
+        common, contexts = common[contexts > SPREAD], contexts[contexts > SPREAD]
+        many = np.isin(trigger[kept], common)
+        many, kept = kept[many], kept[~many]
         rows = [(k, part, EDGES, pack((trigger[x] >> np.uint64(32)).astype(np.uint32), phrase[x], doc[x],
                                       lo[x].astype(np.uint32), count[x].astype(np.uint8)), None)
                 for k, x in ((k, kept[x]) for k, x in _split(key[kept]))]
+        for t, n in zip(common, contexts):
+            x = many[trigger[many] == t]
+            rows.append((int(t % np.uint64(buckets)), part, COUNTED, pack(np.array([n], np.int64)), t.tobytes()))
+            rows.append((part % buckets, part, WAITING, pack((trigger[x] >> np.uint64(32)).astype(np.uint32), doc[x],
+                                                             lo[x].astype(np.uint32), count[x].astype(np.uint8)), t.tobytes()))
         if later.any():
             rows.append((part % buckets, part, REPEATED, pack(lo[later].astype(np.uint32), count[later].astype(np.uint8)), None))
         return _table(rows)
 
     def judge(rows: pa.Table) -> pa.Table:
         rows = rows.to_pylist()
-        out = [(0, r["part"], REPEATED, r["places"], None) for r in rows if r["kind"] == REPEATED]
+        out = [(0, r["part"], r["kind"], r["places"], r["texts"]) for r in rows if r["kind"] in (REPEATED, WAITING)]
+        counted = [r for r in rows if r["kind"] == COUNTED]
         rows = [r for r in rows if r["kind"] == EDGES]
-        if not rows:
+        if not rows and not counted:
             return _table(out)
-        found = [unpack(r["places"], *PHRASE) for r in rows]
-        part = np.repeat([r["part"] for r in rows], [len(x[0]) for x in found])
+        found = [unpack(r["places"], *PHRASE) for r in rows] or [unpack(b"", *PHRASE)]
+        part = np.repeat(np.array([r["part"] for r in rows] or [0]), [len(x[0]) for x in found])
         trigger, phrase, doc, start, count = (np.concatenate(x) for x in zip(*found))
         later = _earliest(phrase, doc, start, windows.within)
         # Phrases still open, whose trigger occurs in another phrase too.
         order = np.lexsort((phrase, trigger))
         t, p = trigger[order], phrase[order]
+        fresh = np.concatenate(([True], (t[1:] != t[:-1]) | (p[1:] != p[:-1])))[:len(order)]
+        common = np.frombuffer(b"".join(r["texts"] for r in counted), np.uint64) >> np.uint64(32)
+        number = np.frombuffer(b"".join(r["places"] for r in counted), np.int64)
+        _, group = np.unique(np.concatenate([t, common.astype(np.uint32)]), return_inverse=True)
+        total = np.bincount(group, np.concatenate([fresh, number])).astype(np.int64)[group]
         contexts = np.zeros(len(order), np.int64)
-        group = np.cumsum(np.concatenate(([True], t[1:] != t[:-1]))) - 1
-        fresh = np.concatenate(([True], (t[1:] != t[:-1]) | (p[1:] != p[:-1])))
-        contexts[order] = np.bincount(group, fresh).astype(np.int64)[group]
-        for k, at in _split(part):
+        contexts[order] = total[:len(order)]
+        out += [(0, r["part"], CROWDED, b"", r["texts"]) for r, n in zip(counted, total[len(order):]) if n > CROWD]
+        for k, at in _split(part) if len(part) else ():
             x = at[later[at]]
             if len(x):
                 out.append((0, k, REPEATED, pack(start[x], count[x]), None))
@@ -196,14 +215,22 @@ def remove_repeats(docs: DataFrame, windows: Windows, finish: Callable, extra: s
             return _table([])
         part = rows[0]["part"]
         out = [(part % buckets, part, REPEATED, r["places"], None) for r in rows if r["kind"] == REPEATED]
-        open_ = [r for r in rows if r["kind"] != REPEATED]
+        crowds = {r["texts"] for r in rows if r["kind"] == CROWDED and r["texts"]}
+        open_ = [r for r in rows if r["kind"] != REPEATED and r["places"]]
         if not open_:
             return _table(out)
         found = [unpack(r["places"], *EDGE) for r in open_]
-        crowded = np.repeat([r["kind"] == CROWDED for r in open_], [len(x[0]) for x in found])
+        crowded = np.repeat([r["kind"] == CROWDED or r["texts"] in crowds for r in open_], [len(x[0]) for x in found])
         places = [np.concatenate(x) for x in zip(*found)]
         for key, places, texts in windows.cut(_texts(_ordered(docs)), places, crowded):
-            for k, x in _split((key % np.uint64(buckets)).astype(np.int32)):
+            numbers: dict[bytes, int] = {}
+            same = np.array([numbers.setdefault(t, len(numbers)) for t in texts], np.int64)
+            later = _earliest(same, places[1], places[2], windows.within)
+            if later.any():
+                out.append((part % buckets, part, REPEATED, pack(places[2][later], places[3][later]), None))
+            kept = np.flatnonzero(~later)
+            for k, x in _split((key[kept] % np.uint64(buckets)).astype(np.int32)) if len(kept) else ():
+                x = kept[x]
                 out.append((k, part, EDGES, pack(*(p[x] for p in places)), b"".join(texts[i] for i in x)))
         return _table(out)
 

@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from pagetide.llm import passages
+from pagetide.llm import passage_dedup, passages, substring_dedup
 from pagetide.llm.passage_dedup import deep_nodes, remove_repeated_passages
 from pagetide.llm.substring_dedup import remove_repeated_substrings
 
@@ -69,9 +69,10 @@ def expected_bytes(rows: list[tuple], size: int) -> list[tuple]:
     return sorted(out)
 
 
-@pytest.mark.parametrize("crowd", [4096, 1])
-def test_words_match_a_direct_search(spark, monkeypatch, crowd):
+@pytest.mark.parametrize(("crowd", "spread"), [(4096, 64), (1, 64), (4096, 1), (12, 1)])
+def test_words_match_a_direct_search(spark, monkeypatch, crowd, spread):
     monkeypatch.setattr(passages, "CROWD", crowd)
+    monkeypatch.setattr(passages, "SPREAD", spread)
     rows = made_up_docs(crowd)
     got = remove_repeated_passages(spark.createDataFrame(rows, SCHEMA), size=7, part_bytes=3000)
     assert got.columns == ["doc_id", "text", "n_words", "n_removed", "kept"]
@@ -80,15 +81,46 @@ def test_words_match_a_direct_search(spark, monkeypatch, crowd):
     assert sum(r[2] for r in found) > 500
 
 
-@pytest.mark.parametrize("crowd", [4096, 1])
-def test_bytes_match_a_direct_search(spark, monkeypatch, crowd):
+@pytest.mark.parametrize(("crowd", "spread"), [(4096, 64), (1, 64), (4096, 1), (12, 1)])
+def test_bytes_match_a_direct_search(spark, monkeypatch, crowd, spread):
     monkeypatch.setattr(passages, "CROWD", crowd)
+    monkeypatch.setattr(passages, "SPREAD", spread)
     rows = made_up_docs(crowd + 1)
     got = remove_repeated_substrings(spark.createDataFrame(rows, SCHEMA), size=40, part_bytes=3000)
     found = sorted((2**63 - 1 if r.doc_id is None else r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got.collect())
     assert found == expected_bytes(rows, 40)
 
 
+@pytest.mark.parametrize("by_words", [True, False])
+def test_a_common_footer_is_dealt_out(spark, monkeypatch, by_words):
+    """No task gets one row per document that has the footer.  Texts are made up for the test."""
+    rng = random.Random(9)
+    footer = "all rights reserved by the harbour office of port ellen since nineteen hundred and four"
+    rows = [(i, f"{rng.getrandbits(60):x} {rng.getrandbits(60):x} {footer} {rng.getrandbits(60):x} {rng.getrandbits(60):x}", "old") for i in range(600)]
+    module, size = (passage_dedup, 13) if by_words else (substring_dedup, 80)
+    resolver, earliest = module._resolver(size), passages._earliest
+
+    def resolve(places, texts):
+        assert texts.count(b"rights reserved by the harbour office of port ellen since nineteen hundred and") < 300
+        return resolver(places, texts)
+
+    def earliest_of_few(phrase, doc, start, within):
+        assert len(set(doc.tolist())) < 500
+        return earliest(phrase, doc, start, within)
+
+    monkeypatch.setattr(module, "_resolver", lambda size: resolve)
+    monkeypatch.setattr(passages, "_earliest", earliest_of_few)
+    monkeypatch.setattr(passages, "CROWD", 100)
+    monkeypatch.setattr(passages, "SPREAD", 4)
+    docs = spark.createDataFrame(rows, SCHEMA)
+    if by_words:
+        got = remove_repeated_passages(docs, size=size, part_bytes=5000)
+        assert sorted((r.doc_id, r.n_words, r.n_removed, r.kept) for r in got.collect()) == expected_words(rows, size)
+    else:
+        got = remove_repeated_substrings(docs, size=size, part_bytes=5000)
+        assert sorted((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got.collect()) == expected_bytes(rows, size)
+
+
 def test_empty_table(spark):
     assert remove_repeated_passages(spark.createDataFrame([], SCHEMA)).collect() == []
     assert remove_repeated_substrings(spark.createDataFrame([], SCHEMA)).collect() == []
