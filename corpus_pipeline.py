@@ -20,8 +20,14 @@ CLEAR_LANGUAGE = 0.4
 
 
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without letters, or in which no language stands out."""
-    found = identify(docs, fit(docs))
+    """Drops documents without letters, or in which no language stands out.
+
+    If no document says its language, there is nothing to learn languages from, and all
+    documents with letters stay."""
+    network = fit(docs)
+    if network is None:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = identify(docs, network)
     return (found.filter((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= CLEAR_LANGUAGE))
             .withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns))
 
