@@ -2,6 +2,9 @@
 
 ``run(spark, folder)`` reads ``documents`` and ``benchmark`` from the folder and returns
 the mix.  Between stages the documents are written as Parquet and read again.
+
+A doc_id may be null or occur more than once.  So the first stage numbers the rows, the
+others tell documents apart by that number, and the mix leaves it out.
 """
 
 from __future__ import annotations
@@ -17,30 +20,45 @@ from pagetide.llm.passage_dedup import remove_repeated_passages
 from pagetide.sources.store import new_run_dir
 
 CLEAR_LANGUAGE = 0.4
+ROW = "_row"
+
+
+def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with row numbers.  New ones are written first, so that they stay the same if a task runs again."""
+    if ROW in docs.columns:
+        return docs
+    folder = new_run_dir(spark, "numbered")
+    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without letters, or in which no language stands out.
+    """Numbers the rows and drops documents without letters, or in which no language stands out.
 
     If no document says its language, there is nothing to learn languages from, and all
     documents with letters stay."""
     network = fit(docs)
     if network is None:
-        return docs.filter(F.col("text").rlike(r"\p{L}"))
+        return docs.filter(F.col("text").rlike(r"\p{L}")).withColumn(ROW, F.monotonically_increasing_id())
     found = identify(docs, network)
     return (found.filter((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= CLEAR_LANGUAGE))
-            .withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns))
+            .withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns, F.monotonically_increasing_id().alias(ROW)))
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near copies."""
-    groups = link_similar(docs, length=5, percent=80).filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(groups, "doc_id", "left_semi").select(*docs.columns)
+    """Keeps one document of each group of near copies: the one with the smallest id, a null id
+    last, and of rows that share this id the first."""
+    docs = numbered(spark, docs)
+    groups = link_similar(docs, length=5, percent=80, id_col=ROW).select(ROW, "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)
+    first = groups.join(docs.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(F.min(order)[ROW].alias(ROW))
+    return docs.join(first, ROW, "left_semi").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cuts passages of 50 words or more that an earlier document has; others keep their layout."""
-    cut = remove_repeated_passages(docs, size=50)
+    """Cuts passages of 50 words or more that an earlier row has; others keep their layout."""
+    docs = numbered(spark, docs)
+    cut = remove_repeated_passages(docs, size=50, id_col=ROW)
     text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text"))
     return (cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
             .filter((F.col("n_removed") == 0) | (F.col("text") != "")).select(*docs.columns))
@@ -48,13 +66,15 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that hold a benchmark item."""
-    leaks = find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    docs = numbered(spark, docs)
+    leaks = find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_col=ROW)
+    return docs.join(leaks.select(F.col("doc_id").alias(ROW)).distinct(), ROW, "left_anti").select(*docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeats and samples documents so that sources reach their weights."""
-    return repeat_taken(mix_sources(docs)).select(*docs.columns, "copies")
+    docs = numbered(spark, docs)
+    return repeat_taken(mix_sources(docs, id_col=ROW)).select(*[c for c in docs.columns if c != ROW], "copies")
 
 
 STAGES = [
