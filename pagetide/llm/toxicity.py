@@ -24,6 +24,10 @@ from pagetide.sources.store import ensure_checkpoint_dir
 from pagetide.workers import ship_package_code
 
 WORD = regex.compile(r"[^\W\d_]+")
+# Words with single digits or signs between letters, but not those that usually join words.
+SIGN = r"[^\s\p{L}\p{M}'’‘\-‐–—.,;:/\"“”«»„()]"
+MASKED = regex.compile(rf"[^\W\d_]++(?:{SIGN}[^\W\d_]++)*+")
+BETWEEN = regex.compile(rf"{SIGN}(?<=[^\W\d_].)(?=[^\W\d_])")  # much faster to look for
 STEM = 5
 FUZZY_FROM = 5  # shorter terms must match exactly
 CONTEXT = 6  # words on either side
@@ -133,15 +137,25 @@ def quoted(text: str, start: int, end: int) -> bool:
     return max((line.rfind(c) for c in OPENING), default=-1) > max((line.rfind(c) for c in CLOSING), default=-1) and any(c in rest for c in CLOSING)
 
 
+def places_of_words(text: str, trie: FuzzyTrie) -> list[tuple[int, int]]:
+    """Where words start and end.  Letters around a digit or sign are one word if only the whole is a hit, as in "id1ot"."""
+    places = []
+    for m in MASKED.finditer(text):
+        parts = [p.span() for p in WORD.finditer(text, *m.span())]
+        whole = len(parts) > 1 and trie.find(m[0]) and not any(trie.find(text[a:b]) for a, b in parts)
+        places += [m.span()] if whole else parts
+    return places
+
+
 def features(text: str | None, trie: FuzzyTrie) -> list[float]:
     """Exact and misspelled hits, each in the writer's own words or reported, and their density."""
     lower = (text or "").lower()
-    words = WORD.findall(lower)
     find = trie.find
-    if not any(map(find, set(words))):
+    if not any(map(find, set(WORD.findall(lower)))) and not (BETWEEN.search(lower) and any(map(find, set(MASKED.findall(lower))))):
         return [0.0] * 5
     counts = [0, 0, 0, 0]
-    places = [(m.start(), m.end()) for m in WORD.finditer(lower)]
+    places = places_of_words(lower, trie)
+    words = [lower[a:b] for a, b in places]
     for i, word in enumerate(words):
         hit = find(word)
         if hit:

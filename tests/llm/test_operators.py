@@ -86,6 +86,15 @@ def test_toxicity_learns_terms_and_catches_misspellings(spark):
     assert toxicity.fit(docs, marks.filter("toxic = 0")).base == 0
 
 
+def test_digits_and_signs_in_place_of_letters():
+    """The texts are made up for the test."""
+    trie = toxicity.FuzzyTrie(["idiot", "trash"], [])
+    for text in ("you id1ot", "what tr@sh", "tr*sh talk"):
+        assert toxicity.features(text, trie)[2] > 0
+    assert toxicity.features("idiot!trash", trie)[0] == toxicity.features("idiot trash", trie)[0] > 0
+    assert toxicity.features("it's 5 o'clock, id 1 ot", trie) == [0.0] * 5
+
+
 def test_fingerprints_follow_edits(spark):
     rng = random.Random(4)
     texts = [prose(rng, "xa", rng.randint(30, 200)) + f" é{i}" for i in range(80)] + ["", None, "a"]
