@@ -13,6 +13,8 @@ from pagetide.llm.i_match import compare_with_edits
 from pagetide.llm.jaccard_join import link_similar
 from pagetide.llm.mixing import mix_sources
 from pagetide.llm.passage_dedup import remove_repeated_passages
+from pagetide.llm.personal_data import as_list, find_personal_data
+from pagetide.llm.source_audit import audit_sources
 from pagetide.llm.substring_dedup import remove_repeated_substrings
 from pagetide.llm.token_counts import count_tokens
 from pagetide.sources.store import new_run_dir
@@ -86,3 +88,18 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_run_dir(spark, "warc")
     archives = warc.write_archives(pages, folder, dictionary=warc.train_dictionary(pages))
     return warc.read_archives(spark, archives, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data, with counts and a digest of the plainly written kinds."""
+    plain = ("email", "ip", "card", "phone")
+    found = F.col("found")
+    counts = [F.size(F.filter(found, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in plain]
+    digest = F.sha2(as_list(F.filter(found, lambda s: s["kind"].isin(*plain))), 256)
+    return (find_personal_data(_documents(spark, data_dir))
+            .select("doc_id", *counts, digest.alias("base_sha256"), as_list(found).alias("spans")))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each language and source, how far it is from the others and which terms set it apart."""
+    return audit_sources(_documents(spark, data_dir, "lang", "source", "text"))
