@@ -94,10 +94,10 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds personal data, with counts and a digest of the plainly written kinds."""
     plain = ("email", "ip", "card", "phone")
     found = F.col("found")
-    counts = [F.size(F.filter(found, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in plain]
+    count = lambda kind: F.size(F.filter(found["kind"], lambda k: k == kind)).cast("long").alias(f"n_{kind}")
     digest = F.sha2(as_list(F.filter(found, lambda s: s["kind"].isin(*plain))), 256)
     return (find_personal_data(_documents(spark, data_dir))
-            .select("doc_id", *counts, digest.alias("base_sha256"), as_list(found).alias("spans")))
+            .select("doc_id", *map(count, plain), digest.alias("base_sha256"), as_list(found).alias("spans")))
 
 
 def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:

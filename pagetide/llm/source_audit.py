@@ -20,17 +20,20 @@ from pagetide.workers import ship_package_code
 # Letters stay, A to Z in lower case, as do all bytes of other alphabets; the rest separates terms.
 LETTERS = bytes(c if c >= 128 or chr(c).isalpha() else 32 for c in range(256)).lower()
 COUNTS = "lang string, source string, term string, n long, docs long"
-HELD = 200_000  # terms that a task counts before it passes them on
+HELD = 500_000  # terms that a task counts before it passes them on
 EXACT = "decimal(38,0)"
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Occurrences of each term and documents with it, by language and source."""
-    def table() -> pa.RecordBatch:
-        rows = [(*group, term, n, docs[group][term]) for group, terms in counts.items() for term, n in terms.items()]
-        lang, source, term, n, with_it = zip(*rows) if rows else [()] * 5
-        return pa.RecordBatch.from_arrays([pa.array(lang, pa.string()), pa.array(source, pa.string()), pa.array(term, pa.binary()).cast(pa.string()),
-                                           pa.array(n, pa.int64()), pa.array(with_it, pa.int64())], names=["lang", "source", "term", "n", "docs"])
+    def tables() -> Iterator[pa.RecordBatch]:
+        for (lang, source), found in counts.items():
+            terms = list(found)
+            yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(terms)), pa.repeat(source, len(terms)), pa.array(terms, pa.binary()).cast(pa.string()),
+                                              pa.array(found.values(), pa.int64()), pa.array(map(docs[lang, source].get, terms), pa.int64())],
+                                             names=["lang", "source", "term", "n", "docs"])
+        counts.clear()
+        docs.clear()
 
     counts: dict[tuple, Counter] = defaultdict(Counter)
     docs: dict[tuple, Counter] = defaultdict(Counter)
@@ -41,10 +44,8 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts[lang, source].update(words)
             docs[lang, source].update(set(words))
             if row % 100 == 99 and sum(map(len, counts.values())) > HELD:
-                yield table()
-                counts.clear()
-                docs.clear()
-    yield table()
+                yield from tables()
+    yield from tables()
 
 
 def _share(n: Column, size: Column, kept: Column) -> Column:
