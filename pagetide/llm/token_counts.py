@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import os
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -12,11 +13,12 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.workers import ship_package_code
+from pagetide.workers import kept_in_worker, ship_package_code
 
 CACHE = "tokenizer string, digest binary, n_tokens long"
 REMEMBERED = 400_000
-_counters: dict = {}
+TEXTS = 500  # that a worker gets at a time
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 class WordCounter:
@@ -32,6 +34,7 @@ class WordCounter:
             self._whole = lambda texts: [len(x) for x in processor.encode(texts, num_threads=1)]
             self._alone = False
         else:
+            os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
             from tokenizers import Tokenizer
             tokenizer = Tokenizer.from_str(model.decode())
             tokenizer.no_truncation()
@@ -101,14 +104,11 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache_dir: str, *, text_c
     kind = path.suffix
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if version not in _counters:
-            _counters[version] = WordCounter(kind, shipped.value)
+        counter = kept_in_worker(version, lambda: WordCounter(kind, shipped.value))
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                rows = batch.slice(at, 500)
-                counts = _counters[version].count(rows["text"].to_pylist())
-                yield pa.RecordBatch.from_arrays([pa.array([version] * len(counts)), rows["digest"].cast(pa.binary()), pa.array(counts, pa.int64())],
-                                                 names=["tokenizer", "digest", "n_tokens"])
+            counts = counter.count(batch["text"].to_pylist())
+            yield pa.RecordBatch.from_arrays([pa.array([version] * len(counts)), batch["digest"].cast(pa.binary()), pa.array(counts, pa.int64())],
+                                             names=["tokenizer", "digest", "n_tokens"])
 
     text = F.coalesce(F.col(text_col), F.lit(""))
     digest = F.unhex(F.sha2(text, 256))
@@ -118,7 +118,12 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache_dir: str, *, text_c
         return spark.read.schema(CACHE).parquet(cache_dir).filter(F.col("tokenizer") == version).groupBy("digest").agg(F.max("n_tokens").alias("n_tokens"))
 
     misses = docs.select(digest.alias("digest"), text.alias("text")).join(cached(), "digest", "left_anti").dropDuplicates(["digest"])
-    misses.mapInArrow(encode, CACHE).write.mode("append").parquet(cache_dir)
+    before = spark.conf.get(BATCH_ROWS)
+    spark.conf.set(BATCH_ROWS, TEXTS)
+    try:
+        misses.mapInArrow(encode, CACHE).write.mode("append").parquet(cache_dir)
+    finally:
+        spark.conf.set(BATCH_ROWS, before)
 
     kept = [c for c in docs.columns if c not in ("n_bytes", "n_tokens")]
     found = cached().withColumnRenamed("digest", "_digest")
