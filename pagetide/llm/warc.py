@@ -20,7 +20,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetide.sources.store import ensure_checkpoint_dir
+from pagetide.sources.store import FileSystem, ensure_checkpoint_dir
 from pagetide.workers import ship_package_code
 
 DICTIONARY_FRAME = 0x184D2A5D
@@ -100,6 +100,8 @@ def write_archives(pages: DataFrame, folder: str, *, dictionary: bytes, least_re
     first = named.filter(F.length("html") >= least_revisit).groupBy("digest").agg(F.min("id").alias("first"))
     marked = named.join(first, "digest", "left").withColumn("revisit", F.col("first").isNotNull() & ~F.col("id").eqNullSafe(F.col("first")))
 
+    folder = FileSystem(pages.sparkSession).qualified(folder)
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
         compressor = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(dictionary) if dictionary else None)
@@ -130,6 +132,7 @@ def write_archives(pages: DataFrame, folder: str, *, dictionary: bytes, least_re
 def read_archives(spark: SparkSession, archives: DataFrame, folder: str) -> DataFrame:
     """The records of the archives listed in ``archives`` (column file), several files at a time."""
     ship_package_code()
+    folder = FileSystem(spark).qualified(folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
