@@ -75,7 +75,8 @@ def normalize_serving(df: DataFrame, *, tie_columns: Sequence[str] | None = None
     out = out.where(F.col("date").isNotNull() & F.col("page_title").isNotNull())
     ties = [F.col(c).asc_nulls_last() for c in tie_columns]
     if "prev_day_views" in df.columns:
-        out = out.withColumn("prev_day_views", F.col("prev_day_views").try_cast(views_type))
+        previous = F.col("prev_day_views").try_cast(views_type)
+        out = out.withColumn("prev_day_views", F.when(~F.isnan(previous), previous))  # NaN would rank above every score
     else:
         out = with_previous_views(out, [F.col("date").asc(), F.col("daily_views").asc(), *ties])
     out = out.withColumns({"abs_change": abs_change(), "trend_score": trend_score()})

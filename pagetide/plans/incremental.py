@@ -120,6 +120,8 @@ def silver_late_files(spark: SparkSession, data_dir: str, t1: dt.datetime | None
     lines = tables.dump_lines(spark, data_dir)
     if t2 is None:
         t2 = lines.agg(F.max("landed_at")).collect()[0][0]
+    if t2 is None:  # nothing has landed
+        return daily_totals(lines).select(*TOTALS)
     if t1 is None:
         t1 = t2 - dt.timedelta(days=7)
     update_late_days(spark, lines, silver_root, t1)

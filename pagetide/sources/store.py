@@ -70,6 +70,10 @@ class FileSystem:
     def _fs(self, path: str):
         return self._path(path).getFileSystem(self._conf)
 
+    def qualified(self, path: str) -> str:
+        """``path`` with scheme and host; without a scheme it is on the default file system, not on a local disk."""
+        return str(self._fs(path).makeQualified(self._path(path)).toString())
+
     def exists(self, path: str) -> bool:
         return bool(self._fs(path).exists(self._path(path)))
 

@@ -28,7 +28,7 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, float) and math.isnan(v):
-        return None
+        return "NaN"  # not the same as NULL
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()
     if isinstance(v, dt.datetime):

@@ -102,3 +102,8 @@ def test_late_update_reads_only_the_files_of_touched_days(spark, tmp_path):
         files = {p.parent.name: p.name for p in (tmp_path / "s" / "year=2026").rglob("*.parquet")}
         before = files if day == 4 else before
     assert files["day=01"] == before["day=01"] and files["day=02"] != before["day=02"]
+
+
+def test_late_files_of_an_empty_table(spark, small_dir, tmp_path):
+    spark.read.parquet(f"{small_dir}/dump_lines.parquet").limit(0).write.parquet(f"{tmp_path}/dump_lines.parquet")
+    assert incremental.silver_late_files(spark, str(tmp_path), silver_root=f"{tmp_path}/silver").collect() == []

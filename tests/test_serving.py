@@ -77,3 +77,11 @@ def test_empty_range_gives_one_kpi_row_and_empty_reports(spark):
     assert reports.top_articles(rows).count() == 0 and reports.pareto(rows).count() == 0
     assert reports.peak_day(rows).count() == 0 and reports.top_trending(rows).count() == 0
     assert reports.total_views(rows).first().total_views == 0.0
+
+
+def test_unknown_previous_views_do_not_lead_the_trending_list(spark):
+    rows = [("A", "2026-03-01", 50.0, float("nan")), ("B", "2026-03-01", 900.0, 100.0), ("C", "2026-03-01", 10.0, None)]
+    served = normalize_serving(spark.createDataFrame(rows, "page_title string, date string, daily_views double, prev_day_views double"))
+    got = {r.page_title: r for r in served.collect()}
+    assert got["A"].prev_day_views is None and got["A"].trend_score is None and got["B"].rank_trending == 1
+    assert reports.top_trending(served, 5).first().page_title == "B"
