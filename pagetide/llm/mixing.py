@@ -9,6 +9,7 @@ from pagetide.sources.store import ensure_checkpoint_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
 DRAWS = 1 << 30
+FEW_SOURCES = 10_000
 
 
 def word_count(text: Column) -> Column:
@@ -66,8 +67,10 @@ def mix_sources(docs: DataFrame, *, weights: tuple[float, ...] = (1, 2, 3), most
     rate = F.when(F.col("source_size") > 0, F.least(F.col("target") / F.col("source_size"), F.lit(float(most)))).otherwise(0.0)
     targets = source_targets(sizes, weights, most).withColumn("rate", rate).withColumn("part", F.col("rate") - F.floor("rate")).checkpoint()
 
+    # Rows of few sources go to every task; then no text has to meet the others of its source.
+    beside = F.broadcast if targets.count() <= FEW_SOURCES else lambda rows: rows
     same = F.col("s.source").eqNullSafe(F.col("t.source"))
-    drawn = (sizes.alias("s").join(targets.alias("t"), same).groupBy("t.source")
+    drawn = (sizes.alias("s").join(beside(targets).alias("t"), same).groupBy("t.source")
              .agg(F.max(F.col("part") * F.col("source_size")).alias("wanted"),
                   *[F.sum(F.when(_draw(F.col("id"), i) < F.col("part"), F.col("size")).otherwise(0)).alias(f"by_{i}") for i in range(seeds)]))
     misses = F.array(*[F.struct(F.abs(F.col(f"by_{i}") - F.col("wanted")).alias("miss"), F.lit(i).alias("seed")) for i in range(seeds)])
@@ -78,7 +81,7 @@ def mix_sources(docs: DataFrame, *, weights: tuple[float, ...] = (1, 2, 3), most
     new = ("size", "source_size", "target", "copies", "taken")
     kept = [F.col(f"d.`{c}`") for c in docs.columns if c not in new]
     copies = (F.floor("rate") + (_draw(F.col(f"d.`{id_col}`"), F.col("seed")) < F.col("part")).cast("long")).alias("copies")
-    return (docs.alias("d").join(rates, F.col(f"d.`{source_col}`").eqNullSafe(F.col("_source")))
+    return (docs.alias("d").join(beside(rates), F.col(f"d.`{source_col}`").eqNullSafe(F.col("_source")))
             .select(*kept, word_count(F.col(f"d.`{text_col}`")).alias("size"), rates["source_size"], rates["target"], copies)
             .withColumn("taken", F.col("copies") * F.col("size")))
 

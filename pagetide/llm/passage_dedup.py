@@ -37,7 +37,7 @@ def _cutter(size: int):
         long = np.repeat(crowded, count)
         prefixes = [b" ".join(found[s:s + (size if many else SHORT_PREFIX)]) for s, many in zip(each.tolist(), long.tolist())]
         yield (text_hashes(prefixes),
-               [np.repeat(trigger, count), np.repeat(doc, count), each.astype(np.uint32), np.ones(len(each), np.uint8)],
+               [np.repeat(trigger, count), np.repeat(doc, count), each.astype(np.uint32), np.ones(len(each), places[3].dtype)],
                [b" ".join(found[s:s + size]) + b"\n" for s in each.tolist()])
 
     return cut

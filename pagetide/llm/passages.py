@@ -38,9 +38,8 @@ from pagetide.workers import ship_package_code
 
 CHUNK = 1 << 16
 LAST_ID = np.iinfo(np.int64).max
-PHRASE = (np.uint32, np.uint64, np.int64, np.uint32, np.uint8)  # trigger, phrase hash, document, start, windows
-EDGE = (np.uint32, np.int64, np.uint32, np.uint8)  # trigger, document, start, windows
-RANGE = (np.uint32, np.uint8)  # start, windows
+PHRASE = (np.uint32, np.uint64, np.int64, np.uint32)  # trigger, phrase hash, document, start
+EDGE = (np.uint32, np.int64, np.uint32)  # trigger, document, start
 CROWD = 4096
 SPREAD = 64  # phrases with one trigger that a part sends to meet others
 ROWS = "key int, part int, kind int, places binary, texts binary"
@@ -145,6 +144,7 @@ def remove_repeats(docs: DataFrame, windows: Windows, finish: Callable, extra: s
     parts = max(1, math.ceil(total / part_bytes))
     buckets = max(1, math.ceil(parts / 4))
     size = windows.size
+    short = np.uint8 if size < 256 else np.uint32  # holds the number of windows with one trigger, at most ``size``
 
     named = docs.select(F.pmod(F.xxhash64(F.col(id_col)), F.lit(parts)).cast("int").alias("_part"),
                         F.col(id_col).cast("long").alias("_id"), F.col(text_col).cast("binary").alias("_text"),
@@ -166,15 +166,15 @@ def remove_repeats(docs: DataFrame, windows: Windows, finish: Callable, extra: s
         many = np.isin(trigger[kept], common)
         many, kept = kept[many], kept[~many]
         rows = [(k, part, EDGES, pack((trigger[x] >> np.uint64(32)).astype(np.uint32), phrase[x], doc[x],
-                                      lo[x].astype(np.uint32), count[x].astype(np.uint8)), None)
+                                      lo[x].astype(np.uint32), count[x].astype(short)), None)
                 for k, x in ((k, kept[x]) for k, x in _split(key[kept]))]
         for t, n in zip(common, contexts):
             x = many[trigger[many] == t]
             rows.append((int(t % np.uint64(buckets)), part, COUNTED, pack(np.array([n], np.int64)), t.tobytes()))
             rows.append((part % buckets, part, WAITING, pack((trigger[x] >> np.uint64(32)).astype(np.uint32), doc[x],
-                                                             lo[x].astype(np.uint32), count[x].astype(np.uint8)), t.tobytes()))
+                                                             lo[x].astype(np.uint32), count[x].astype(short)), t.tobytes()))
         if later.any():
-            rows.append((part % buckets, part, REPEATED, pack(lo[later].astype(np.uint32), count[later].astype(np.uint8)), None))
+            rows.append((part % buckets, part, REPEATED, pack(lo[later].astype(np.uint32), count[later].astype(short)), None))
         return _table(rows)
 
     def judge(rows: pa.Table) -> pa.Table:
@@ -184,7 +184,7 @@ def remove_repeats(docs: DataFrame, windows: Windows, finish: Callable, extra: s
         rows = [r for r in rows if r["kind"] == EDGES]
         if not rows and not counted:
             return _table(out)
-        found = [unpack(r["places"], *PHRASE) for r in rows] or [unpack(b"", *PHRASE)]
+        found = [unpack(r["places"], *PHRASE, short) for r in rows] or [unpack(b"", *PHRASE, short)]
         part = np.repeat(np.array([r["part"] for r in rows] or [0]), [len(x[0]) for x in found])
         trigger, phrase, doc, start, count = (np.concatenate(x) for x in zip(*found))
         later = _earliest(phrase, doc, start, windows.within)
@@ -219,7 +219,7 @@ def remove_repeats(docs: DataFrame, windows: Windows, finish: Callable, extra: s
         open_ = [r for r in rows if r["kind"] != REPEATED and r["places"]]
         if not open_:
             return _table(out)
-        found = [unpack(r["places"], *EDGE) for r in open_]
+        found = [unpack(r["places"], *EDGE, short) for r in open_]
         crowded = np.repeat([r["kind"] == CROWDED or r["texts"] in crowds for r in open_], [len(x[0]) for x in found])
         places = [np.concatenate(x) for x in zip(*found)]
         for key, places, texts in windows.cut(_texts(_ordered(docs)), places, crowded):
@@ -239,14 +239,14 @@ def remove_repeats(docs: DataFrame, windows: Windows, finish: Callable, extra: s
         out = [(0, r["part"], REPEATED, r["places"], None) for r in rows if r["kind"] == REPEATED]
         rows = [r for r in rows if r["kind"] == EDGES]
         if rows:
-            found = [unpack(r["places"], *EDGE) for r in rows]
+            found = [unpack(r["places"], *EDGE, short) for r in rows]
             part = np.repeat([r["part"] for r in rows], [len(x[0]) for x in found])
             owner, start = windows.resolve([np.concatenate(x) for x in zip(*found)], b"".join(r["texts"] for r in rows))
             if len(owner):
                 new = np.flatnonzero(np.concatenate(([True], (np.diff(owner) != 0) | (np.diff(start) != 1))))
                 owner, start, count = owner[new], start[new], np.diff(np.append(new, len(owner)))
                 for k, x in _split(part[owner]):
-                    out.append((0, k, REPEATED, pack(start[x].astype(np.uint32), count[x].astype(np.uint8)), None))
+                    out.append((0, k, REPEATED, pack(start[x].astype(np.uint32), count[x].astype(short)), None))
         return _table(out)
 
     def mark(docs: pa.Table, rows: pa.Table) -> pa.Table:
@@ -257,7 +257,7 @@ def remove_repeats(docs: DataFrame, windows: Windows, finish: Callable, extra: s
             """Mask of the n symbols covered by repeated windows."""
             steps = np.zeros(n + 1, np.int32)
             for places in rows["places"].to_pylist():
-                start, count = unpack(places, *RANGE)
+                start, count = unpack(places, np.uint32, short)
                 np.add.at(steps, start, 1)
                 np.add.at(steps, start.astype(np.int64) + count + size - 1, -1)
             return np.cumsum(steps[:n]) > 0

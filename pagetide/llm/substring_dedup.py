@@ -36,7 +36,7 @@ def _cutter(size: int):
             each = np.repeat(start[crowded].astype(np.int64), count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
             windows = [joined[s:s + size] for s in each.tolist()]
             yield (text_hashes(windows),
-                   [np.repeat(trigger[crowded], count), np.repeat(doc[crowded], count), each.astype(np.uint32), np.ones(len(each), np.uint8)],
+                   [np.repeat(trigger[crowded], count), np.repeat(doc[crowded], count), each.astype(np.uint32), np.ones(len(each), places[3].dtype)],
                    windows)
 
     return cut

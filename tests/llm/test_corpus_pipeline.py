@@ -33,3 +33,23 @@ def test_null_and_repeated_ids(spark, tmp_path):
     whole = [texts[i] for i in (0, 1, 2, 4, 6, 10)]
     assert all(got.count(x) == 1 for x in whole) and len(got) == len(whole) + 2
     assert sum(passage in t for _, t in got) == 1 and not any(leaked in t or other in t for _, t in got)
+
+
+def test_further_columns_come_through_unchanged(spark, tmp_path):
+    rng = random.Random(7)
+    names = ["score", "size", "copies", "copy", "kept", "target", "_row", "id", "document", "lang_pred", "component_id", "n_words", "a.b", "taken"]
+    text = lambda i: " ".join(f"w{rng.getrandbits(20):x}" for _ in range(60 + i))
+    rows = [(i, text(i), "xa" if i % 2 else None, "a", 0, *[f"{n} {i}" for n in names]) for i in range(30)]
+    docs = spark.createDataFrame(rows, SCHEMA + "".join(f", `{n}` string" for n in names))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, text(0))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    mix = corpus_pipeline.run(spark, str(tmp_path))
+    got = mix.collect()
+    assert mix.columns == docs.columns and {r.doc_id for r in got} == set(range(30))
+    assert all(r[5:] == rows[r.doc_id][5:] and r.text == rows[r.doc_id][1] for r in got)
+
+
+def test_empty_table(spark, tmp_path):
+    spark.createDataFrame([], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, "an item of the benchmark")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

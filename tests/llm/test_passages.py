@@ -91,6 +91,17 @@ def test_bytes_match_a_direct_search(spark, monkeypatch, crowd, spread):
     assert found == expected_bytes(rows, 40)
 
 
+@pytest.mark.parametrize("size", [255, 256, 500, 700])
+def test_large_windows_match_a_direct_search(spark, size):
+    rng = random.Random(size)
+    passage = [f"{rng.getrandbits(16):x}" for _ in range(3000)]
+    rows = [(i, " ".join([f"own{i}"] * i + passage[rng.randint(0, 900):rng.randint(1500, 3000)] + [f"{rng.getrandbits(20)}" for _ in range(50)]), "old") for i in range(8)]
+    got = remove_repeated_passages(spark.createDataFrame(rows, SCHEMA), size=size).collect()
+    assert sorted((r.doc_id, r.n_words, r.n_removed, r.kept) for r in got) == expected_words(rows, size)
+    got = remove_repeated_substrings(spark.createDataFrame(rows, SCHEMA), size=size).collect()
+    assert sorted((r.doc_id, r.n_bytes, r.n_removed, r.n_spans) for r in got) == [x[:4] for x in expected_bytes(rows, size)]
+
+
 @pytest.mark.parametrize("by_words", [True, False])
 def test_a_common_footer_is_dealt_out(spark, monkeypatch, by_words):
     """No task gets one row per document that has the footer.  Texts are made up for the test."""
