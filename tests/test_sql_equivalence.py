@@ -8,7 +8,7 @@ import os
 import pytest
 
 from pagetide.operators.rollup import DAILY_TOTALS_SQL
-from pagetide.plans import analytics, articles, audit, dashboard, gold, ingest, refresh, silver
+from pagetide.plans import analytics, articles, audit, dashboard, gold, history, ingest, refresh, silver
 
 from .compare import assert_same
 
@@ -72,6 +72,8 @@ CASES = [
     (articles.top_list_revisions, articles.TOP_LIST_REVISIONS_SQL),
     (articles.traffic_events, articles.TRAFFIC_EVENTS_SQL),
     (articles.mobile_share_by_title, articles.MOBILE_SHARE_BY_TITLE_SQL),
+    (history.totals_as_of, history.TOTALS_HISTORY_SQL),
+    (history.range_totals, history.RANGE_TOTALS_SQL),
 ]
 
 
