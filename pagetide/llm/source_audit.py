@@ -50,11 +50,12 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _share(n: Column, size: Column, kept: Column) -> Column:
     """A term's smoothed share of a group's terms, in billionths."""
-    return F.call_function("div", (n + 1).cast("decimal(19,0)") * F.lit(10**9), F.greatest(size + kept, F.lit(1)).cast("decimal(19,0)")) + 1
+    part = lambda kind: F.call_function("div", (n + 1).cast(kind) * F.lit(10**9), F.greatest(size + kept, F.lit(1)).cast(kind))
+    return F.when(n < 9 * 10**9, part("long")).otherwise(part("decimal(19,0)")) + 1
 
 
 def _distance(p: Column, q: Column) -> Column:
-    return F.call_function("div", (p - q) * (p - q), q).cast(EXACT)
+    return F.call_function("div", (p - q) * (p - q), q)
 
 
 def _pair_values(kept: DataFrame, sizes: DataFrame) -> DataFrame:
@@ -68,20 +69,20 @@ def _pair_values(kept: DataFrame, sizes: DataFrame) -> DataFrame:
     value = lambda a, b: _distance(_share(a, F.col("size"), F.col("kept")), _share(b, F.col("item_size"), F.col("kept")))
 
     term = kept.select("lang", F.explode("counts").alias("c")).groupBy("lang", "c.source", "c.n").agg(F.count("*").alias("terms"))
-    mine = both.join(term, ["lang", "source"]).select("lang", "source", "item", (F.col("terms") * (value(F.col("n"), zero) - value(zero, zero))).alias("value"))
+    mine = both.join(term, ["lang", "source"]).select("lang", "source", "item", (F.col("terms") * (value(F.col("n"), zero) - value(zero, zero)).cast(EXACT)).alias("value"))
     theirs = (both.join(term.withColumnRenamed("source", "item"), ["lang", "item"])
-              .select("lang", "source", "item", (F.col("terms") * (value(zero, F.col("n")) - value(zero, zero))).alias("value")))
+              .select("lang", "source", "item", (F.col("terms") * (value(zero, F.col("n")) - value(zero, zero)).cast(EXACT)).alias("value")))
 
     vectors = kept.groupBy("lang", "counts").agg(F.count("*").alias("terms"))
     cells = (vectors.select("lang", "terms", "counts", F.explode("counts").alias("a")).select("lang", "terms", "a", F.explode("counts").alias("b"))
              .filter("a.source < b.source").groupBy("lang", F.col("a.source").alias("source"), F.col("b.source").alias("item"), F.col("a.n").alias("n"), F.col("b.n").alias("m"))
              .agg(F.sum("terms").alias("terms")))
     n, m = F.col("n"), F.col("m")
-    change = F.col("terms") * (value(n, m) - value(n, zero) - value(zero, m) + value(zero, zero))
+    change = F.col("terms") * (value(n, m) - value(n, zero) - value(zero, m) + value(zero, zero)).cast(EXACT)
     turned = cells.select("lang", F.col("item").alias("source"), F.col("source").alias("item"), F.col("m").alias("n"), F.col("n").alias("m"), "terms")
     shared = cells.unionByName(turned).join(both, ["lang", "source", "item"]).select("lang", "source", "item", change.alias("value"))
 
-    start = both.select("lang", "source", "item", (F.col("kept") * value(zero, zero)).alias("value"))
+    start = both.select("lang", "source", "item", (F.col("kept") * value(zero, zero).cast(EXACT)).alias("value"))
     return start.unionByName(mine).unionByName(theirs).unionByName(shared).groupBy("lang", "source", "item").agg(F.sum("value").cast("long").alias("value"))
 
 
@@ -92,7 +93,7 @@ def _top_terms(kept: DataFrame, sizes: DataFrame, langs: DataFrame, ranks: int)
     q = _share(F.col("total"), F.col("lang_size"), F.col("kept"))
     cells = (terms.groupBy("lang", "source", "n", "total").agg(F.count("*").alias("terms"))
              .join(sizes, ["lang", "source"]).join(langs.select("lang", "lang_size"), "lang").filter(p > q)
-             .select("lang", "source", "n", "total", "terms", _distance(p, q).cast("long").alias("value")))
+             .select("lang", "source", "n", "total", "terms", _distance(p, q).alias("value")))
     group = Window.partitionBy("lang", "source").orderBy(F.desc("value"))
     top = cells.withColumn("place", F.rank().over(group)).filter(F.col("place") <= ranks)
     merged = (top.groupBy("lang", "source", "value").agg(F.sum("terms").alias("terms"), F.collect_list(F.struct("n", "total")).alias("cells"))
