@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pagetide import settings
 from pagetide.functions.parsing import file_hour
 from pagetide.functions.titles import canonical_title
+from pagetide.operators import misspellings
 from pagetide.operators.rollup import DAILY_TOTALS_SQL, daily_totals
 from pagetide.operators.selection import (LINES_SQL, english_articles, has_excluded_prefix, has_title, is_english,
                                           with_line_fields)
@@ -43,6 +44,13 @@ def canonical_daily_views(spark: SparkSession, data_dir: str) -> DataFrame:
                                                F.count(F.lit(1)).alias("spellings"))
 
 
+def misspelled_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rarely viewed English titles that look like misspellings of a popular one, with the views they divert."""
+    lines = english_articles(tables.dump_lines(spark, data_dir))
+    totals = lines.groupBy("page_title").agg(F.try_sum("views").alias("total_views"))
+    return misspellings.misspelled_titles(totals)
+
+
 def project_of(domain: str = "domain_code") -> Column:
     """The project of a domain code: ``m``, which marks the mobile site, is left out after the first part."""
     return F.regexp_replace(domain, r"\.m(?=\.|\z)", "")
