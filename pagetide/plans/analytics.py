@@ -77,7 +77,7 @@ WITH d AS (SELECT page_title, date, CAST(daily_views AS DOUBLE) AS y, CAST(date_
                   AS DOUBLE) AS x
            FROM ({DAILY_TOTALS_SQL}) AS t WHERE daily_views IS NOT NULL),
 s AS (SELECT page_title, count(*) AS days, min(date) AS first_date, max(date) AS last_date, avg(y) AS mean_views,
-             max(y) AS max_views, regr_slope(y, x) AS slope
+             max(y) AS max_views, CASE WHEN count(*) > 1 THEN regr_slope(y, x) END AS slope
       FROM d GROUP BY page_title),
 f AS (SELECT *, CASE WHEN mean_views > 0 THEN max_views / mean_views END AS peak_ratio,
              CASE WHEN mean_views > 0 THEN slope / mean_views END AS trend FROM s)
