@@ -7,11 +7,12 @@ import hashlib
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from pagetide.llm import i_match, language_id, toxicity, warc
-from pagetide.llm.decontaminate import find_leaks
+from pagetide.llm.decontaminate import ItemIndex, find_leaks
 from pagetide.llm.mixing import mix_sources, repeat_taken
 from pagetide.llm.token_counts import count_tokens
 
@@ -117,10 +118,38 @@ def test_leaks_need_question_and_answer(spark):
     around = lambda text: prose(rng, "xa", rng.randint(0, 200)) + " " + text + " " + prose(rng, "xb", rng.randint(0, 200))
     rows = [(i, around(items[i][1].upper())) for i in range(20)] + [(100 + i, around(items[i][1].split(". ")[0])) for i in range(10)]
     rows += [(200, None), (201, ""), (3, rows[3][1]), (202, prose(rng, "xa", 5000))]
-    found = find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"), items_at_once=12)
+    found = find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"), words_at_once=500)
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, i) for i in range(20)]
 
 
+def test_index_finds_all_that_direct_scoring_finds():
+    rng = np.random.default_rng(6)
+    word = lambda: f"w{int(rng.zipf(1.3)) % 400}"
+    items = [(i, " ".join(word() for _ in range(rng.integers(1, 40)))) for i in range(203)]
+    index = ItemIndex.build(items)
+    weights = np.zeros((len(index.terms), index.width))
+    weights[index.keys // index.width, index.keys % index.width] = index.weights
+    assert weights.sum(0)[:203] == pytest.approx(1)
+    queries = [sorted({index.terms[w] for w in (word() for _ in range(rng.integers(1, 150))) if w in index.terms}) for _ in range(300)]
+    passages, terms = np.repeat(np.arange(300), [len(q) for q in queries]), np.array([t for q in queries for t in q])
+    for least in (0.3, 0.6, 0.9):
+        wanted = {(p, int(i)) for p, q in enumerate(queries) for i in np.flatnonzero(weights[q].sum(0) >= least - 1e-9)}
+        got = list(index.search(passages, terms, least))
+        assert {(p, i) for p, i, _ in got} == wanted and len(got) == len(wanted) > 20
+        assert all(score == pytest.approx(weights[queries[p], i].sum()) for p, i, score in got)
+    assert list(index.search(passages[:0], terms[:0], 0.6)) == []
+
+
+def test_leaks_in_very_long_texts_and_empty_tables(spark):
+    rng = random.Random(7)
+    items = spark.createDataFrame([(i, prose(rng, "xa", 30) + f" q{i}. " + prose(rng, "xb", 8) + f" r{i}.") for i in range(9)], "item_id long, text string")
+    texts = {r.item_id: r.text for r in items.collect()}
+    filler = prose(rng, "xb", 49_990)  # the second item lies across the end of a piece
+    docs = spark.createDataFrame([(1, f"{texts[1]} {filler} {texts[2]} {filler} {texts[3]}", "old")], "doc_id long, text string, score string")
+    assert sorted(r.item_id for r in find_leaks(docs, items).collect()) == [1, 2, 3]
+    assert find_leaks(docs, items.limit(0)).count() == find_leaks(docs.limit(0), items).count() == 0
+
+
 def test_leaks_with_short_answers(spark):
     """Items and texts are made up for the test."""
     question = "Which of the nine harbours on the northern coast stays free of ice all winter?"
