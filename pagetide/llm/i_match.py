@@ -4,7 +4,8 @@ The lexicon holds the terms within a band of inverse document frequency.  Random
 of it are drawn by hashing, and a fingerprint has one part for each subset: an
 order-free hash of the distinct terms that the document has in it.  A part changes only
 if an edit touches its subset, so similar texts keep many parts.  Subsets shrink by
-halves; a document uses the two sizes at which it has about one term in each subset.
+quarters.  A document uses the two sizes at which it has about one term in each subset, so
+documents share a size even if one has several times the terms of the other.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from pagetide.sources.store import ensure_checkpoint_dir
 
 SUBSETS = 12
+STEP = 2  # each size of subsets is 1 / 2 ** STEP of the one before
 LAST_ID = 2**63 - 1
 
 
@@ -47,9 +49,9 @@ def following(ids: DataFrame) -> DataFrame:
 
 
 def _parts(term: Column, level: Column, present: Column) -> list[Column]:
-    """Aggregates: for the sizes ``level`` and ``level + 1``, a hash of the terms in each subset."""
+    """Aggregates: for the sizes ``level`` and ``level + STEP``, a hash of the terms in each subset."""
     out = []
-    for step in (0, 1):
+    for step in (0, STEP):
         size = F.call_function("shiftleft", F.lit(1).cast("long"), (level + step).cast("int"))
         for i in range(SUBSETS):
             draw = F.xxhash64(F.lit(i), term)
@@ -66,8 +68,8 @@ def likeness(a: Column, b: Column) -> Column:
     half = lambda x, upper: F.slice(x["parts"], SUBSETS + 1 if upper else 1, SUBSETS)
     equal = lambda x, y: F.zip_with(x, y, lambda p, q: F.when(p.isNotNull() | q.isNotNull(), p.eqNullSafe(q)))
     parts = (F.when(a["level"] == b["level"], equal(a["parts"], b["parts"]))
-             .when(a["level"] + 1 == b["level"], equal(half(a, True), half(b, False)))
-             .when(a["level"] == b["level"] + 1, equal(half(a, False), half(b, True))))
+             .when(a["level"] + STEP == b["level"], equal(half(a, True), half(b, False)))
+             .when(a["level"] == b["level"] + STEP, equal(half(a, False), half(b, True))))
     used, same = F.size(F.filter(parts, lambda p: p.isNotNull())), F.size(F.filter(parts, lambda p: p))
     return (F.when(a["whole"] == b["whole"], 1.0).when(parts.isNull() | (used == 0), 0.0).otherwise(same / F.greatest(used, F.lit(1))))
 
@@ -104,7 +106,7 @@ def compare_with_edits(docs: DataFrame, *, share: int = 4, lowest: float = 1.6,
     edited = F.concat(F.substring(F.col("text"), F.lit(1), n - cut), F.substring(F.col("lent"), F.lit(1), cut))
     both = texts.join(lent, texts["id"] == lent["before"]).select("id", "next", "text", edited.alias("edited"))
 
-    level = lambda t: F.floor(F.log2(F.greatest(F.size(t), F.lit(1)))).cast("int")
+    level = lambda t: (F.floor(F.log2(F.greatest(F.size(t), F.lit(1))) / STEP) * STEP).cast("int")
     words = both.select("id", F.xxhash64("text").alias("whole"), terms(F.col("text")).alias("a"), terms(F.col("edited")).alias("b"))
     rows = (words.select("id", "whole", level(F.col("a")).alias("level_a"), level(F.col("b")).alias("level_b"),
                          F.explode(F.array(F.struct(F.lit(True).alias("own"), F.col("a").alias("terms")), F.struct(F.lit(False).alias("own"), F.col("b").alias("terms")))).alias("side"))
