@@ -5,12 +5,15 @@ than others.  Its trie is intersected with Levenshtein automata: a state is the
 trie nodes reachable with at most one edit, and states are built as texts need them, so
 a word costs one lookup per letter and most words fail after a few.  Hits count by their
 context: inside quotation marks, or near a word of reporting, they weigh in separately,
-and a logistic model learns from labels what each kind means.
+and a logistic model learns from labels what each kind means.  Words of reporting are
+learned too, in whatever language: they stand near hits in harmless texts and hardly ever
+in toxic ones.
 """
 
 from __future__ import annotations
 
 import math
+from bisect import bisect
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -31,8 +34,7 @@ BETWEEN = regex.compile(rf"{SIGN}(?<=[^\W\d_].)(?=[^\W\d_])")  # much faster to
 STEM = 5
 FUZZY_FROM = 5  # shorter terms must match exactly
 CONTEXT = 6  # words on either side
-REPORTING = frozenset("said says say wrote writes called quote quoted quotes cited reported".split())
-OPENING, CLOSING, EITHER = "“«„", "”»", '"'
+QUOTATION = regex.compile('"[^"\n]*+"|“[^”\n]*+”|„[^“”\n]*+[“”]|«[^»\n]*+»|»[^«\n]*+«')
 REMEMBERED = 400_000
 
 
@@ -116,6 +118,7 @@ class ToxicityModel:
 
     words: list[str] = field(default_factory=list)
     stems: list[str] = field(default_factory=list)
+    reporting: frozenset[str] = frozenset()
     weights: np.ndarray | None = None
     base: float = 0.0
 
@@ -128,15 +131,6 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(rows @ self.weights[1:] + self.weights[0], -50, 50)))
 
 
-def quoted(text: str, start: int, end: int) -> bool:
-    """Whether a passage stands inside quotation marks on its line."""
-    line = text[text.rfind("\n", 0, start) + 1:start]
-    rest = text[end:text.find("\n", end) if text.find("\n", end) >= 0 else len(text)]
-    if line.count(EITHER) % 2 and EITHER in rest:
-        return True
-    return max((line.rfind(c) for c in OPENING), default=-1) > max((line.rfind(c) for c in CLOSING), default=-1) and any(c in rest for c in CLOSING)
-
-
 def places_of_words(text: str, trie: FuzzyTrie) -> list[tuple[int, int]]:
     """Where words start and end.  Letters around a digit or sign are one word if only the whole is a hit, as in "id1ot"."""
     places = []
@@ -147,21 +141,50 @@ def places_of_words(text: str, trie: FuzzyTrie) -> list[tuple[int, int]]:
     return places
 
 
-def features(text: str | None, trie: FuzzyTrie) -> list[float]:
-    """Exact and misspelled hits, each in the writer's own words or reported, and their density."""
+def hits_in_context(text: str | None, trie: FuzzyTrie) -> tuple[int, list[tuple[int, bool, list[str]]]]:
+    """Number of words, and for each hit its kind, whether it stands in quotation marks on its line, and the words around it."""
     lower = (text or "").lower()
     find = trie.find
     if not any(map(find, set(WORD.findall(lower)))) and not (BETWEEN.search(lower) and any(map(find, set(MASKED.findall(lower))))):
-        return [0.0] * 5
-    counts = [0, 0, 0, 0]
+        return 0, []
     places = places_of_words(lower, trie)
     words = [lower[a:b] for a, b in places]
+    quotations = [m.span() for m in QUOTATION.finditer(lower)]
+    hits = []
     for i, word in enumerate(words):
-        hit = find(word)
-        if hit:
-            reported = quoted(lower, *places[i]) or not REPORTING.isdisjoint(words[max(0, i - CONTEXT):i + CONTEXT + 1])
-            counts[2 * (hit == 1) + reported] += 1
-    return [*(math.log1p(c) for c in counts), 10 * sum(counts) / len(words)]
+        if kind := find(word):
+            before = bisect(quotations, places[i]) - 1
+            quoted = before >= 0 and places[i][1] <= quotations[before][1]
+            hits.append((kind, quoted, words[max(0, i - CONTEXT):i] + words[i + 1:i + CONTEXT + 1]))
+    return len(words), hits
+
+
+def features(text: str | None, trie: FuzzyTrie, reporting: frozenset[str] = frozenset()) -> list[float]:
+    """Exact and misspelled hits, each in the writer's own words or reported, and their density."""
+    length, hits = hits_in_context(text, trie)
+    counts = [0, 0, 0, 0]
+    for kind, quoted, around in hits:
+        counts[2 * (kind == 1) + (quoted or not reporting.isdisjoint(around))] += 1
+    return [*(math.log1p(c) for c in counts), 10 * len(hits) / max(length, 1)]
+
+
+def words_of_reporting(sample: DataFrame, model: ToxicityModel, most: int) -> frozenset[str]:
+    """Up to ``most`` words that stand near hits in at least a tenth of the harmless texts with hits, and ten times as often as in toxic ones."""
+    def nearby(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        trie = model.trie()
+        for rows in batches:
+            found = [(toxic, word) for toxic, text in zip(rows["toxic"], rows["text"]) if (hits := hits_in_context(text, trie)[1])
+                     for word in {"", *(w for _, _, around in hits for w in around if not trie.find(w))}]
+            yield pd.DataFrame(found, columns=["toxic", "word"]).astype({"toxic": "int32"})
+
+    counts = (sample.select("toxic", "text").mapInPandas(nearby, "toxic int, word string").groupBy("word")
+              .agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good")).checkpoint())
+    texts = counts.filter("word = ''").first()  # the empty word stands for the text
+    if texts is None:
+        return frozenset()
+    often = (F.col("good") + 0.5) / (texts.good + 1) >= 10 * (F.col("bad") + 0.5) / (texts.bad + 1)
+    chosen = counts.filter((F.col("word") != "") & (F.col("good") >= max(3, texts.good / 10)) & often)
+    return frozenset(r.word for r in chosen.orderBy(F.desc("good"), "word").limit(most).collect())
 
 
 def _logistic(rows: np.ndarray, toxic: np.ndarray, weight: np.ndarray, steps: int = 30) -> np.ndarray:
@@ -209,11 +232,12 @@ def fit(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_col:
     lexicon = [r.term for stem in (False, True)
                for r in found.filter(F.col("term").endswith("*") == stem).orderBy(F.desc("surprise"), "term").limit(terms).collect()]
     model = ToxicityModel([t for t in lexicon if t[-1] != "*"], [t[:-1] for t in lexicon if t[-1] == "*"])
+    model.reporting = words_of_reporting(sample, model, terms)
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         trie = model.trie()
         for rows in batches:
-            yield pd.DataFrame({"toxic": rows["toxic"], "row": [features(t, trie) for t in rows["text"]]})
+            yield pd.DataFrame({"toxic": rows["toxic"], "row": [features(t, trie, model.reporting) for t in rows["text"]]})
 
     rows = sample.mapInPandas(describe, "toxic int, row array<double>").toPandas()
     toxic = rows["toxic"].to_numpy(float)
@@ -234,6 +258,6 @@ def score(docs: DataFrame, model: ToxicityModel, *, text_col: str = "text") -> D
     def scored(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         trie = shipped.value.trie()
         for batch in texts:
-            yield pd.Series(shipped.value.scores(np.array([features(t, trie) for t in batch]).reshape(-1, 5)))
+            yield pd.Series(shipped.value.scores(np.array([features(t, trie, shipped.value.reporting) for t in batch]).reshape(-1, 5)))
 
     return docs.select(*[F.col(f"`{c}`") for c in docs.columns if c != "score"], scored(F.col(text_col)).alias("score"))
