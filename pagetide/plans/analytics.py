@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide import settings
-from pagetide.operators import series, sketches
+from pagetide.functions.parsing import file_hour
+from pagetide.operators import seasons, series, sketches
 from pagetide.operators.rollup import DAILY_TOTALS_SQL, daily_totals
 from pagetide.operators.selection import english_articles, month_lines
 from pagetide.sources import tables
@@ -41,6 +42,17 @@ def forecast_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.linear_forecast(all_daily_totals(spark, data_dir))
 
 
+def hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(hour, views): all English article views of each hour with lines."""
+    lines = tables.dump_lines(spark, data_dir).withColumn("hour", file_hour("file_path"))
+    return english_articles(lines).groupBy("hour").agg(F.try_sum("views").alias("views"))
+
+
+def seasonal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """English article traffic for each hour of the coming week, and how such forecasts did last week."""
+    return seasons.seasonal_forecast(hourly_traffic(spark, data_dir))
+
+
 def spike_outliers(spark: SparkSession, data_dir: str, window: int = 7, threshold: float = 3.0) -> DataFrame:
     """Article-days far above the article's own recent level."""
     return series.spikes(all_daily_totals(spark, data_dir), window=window, threshold=threshold)
