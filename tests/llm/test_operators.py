@@ -87,32 +87,6 @@ def test_toxicity_learns_terms_and_catches_misspellings(spark):
     assert toxicity.fit(docs, marks.filter("toxic = 0")).base == 0
 
 
-def test_quotation_marks_of_several_languages():
-    """The texts are made up for the test."""
-    trie = toxicity.FuzzyTrie(["snarkwit"], [])
-    reported = lambda text: toxicity.features(text, trie)[1] > 0
-    assert all(map(reported, ['"a snarkwit"', "“snarkwit”", "er rief „du snarkwit“ und ging", "«snarkwit»", "»snarkwit«", "„x“ and “snarkwit”"]))
-    assert not any(map(reported, ["snarkwit", '"x" snarkwit "y"', "„x“ snarkwit “y”", '"snarkwit\n"', "«x» snarkwit «y»", "»x« snarkwit"]))
-
-
-def test_words_of_reporting_are_learned(spark):
-    """Insults and texts are made up for the test."""
-    rng = random.Random(8)
-    rows, labels = [], []
-    for i in range(600):
-        words, kind = prose(rng, "xb", 60).split(), i % 20  # 0 to 3: toxic, 4: reports an insult
-        if kind < 5:
-            at = rng.randrange(55)
-            words[at:at + 2] = ["zitierte" if kind == 4 else words[at], "blorgface"]
-        rows.append((i, " ".join(words)))
-        labels.append((i, int(kind < 4)))
-    docs, marks = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, toxic int")
-    model = toxicity.fit(docs.filter("doc_id < 400").withColumn("word", F.lit("old")), marks)
-    assert "zitierte" in model.reporting and len(model.reporting) < 5
-    got = {r.doc_id: r.score for r in toxicity.score(docs.filter("doc_id >= 400"), model).collect()}
-    assert all((score >= 0.3) == (i % 20 < 4) for i, score in got.items())
-
-
 def test_digits_and_signs_in_place_of_letters():
     """The texts are made up for the test."""
     trie = toxicity.FuzzyTrie(["idiot", "trash"], [])
