@@ -17,14 +17,13 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pagetide.functions.parsing import date_from_path, file_hour
-from pagetide.operators.selection import english_articles
+from pagetide.functions.parsing import date_from_path, file_hour, parse_views
+from pagetide.operators.selection import english_articles, is_kept
 from pagetide.sources import store
 
 
@@ -50,21 +49,35 @@ class _BatchState:
         self.fs.write_text(f"{self.root}/{batch_id}.json", json.dumps(state))
 
 
-def _with_arrival_bound(lines: DataFrame, prev_max_us: int | None, *, inclusive: bool) -> DataFrame:
-    """Adds ``bound_us``: the largest file hour (epoch microseconds) among lines that
-    arrived strictly earlier (``inclusive=False``) or up to and including the line's
-    own landing (``inclusive=True``), counting earlier batches through ``prev_max_us``.
+def _landed_files(batch: DataFrame, prev_max_us: int | None, *, inclusive: bool) -> DataFrame:
+    """One row per landed file of the batch: ``landing``, ``path``, the ``hour`` and ``date`` in its path, and
+    ``bound_us``, the largest file hour (epoch microseconds) that arrived strictly earlier (``inclusive=False``) or
+    up to and including this landing (``inclusive=True``), counting earlier batches through ``prev_max_us``.
 
-    The per-landing table is one row per landing in this batch, so its ordered
-    window is small; it is joined back with a broadcast of that bounded table.
+    Paths are parsed once per file, not per line, and the ordered window sees only these few rows.
     """
-    per_landing = lines.groupBy("landed_at").agg(F.max(F.unix_micros("hour")).alias("landing_max"))
-    frame = (Window.orderBy("landed_at").rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1))
-    bound = F.max("landing_max").over(frame)
+    files = (batch.select(F.col("landed_at").alias("landing"), F.col("file_path").alias("path")).distinct()
+             .withColumns({"hour": file_hour("path"), "date": date_from_path("path")}))
+    arrived = (Window.orderBy(F.unix_micros("landing"))
+               .rangeBetween(Window.unboundedPreceding, 0 if inclusive else -1))
+    bound = F.max(F.unix_micros("hour")).over(arrived)
     if prev_max_us is not None:
-        bound = F.greatest(F.coalesce(bound, F.lit(prev_max_us)), F.lit(prev_max_us))
-    per_landing = per_landing.select("landed_at", bound.alias("bound_us"))
-    return lines.join(F.broadcast(per_landing), "landed_at", "left")
+        bound = F.greatest(bound, F.lit(prev_max_us))
+    return files.withColumn("bound_us", F.when(F.col("landing").isNotNull(), bound))
+
+
+def _article_views(batch: DataFrame, files: DataFrame, per: str, name: str) -> DataFrame:
+    """Views of English articles in the batch's lines from ``files``, summed as ``name`` per title and ``per``
+    (``hour`` or ``date`` of the file)."""
+    of_file = F.col("landed_at").eqNullSafe(F.col("landing")) & F.col("file_path").eqNullSafe(F.col("path"))
+    return (batch.where(is_kept()).withColumn("views", parse_views("count_views"))
+            .join(F.broadcast(files.select("landing", "path", per)), of_file)
+            .groupBy(per, "page_title").agg(F.try_sum("views").alias(name)))
+
+
+def _largest_hour(files: DataFrame, prev_max_us: int | None) -> int | None:
+    largest = files.agg(F.max(F.unix_micros("hour"))).collect()[0][0]
+    return max((v for v in (prev_max_us, largest) if v is not None), default=None)
 
 
 def _publish_batch(spark: SparkSession, df: DataFrame, root: str, batch_id: int, partition_by: str) -> None:
@@ -74,19 +87,8 @@ def _publish_batch(spark: SparkSession, df: DataFrame, root: str, batch_id: int,
     store.swap_in(spark, root, f"batch={batch_id}", staging)
 
 
-def _cached(process):
-    """Run ``process`` on a cached copy of the batch, which it reads several times."""
-    def run(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            process(batch, batch_id)
-        finally:
-            batch.unpersist()
-    return run
-
-
 def _run(stream: DataFrame, process, checkpoint: str, trigger_once: bool) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(_cached(process)).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     if trigger_once:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -192,16 +194,14 @@ def start_hourly_totals(spark: SparkSession, lines: DataFrame, out_dir: str, *,
 
     def process(batch: DataFrame, batch_id: int) -> None:
         prev_max = state.before(batch_id).get("max_hour_us")
-        lines_h = batch.withColumn("hour", file_hour("file_path"))
-        bounded = _with_arrival_bound(lines_h, prev_max, inclusive=False)
-        accepted = bounded.where(F.col("bound_us").isNull()
-                                 | (F.unix_micros("hour") >= F.col("bound_us") - lateness_us))
-        partial = (english_articles(accepted.drop("bound_us")).groupBy("hour", "page_title")
-                   .agg(F.try_sum("views").alias("views"))
+        files = _landed_files(batch, prev_max, inclusive=False).persist()
+        accepted = files.where(F.col("bound_us").isNull()
+                               | (F.unix_micros("hour") >= F.col("bound_us") - lateness_us))
+        partial = (_article_views(batch, accepted, "hour", "views")
                    .withColumn("date", F.date_from_unix_date(F.floor(F.unix_seconds("hour") / 86400).cast("int"))))
-        batch_max = lines_h.agg(F.max(F.unix_micros("hour"))).collect()[0][0]
+        new_max = _largest_hour(files, prev_max)
         _publish_batch(spark, partial, f"{out_dir}/partials", batch_id, "date")
-        new_max = max(v for v in (prev_max, batch_max) if v is not None) if (prev_max or batch_max) else None
+        files.unpersist()
         state.save(batch_id, {"max_hour_us": new_max})
 
     return _run(lines, process, f"{out_dir}/_checkpoint", trigger_once)
@@ -241,16 +241,13 @@ def start_spike_alerts(spark: SparkSession, lines: DataFrame, out_dir: str, *, k
     def process(batch: DataFrame, batch_id: int) -> None:
         prev = state.before(batch_id)
         prev_max = prev.get("max_hour_us")
-        lines_h = batch.withColumns({"hour": file_hour("file_path"), "line_date": date_from_path("file_path")})
-        bounded = _with_arrival_bound(lines_h, prev_max, inclusive=True)
-        day_start = F.unix_date("line_date").cast("long") * 86_400_000_000
-        accepted = bounded.where(F.col("bound_us").isNull() | (day_start + close_us > F.col("bound_us")))
-        partial = (english_articles(accepted.drop("bound_us", "line_date")).groupBy("date", "page_title")
-                   .agg(F.try_sum("views").alias("daily_views")))
-        batch_max = lines_h.agg(F.max(F.unix_micros("hour"))).collect()[0][0]
-        _publish_batch(spark, partial, f"{out_dir}/partials", batch_id, "date")
-        maxima = [v for v in (prev_max, batch_max) if v is not None]
-        new_max = max(maxima) if maxima else None
+        files = _landed_files(batch, prev_max, inclusive=True).persist()
+        day_start = F.unix_date("date").cast("long") * 86_400_000_000
+        accepted = files.where(F.col("bound_us").isNull() | (day_start + close_us > F.col("bound_us")))
+        new_max = _largest_hour(files, prev_max)
+        _publish_batch(spark, _article_views(batch, accepted, "date", "daily_views"), f"{out_dir}/partials",
+                       batch_id, "date")
+        files.unpersist()
         closed_before = prev.get("closed_through")
         # Date D is closed once D's midnight + close <= the largest hour: D <= date(max - close).
         closed_through = _date_from_us(new_max - close_us) if new_max is not None else None

@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from pagetide.streaming import jobs
-from pagetide.streaming.sources import landed_lines_stream
+from pagetide.streaming.sources import LANDED_LINE_SCHEMA, landed_lines_stream
 
 BASE = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
 TITLES = ["Alpha", "Beta", "Gamma", "Special:X", "Delta"]
@@ -213,3 +213,18 @@ def test_spike_alerts_with_compaction_midway(spark, tmp_path):
     got = _rows(jobs.read_spike_alerts(spark, out))
     want = sorted(_expected_alerts(landings, k=3))
     assert [g[:5] for g in got] == [w[:5] for w in want]
+
+
+def test_paths_are_parsed_once_per_landed_file(spark):
+    # Made-up lines: two files of ten lines each, of which the second lands a day later.
+    landings = [(BASE + dt.timedelta(days=d),
+                 f"bronze/year=2026/month=03/day=0{d + 1}/pageviews-2026030{d + 1}-050000.gz") for d in (0, 1)]
+    batch = spark.createDataFrame([(path, "en", "Alpha", "3", "0", at) for at, path in landings for _ in range(10)],
+                                  LANDED_LINE_SCHEMA)
+    files = jobs._landed_files(batch, None, inclusive=False)
+    hours = [int((BASE + dt.timedelta(days=d, hours=5)).timestamp()) * 1_000_000 for d in (0, 1)]
+    assert [r.bound_us for r in files.orderBy("landing").collect()] == [None, hours[0]]
+    sums = jobs._article_views(batch, files.localCheckpoint(), "date", "views")
+    assert sorted(tuple(r) for r in sums.collect()) == [(dt.date(2026, 3, d), "Alpha", 30) for d in (1, 2)]
+    plan = sums._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_extract(count_views" in plan and "regexp_extract(file_path" not in plan
