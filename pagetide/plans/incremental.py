@@ -23,6 +23,8 @@ from pagetide.operators.trends import abs_change, score_key, trend_score, with_d
 from pagetide.sources import store, tables
 
 TOTALS = ("date", "page_title", "daily_views")
+# Small days are totalled together up to this many landed lines.
+LINES_PER_JOB = 50_000_000
 GOLD_COLUMNS = ("date", "page_title", "daily_views", "prev_day_views", "abs_change", "trend_score",
                 "rank_volume", "rank_trending")
 
@@ -43,10 +45,12 @@ def landed_files(lines: DataFrame) -> dict[dt.date, list[Row]]:
     """
     files = (lines.groupBy("file_path")
              .agg(F.count(F.lit(1)).alias("lines"), F.unix_micros(F.max("landed_at")).alias("landed"))
-             .withColumn("date", date_from_path("file_path")).where("date is not null"))
+             .withColumn("date", date_from_path("file_path")))
     days: dict[dt.date, list[Row]] = {}
     for row in files.collect():
-        days.setdefault(row.date, []).append(row)
+        # A filter on the date would move below the count and parse the path of every line.
+        if row.date is not None:
+            days.setdefault(row.date, []).append(row)
     return dict(sorted(days.items()))
 
 
@@ -55,29 +59,47 @@ def lines_of(lines: DataFrame, files: list[Row]) -> DataFrame:
     return lines.where(F.col("file_path").isin([f.file_path for f in files]))
 
 
+def _jobs_of_days(days: dict[dt.date, list[Row]]) -> list[list[dt.date]]:
+    """The dates in order, cut into runs of at most ``LINES_PER_JOB`` lines or one date."""
+    runs: list[list[dt.date]] = []
+    room = 0
+    for d, files in days.items():
+        lines = sum(f.lines for f in files)
+        if not runs or lines > room:
+            runs.append([])
+            room = LINES_PER_JOB
+        runs[-1].append(d)
+        room -= lines
+    return runs
+
+
 def build_days_resumable(spark: SparkSession, lines: DataFrame, silver_root: str, *,
                          stop_after: int | None = None) -> DataFrame:
     """Daily totals of every day in ``lines``, written day by day into
     ``silver_root`` with a durable marker per completed day.
 
-    Each day is a job of its own that reads only that day's files, so a stop costs
-    at most the day in work.  On restart, completed days are skipped unless lines
-    have landed for them since.  ``stop_after`` raises ``StopRequested`` after that
-    many days were completed in this run.
+    Days are totalled in order, several small ones in one job that reads only their
+    files, and completed one by one, so a stop costs at most one day or ``LINES_PER_JOB``
+    lines of work.  On restart, completed days are skipped unless lines have landed for
+    them since.  ``stop_after`` raises ``StopRequested`` after that many days were
+    completed in this run.
     """
     fs = store.FileSystem(spark)
     progress = f"{silver_root}/_progress"
     done = _completed(fs, progress)
-    finished = 0
+    pending = {}
     for d, files in landed_files(lines).items():
         seen = f"lines={sum(f.lines for f in files)} landed={max(f.landed or 0 for f in files)}"
-        if done.get(d.isoformat()) == seen:
-            continue
-        if finished == stop_after:
-            raise StopRequested(f"stopped after {finished} days")
-        store.replace_day(spark, daily_totals(lines_of(lines, files)), silver_root, d.year, d.month, d.day)
-        fs.write_text(f"{progress}/{d.isoformat()}", seen)
-        finished += 1
+        if done.get(d.isoformat()) != seen:
+            pending[d] = files, seen
+    for days in _jobs_of_days({d: files for d, (files, _) in list(pending.items())[:stop_after]}):
+        files = [f for d in days for f in pending[d][0]]
+        staging = store.stage_days(spark, daily_totals(lines_of(lines, files)), silver_root)
+        for d in days:
+            store.place_day(spark, silver_root, staging, d.year, d.month, d.day)
+            fs.write_text(f"{progress}/{d.isoformat()}", pending[d][1])
+    if stop_after is not None and len(pending) > stop_after:
+        raise StopRequested(f"stopped after {stop_after} days")
     return store.read_silver(spark, silver_root).select(*TOTALS)
 
 
@@ -129,30 +151,32 @@ def silver_late_files(spark: SparkSession, data_dir: str, t1: dt.datetime | None
     return store.read_silver(spark, silver_root).select(*TOTALS)
 
 
-def _score_day(today: DataFrame, state: DataFrame | None) -> DataFrame:
+def _carry_state(today: DataFrame, state: DataFrame | None) -> DataFrame:
+    """Every title's last observed views (``last_views``): today's value where the title
+    has a row today (even NULL), else the carried value.  Titles ``seen`` today also have
+    their date, and the carried value as ``prev_day_views``."""
+    fresh = today.withColumn("seen", F.lit(True))
     if state is None:
-        joined = today.withColumn("prev_day_views", F.lit(None).cast("long"))
+        joined = fresh.withColumn("carried", F.lit(None).cast("long"))
     else:
-        joined = today.join(state.select("page_title", F.col("last_views").alias("prev_day_views")),
-                            "page_title", "left")
-    scored = joined.withColumns({"abs_change": abs_change(), "trend_score": trend_score()})
+        # One day is small beside all titles, so it is hashed and the state needs no sort.
+        joined = (state.select("page_title", F.col("last_views").alias("carried"))
+                  .join(fresh.hint("shuffle_hash"), "page_title", "full_outer"))
+    return joined.select("page_title", F.when(F.col("seen"), F.col("daily_views")).otherwise(F.col("carried"))
+                         .alias("last_views"), "seen", "date",
+                         F.when(F.col("seen"), F.col("carried")).alias("prev_day_views"))
+
+
+def _score_day(state: DataFrame) -> DataFrame:
+    """Gold rows of the date that ``state`` was carried to."""
+    scored = (state.where("seen").withColumnRenamed("last_views", "daily_views")
+              .withColumns({"abs_change": abs_change(), "trend_score": trend_score()}))
     return with_daily_ranks(
         scored, {"rank_volume": [F.col("daily_views").desc_nulls_last(), F.col("page_title").asc()],
                  "rank_trending": [score_key().desc_nulls_last(), F.col("page_title").asc()]},
         split_days=True).select(*GOLD_COLUMNS)
 
 
-def _carry_state(today: DataFrame, state: DataFrame | None) -> DataFrame:
-    """Each title's last observed views: today's value where the title has a row
-    today (even NULL), else the carried value."""
-    fresh = today.select("page_title", F.col("daily_views").alias("today"), F.lit(True).alias("seen"))
-    if state is None:
-        return fresh.select("page_title", F.col("today").alias("last_views"))
-    return (state.join(fresh, "page_title", "full_outer")
-            .select("page_title", F.when(F.col("seen"), F.col("today")).otherwise(F.col("last_views"))
-                    .alias("last_views")))
-
-
 def advance_gold_by_day(spark: SparkSession, silver_root: str, root: str, *,
                         stop_after: int | None = None) -> DataFrame:
     """Advance a trend-scored gold table one date at a time over the silver store
@@ -177,8 +201,8 @@ def advance_gold_by_day(spark: SparkSession, silver_root: str, root: str, *,
             raise StopRequested(f"stopped after {n} days")
         today = (store.read_silver(spark, silver_root, year=d.year, month=d.month, day=d.day)
                  .select("date", "page_title", "daily_views"))
-        store.replace_day(spark, _score_day(today, state), gold_root, d.year, d.month, d.day, GOLD_COLUMNS)
         state = store.publish(spark, _carry_state(today, state), f"{root}/state/{d.isoformat()}")
+        store.replace_day(spark, _score_day(state), gold_root, d.year, d.month, d.day, GOLD_COLUMNS)
         # Later days were made from the state before this change.
         for later in [x for x in done if x > d.isoformat()]:
             fs.write_text(f"{progress}/{later}", "outdated")

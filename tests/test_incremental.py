@@ -107,3 +107,24 @@ def test_late_update_reads_only_the_files_of_touched_days(spark, tmp_path):
 def test_late_files_of_an_empty_table(spark, small_dir, tmp_path):
     spark.read.parquet(f"{small_dir}/dump_lines.parquet").limit(0).write.parquet(f"{tmp_path}/dump_lines.parquet")
     assert incremental.silver_late_files(spark, str(tmp_path), silver_root=f"{tmp_path}/silver").collect() == []
+
+
+@pytest.mark.parametrize("lines_per_job, jobs", [(3, 2), (1, 3), (100, 1)])
+def test_small_days_share_a_job_and_are_completed_one_by_one(spark, tmp_path, monkeypatch, lines_per_job, jobs):
+    # Made-up lines: two on day 1 and one each on days 2 and 3.
+    monkeypatch.setattr(incremental, "LINES_PER_JOB", lines_per_job)
+    lines = spark.createDataFrame([_line(1, "A", 5, 2), _line(1, "A", 1, 2), _line(2, "B", 9, 3), _line(3, "A", 4, 4)],
+                                  LINE)
+    silver = incremental.build_days_resumable(spark, lines, str(tmp_path / "s"))
+    assert _rows(silver, TOTALS) == _rows(daily_totals(lines), TOTALS)
+    assert len(list((tmp_path / "s" / "_staging").iterdir())) == jobs
+    assert len([p for p in (tmp_path / "s" / "_progress").iterdir() if not p.name.startswith(".")]) == 3
+
+
+def test_carried_state_holds_every_title_and_the_days_previous_views(spark):
+    # Made-up totals: A has a row today, B only earlier, C for the first time.
+    today = spark.createDataFrame([(dt.date(2026, 3, 2), "A", 7), (dt.date(2026, 3, 2), "C", None)],
+                                  "date date, page_title string, daily_views long")
+    state = incremental._carry_state(today, spark.createDataFrame([("A", 5), ("B", 6)],
+                                                                  "page_title string, last_views long"))
+    assert _rows(state.na.fill(-1), ["page_title", "last_views", "prev_day_views"]) == [("A", 7, 5), ("B", 6, -1), ("C", -1, -1)]
